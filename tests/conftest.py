@@ -5,6 +5,9 @@ import pytest
 
 from tenorline.session import build_session
 from tenorline.sinks.store import Store
+from tenorline.sources.tables import Tables
+from tests.odd_tables import OddTables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +28,34 @@ def sample_root() -> Path:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """The plans of large inputs (no broadcast, no spreading), in a zone with daylight saving."""
+    monkeypatch.setattr(Tables, "_read_spread", lambda tables, name, *keys: tables.read(name))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/Chicago",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request) -> str:
+    """The smallest sample tables as they are, then the odd tables as on a cluster."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("sample_root") / "sf0.001")
+    request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue("odd_dir")
