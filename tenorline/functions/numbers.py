@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tenorline.functions import ColumnOrName
 
+# Enough significant digits to tell any two doubles apart.
+_MOST_DIGITS = 17
+
 
 def nan_to_null(price: ColumnOrName) -> Column:
     return F.nanvl(price, F.lit(None))
@@ -19,18 +22,24 @@ def sorted_median(values: Column) -> Column:
 def decimal_width(price: Column) -> Column:
     """The length of the shortest decimal, without exponent, that reads back as ``price``."""
     text = price.cast("string")
-    size = F.abs(price)
-    # Where the JVM prints an exponent it may also print a surplus digit, so shorter forms are tried.
-    shorter = [F.format_string(f"%.{places}E", size) for places in (14, 15)]
-    exact = [F.when(form.try_cast("double") == size, form) for form in shorter]
-    scientific = F.coalesce(*exact, size.cast("string"))
-    digits = F.length(F.regexp_replace(scientific, r"\.|0*E.*", ""))
-    exponent = F.substring_index(scientific, "E", -1).try_cast("int")
-    whole = F.greatest(exponent + 1, F.lit(1))
-    fraction = F.greatest(digits - exponent - 1, F.lit(1))
     sign = (price < 0).cast("int")
     return (
-        F.when(text.contains("E"), sign + whole + 1 + fraction)
+        F.when(text.contains("E"), sign + _width_without_exponent(F.abs(price)))
         .when(text.contains("Inf"), sign + len("inf"))
         .otherwise(F.length(text))
     )
+
+
+def _width_without_exponent(size: Column) -> Column:
+    """Where the JVM prints an exponent it may print surplus digits, so fewer of them are tried."""
+    text = size.cast("string")
+    digits = F.rpad(F.regexp_replace(text, r"\.|E.*", ""), _MOST_DIGITS, "0")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+
+    def is_enough(count: Column) -> Column:
+        kept, scale = F.left(digits, count).cast("bigint"), exponent - count + 1
+        below, above = (F.format_string("%dE%d", n, scale).cast("double") for n in (kept, kept + 1))
+        return size.isin(below, above)
+
+    needed = F.array_min(F.filter(F.expr(f"sequence(1, {_MOST_DIGITS})"), is_enough))
+    return F.greatest(exponent + 2, F.lit(2)) + F.greatest(needed - exponent - 1, F.lit(1))

@@ -124,12 +124,7 @@ def align_tables(tables: DataFrame, columns: DataFrame) -> DataFrame:
     aligned = f"""
         transform(array({positions}),
                   at -> transform(body, cells -> transform(at, n -> get(cells, n))))[0]"""
-    return (
-        tables.where("header IS NOT NULL")
-        .join(columns, list(RUN))
-        .withColumn("body", F.expr(aligned))
-        .drop("header")
-    )
+    return tables.join(columns, list(RUN)).withColumn("body", F.expr(aligned)).drop("header")
 
 
 def stack_tables(tables: DataFrame) -> DataFrame:

@@ -139,10 +139,14 @@ def read_latest_snapshots(dates: DataFrame, store: Store) -> DataFrame:
 
 
 def write_run_totals(captures: DataFrame, destination: str) -> DataFrame:
-    """The older, unversioned output: one file per run with all columns, which a rerun replaces."""
-    tables = pages.without_retried(materialize(pages.page_tables(captures)))
+    """The older, unversioned output: one file per run with all columns, which a rerun replaces.
+
+    It leaves out tables that have no header row.
+    """
+    parsed = materialize(pages.page_tables(captures))
+    tables = pages.without_retried(parsed).where("header IS NOT NULL")
     path = F.format_string("feed_id=%s/run_totals/Run %s.csv", *RUN)
     stamp = F.concat_ws(" ", iso_date("collected_at"), time_of_day("collected_at"))
-    runs = tables.select(*RUN, path.alias("path")).distinct()
+    runs = parsed.select(*RUN, path.alias("path")).distinct()
     write_run_files(tables, runs, {"Collected Timestamp": stamp}, destination, replace=True)
     return pages.stack_tables(tables)

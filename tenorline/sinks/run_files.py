@@ -19,7 +19,8 @@ def write_run_files(
     A run without rows still gets its file, so that its name is taken.
     """
     files = runs.select(*RUN, "path").join(run_columns(tables), list(RUN), "left")
-    names = F.concat(F.lit(["Metric ID"]), F.coalesce("col_names", F.array()), F.lit(list(stamps)))
+    files = files.withColumn("col_names", F.coalesce("col_names", F.array()))
+    names = F.concat(F.lit(["Metric ID"]), "col_names", F.lit(list(stamps)))
     headers = files.select("path", F.lit(None).alias("position"), to_record(names).alias("text"))
 
     def record(cells: Column) -> Column:

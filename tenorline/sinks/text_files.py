@@ -56,14 +56,14 @@ def write_text_files(pieces: DataFrame, folders: Sequence[str], replace: bool =
 
 
 def _write_file(
-    targets: Sequence[fs.FileSystem], path: str, chunks: Iterable[bytes], replace: bool
+    targets: Sequence[fs.SubTreeFileSystem], path: str, chunks: Iterable[bytes], replace: bool
 ) -> None:
     parent = posixpath.dirname(path)
     drafts = [(target, posixpath.join(parent, f".{uuid.uuid4().hex}.draft")) for target in targets]
     with ExitStack() as stack:
         streams = []
         for target, draft in drafts:
-            target.create_dir(parent)
+            target.base_fs.create_dir(target.base_path + parent)
             streams.append(stack.enter_context(target.open_output_stream(draft, None, 1 << 16)))
         for chunk in chunks:
             for stream in streams:

@@ -17,7 +17,7 @@ def task_uri(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
 
 
-def open_folder(uri: str) -> fs.FileSystem:
+def open_folder(uri: str) -> fs.SubTreeFileSystem:
     """A file system whose paths are relative to the folder at ``uri``."""
     file_system, root = fs.FileSystem.from_uri(uri)
     return fs.SubTreeFileSystem(root, file_system)

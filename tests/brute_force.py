@@ -1,6 +1,8 @@
 """Plain Python versions of the page and curve jobs, one row at a time, to compare with."""
 
+import csv
 import datetime
+import io
 import re
 from collections import defaultdict
 from collections.abc import Iterable
@@ -8,7 +10,9 @@ from html.parser import HTMLParser
 from operator import itemgetter
 
 from tenorline.operators.pages import PAGE_HEADERS
+from tenorline.operators.snapshot_files import REQUIRED_FIELDS
 from tenorline.spec import DEFAULT_SPEC
+from tests.support import read_table
 
 
 def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
@@ -203,3 +207,22 @@ def trimmed(rows: list[dict]) -> list[dict]:
     while rows and any(rows[-1][column] is None for column in DEFAULT_SPEC.required_prices):
         rows = rows[:-1]
     return rows
+
+
+def accepted_deliveries(folder: str) -> dict[tuple, list[dict]]:
+    """Per feed and date, the loadable files with their version and product ``lines``."""
+    files = []
+    for file in read_table(folder, "inbox_files"):
+        name = re.fullmatch(r"(\d{4}-\d\d-\d\d) ~ [^~]+ ~ v(\d{1,9})\.\w+", file["file_name"])
+        text = (file["csv_text"] or "").removeprefix("\N{BYTE ORDER MARK}")
+        header, *rows = [row for row in csv.reader(io.StringIO(text)) if row] or [[]]
+        header = [title.lower().replace(" ", "_").replace("_/_", "_") for title in header]
+        if name and date(name[1]) and set(header) >= set(REQUIRED_FIELDS.values()):
+            positions = {field: header.index(title) for field, title in REQUIRED_FIELDS.items()}
+            lines = [
+                {"row_pos": n, **{f: dict(enumerate(row)).get(p) or None for f, p in positions.items()}}
+                for n, row in enumerate(rows)
+            ]
+            identity = {"snapshot_date": date(name[1]), "version_no": int(name[2])}
+            files.append({**file, **identity, "lines": [line for line in lines if line["metric_id"]]})
+    return grouped(files, "feed_id", "snapshot_date")

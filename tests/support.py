@@ -1,14 +1,18 @@
 """Building small inputs and comparing results."""
 
+import csv
 import datetime
+import itertools
 import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -124,3 +128,53 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def quote(metric_id: str | None, month_label: str | None, prior_settle: object, **fields) -> dict:
+    return {
+        "metric_id": metric_id,
+        "month_label": month_label,
+        "prior_settle": None if prior_settle is None else str(prior_settle),
+        **fields,
+    }
+
+
+def snapshot(feed: int, day_no: int, version: int, quotes: Iterable[dict]) -> list[dict]:
+    """The ``quote_rows`` of one snapshot, collected and landed on its own date."""
+    shared = {"feed_id": feed, "snapshot_date": day(day_no), "version_no": version}
+    shared |= {"landed_at": at(day_no), "collected_date": str(day(day_no))}
+    return [{**shared, "row_pos": position, **line} for position, line in enumerate(quotes)]
+
+
+def complete_month(month_label: str, price: object) -> list[dict]:
+    """Quotes for all the products that the history requires."""
+    return [quote(product, month_label, price) for product in ("WTI", "USGC-ULSD", "USGC-HSFO")]
+
+
+def read_csv(*paths: Path) -> list[list[str]]:
+    return [row for path in paths for row in csv.reader(path.read_text("utf-8").split("\n")[:-1])]
+
+
+def file_contents(folder: Path | str) -> dict[str, bytes]:
+    """Every file under ``folder`` by its relative path."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int = 1):
+    """Expect the block to fail, by making the given call of a method or function fail."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def fail_once(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, fail_once):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -11,10 +11,11 @@ from tests.support import assert_same_rows, frame, read_table, records
 
 
 def parse(spark, pages: list[str | None]) -> list:
-    tables = parse_first_table(frame(spark, "n int, html string", enumerate(pages))).orderBy("n")
+    numbered = frame(spark, "n int, html string", enumerate(pages)).repartition(4)
+    tables = sorted(records(parse_first_table(numbered)), key=lambda row: row["n"])
     return [
         row["table_rows"] and [(line["is_header"], line["cells"]) for line in row["table_rows"]]
-        for row in records(tables)
+        for row in tables
     ]
 
 
