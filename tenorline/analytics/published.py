@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenorline.keys import FEED_DATE
 from tenorline.operators.history import HISTORY_KEYS, stack_history, trim_points
-from tenorline.operators.snapshot_files import best_per_date
+from tenorline.operators.versions import best_per_date
 from tenorline.spec import DEFAULT_SPEC, GALLONS_PER_BARREL, CurveSpec
 
 LOOKBACK_DAYS = MappingProxyType({"week": 7, "month": 30})

@@ -1,20 +1,15 @@
-"""Volatility, value at risk, and how products move together."""
+"""Volatility and value at risk."""
 
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.analytics.series import along_series, with_price_changes
+from tenorline.analytics.series import along_series, rounded_change, with_price_changes
 from tenorline.keys import FEED_PRODUCT, SERIES
 
 TRADING_DAYS_PER_YEAR = 252
 
-# Changes of different products are comparable when they agree in all of these.
-_OCCASION = ["feed_id", "month_rank", "snapshot_date", "prev_date"]
-# Differences of decimal prices carry binary noise, which would break ties between equal changes.
-_CHANGE_DECIMALS = 8
-
 
 def log_returns(settles: DataFrame) -> DataFrame:
     """Returns between a contract's successive positive prices."""
@@ -70,12 +65,11 @@ def ewma_volatility(
 
 def value_at_risk(settles: DataFrame, one_in: int = 20, min_losses: int = 5) -> DataFrame:
     """Per position on the curve, the daily loss on one unit that is reached one day in ``one_in``."""
-    change = F.round("price_change", _CHANGE_DECIMALS)
     worst = f"transform(slice(changes, 1, int(ceil(n_obs / {int(one_in)}))), change -> 0 - change)"
     return (
         with_price_changes(settles)
         .where("prev_price IS NOT NULL")
-        .withColumn("change", change)
+        .withColumn("change", rounded_change())
         .groupBy(*FEED_PRODUCT, "nearby")
         .agg(F.expr("sort_array(collect_list(struct(change, snapshot_date))) AS days"))
         .withColumns({"changes": F.col("days.change"), "n_obs": F.size("days").cast("bigint")})
@@ -91,64 +85,3 @@ def value_at_risk(settles: DataFrame, one_in: int = 20, min_losses: int = 5) ->
             "days[0].snapshot_date AS worst_date",
         )
     )
-
-
-def _varies(value: str) -> str:
-    """An exact test; the computed variance of a constant is not always exactly zero."""
-    return f"min({value}) < max({value})"
-
-
-def _correlation(x: str, y: str) -> str:
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return f"IF({_varies(x)} AND {_varies(y)}, {ratio}, NULL)"
-
-
-def product_correlations(settles: DataFrame, min_observations: int = 10) -> DataFrame:
-    """How closely the percentage changes of each two products of a feed agree.
-
-    One occasion has at most one change per product of the feed's list. Its changes travel as one
-    row and are added into the sums of each pair inside the task, so only those sums are shuffled.
-    """
-    return (
-        with_price_changes(settles)
-        .where("pct_change IS NOT NULL")
-        .groupBy(*_OCCASION)
-        .agg(F.expr("sort_array(collect_list(struct(metric_id, pct_change))) AS moves"))
-        .selectExpr("feed_id", "moves", "posexplode(moves) AS (n, later)")
-        .selectExpr(
-            "feed_id",
-            "later.metric_id AS product_b",
-            "later.pct_change AS b",
-            "inline(slice(moves, 1, n)) AS (product_a, a)",
-        )
-        .groupBy("feed_id", "product_a", "product_b")
-        .agg(
-            F.expr("count(*) AS n_obs"),
-            F.expr(f"{_correlation('a', 'b')} AS correlation"),
-            F.expr("count_if(sign(a) * sign(b) > 0) / count(*) AS same_direction"),
-        )
-        .where(F.col("n_obs") >= min_observations)
-    )
-
-
-def hedge_ratios(
-    settles: DataFrame, hedge: str = "WTI", max_pct_change: float = 25, min_observations: int = 10
-) -> DataFrame:
-    """Per feed and product, the least-squares line of its price changes on those of ``hedge``."""
-    is_hedge = F.col("metric_id") == hedge
-    hedge_change = F.max(F.when(is_hedge, F.col("y"))).over(Window.partitionBy(*_OCCASION))
-    return (
-        with_price_changes(settles)
-        .where(F.abs("pct_change") < max_pct_change)
-        .withColumn("y", F.round("price_change", _CHANGE_DECIMALS))
-        .withColumn("x", hedge_change)
-        .where(~is_hedge & F.isnotnull("x"))
-        .groupBy(*FEED_PRODUCT)
-        .agg(
-            F.expr("count(*) AS n_obs"),
-            F.expr(f"IF({_varies('x')}, regr_slope(y, x), NULL) AS hedge_ratio"),
-            F.expr(f"IF({_varies('x')}, regr_intercept(y, x), NULL) AS intercept"),
-            F.expr(f"pow({_correlation('x', 'y')}, 2) AS r_squared"),
-        )
-        .where(F.col("n_obs") >= min_observations)
-    )

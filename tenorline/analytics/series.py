@@ -1,6 +1,6 @@
 """Each contract through time. A series never mixes contracts, so a roll is never a price move."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenorline.functions.dates import month_of
@@ -25,6 +25,11 @@ def with_price_changes(settles: DataFrame) -> DataFrame:
     return priced(settles).withColumns(previous).withColumns(changes)
 
 
+def rounded_change() -> Column:
+    """``price_change`` without the binary noise that would break ties between equal changes."""
+    return F.round("price_change", 8)
+
+
 def sharp_moves(settles: DataFrame, limit: float = 0.0625) -> DataFrame:
     """Prices that differ from the contract's previous one by more than the share ``limit``."""
     direction = "IF(price_change > 0, 'up', 'down') AS direction"

@@ -1,24 +1,77 @@
-"""The command line: ``python -m tenorline list`` and ``python -m tenorline run <query> <data>``."""
+"""The command line. See ``python -m tenorline --help``."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from tenorline.plans.nightly import run_nightly_on_folders
 from tenorline.queries.registry import all_queries
-from tenorline.session import build_session
+from tenorline.session import build_session, materialize
+from tenorline.sinks.publisher import Publisher
+from tenorline.sinks.store import Store
+from tenorline.sources.csv_files import read_catalogs, read_template
+from tenorline.sources.folders import read_saved_pages
+from tenorline.sources.schemas import SCHEMAS
+from tenorline.spec import DEFAULT_SPEC
 
 
-def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tenorline", description="Forward curve jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show every job and report")
-    run = commands.add_parser("run", help="run one job or report")
-    run.add_argument("query", choices=names, metavar="query", help="a name shown by 'list'")
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    commands = parser.add_subparsers(required=True)
+
+    commands.add_parser("list", help="show every job and report").set_defaults(action=_list)
+
+    run = commands.add_parser("run", help="run one job or report on a folder of input tables")
+    run.add_argument("query", choices=all_queries(), metavar="query", help="a name shown by 'list'")
     run.add_argument("data_dir", help="the folder of the input tables")
     run.add_argument("options", nargs="*", metavar="name=value", help="such as out_dir=/curves")
     run.add_argument("--result", help="write the result to this new Parquet folder, not the screen")
-    run.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-    return parser
+    run.set_defaults(action=_run)
+
+    nightly = commands.add_parser("nightly", help="add new pages to a standing installation")
+    pages = nightly.add_mutually_exclusive_group(required=True)
+    pages.add_argument("--pages", help="a Parquet table of page captures")
+    pages.add_argument("--page-folders", help="the root of feed_id=<n>/outputs_txt/ folders")
+    nightly.add_argument("--catalogs", required=True, help="the root of feed_id=<n>/catalog/ folders")
+    nightly.add_argument("--template", help="a CSV file whose header names the columns to publish")
+    nightly.add_argument("--store", required=True, help="the folder for archive, snapshots and reports")
+    nightly.add_argument("--to", required=True, nargs="+", help="the folders to publish to")
+    nightly.set_defaults(action=_nightly)
+
+    args = parser.parse_args(argv)
+    args.action(args)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    query = all_queries()[args.query]
+    try:
+        options = parse_options(query, args.options)
+    except ValueError as error:
+        raise SystemExit(f"tenorline: {error}") from None
+    result = query(build_session(args.master), args.data_dir, **options)
+    if args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show(truncate=False)
+
+
+def _nightly(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    standard = list(DEFAULT_SPEC.display_names.values())
+    template = read_template(spark, args.template) if args.template else standard
+    publisher = Publisher(args.to, template, materialize(read_catalogs(spark, args.catalogs)))
+    if args.pages:
+        captures = spark.read.schema(SCHEMAS["page_captures"]).parquet(args.pages)
+    else:
+        captures = materialize(read_saved_pages(spark, args.page_folders))
+    history = run_nightly_on_folders(captures, publisher, Store(spark, args.store))
+    print(f"Published a history of {history.count()} rows")
 
 
 def parse_options(query: Callable, options: Sequence[str]) -> dict[str, object]:
@@ -34,24 +87,3 @@ def parse_options(query: Callable, options: Sequence[str]) -> dict[str, object]:
             raise ValueError(f"{name} must be true or false")
         arguments[name] = text == "true" if kind is bool else kind(text)
     return arguments
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    queries = all_queries()
-    parser = _parser(list(queries))
-    args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, query in queries.items():
-            print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
-        return
-
-    query = queries[args.query]
-    try:
-        options = parse_options(query, args.options)
-    except ValueError as error:
-        parser.error(str(error))
-    result = query(build_session(args.master), args.data_dir, **options)
-    if args.result:
-        result.write.parquet(args.result)
-    else:
-        result.show(truncate=False)

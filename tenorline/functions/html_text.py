@@ -45,4 +45,4 @@ def _numbered_character(entity: Column) -> Column:
 
 def collapse_white_space(text: ColumnOrName) -> Column:
     """Turn every run of white space, no-break spaces included, into one space."""
-    return F.regexp_replace(text, r"[\h\v]{2,}+|[\h\v&&[^ ]]", " ")
+    return F.regexp_replace(text, r"(?U)\s+", " ")

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tenorline.functions import ColumnOrName
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
-_VERSIONED_NAME = r"^(?!0000)\d{4}-\d\d-\d\d ~ ([^~]+) ~ v(\d{1,9})\.([A-Za-z0-9]+)\z"
+_VERSIONED_NAME = r"^(?!0000)\d{4}-\d\d-\d\d ~ [^~]+ ~ v\d{1,9}\.[A-Za-z0-9]+\z"
 
 
 def parse_file_name(name: ColumnOrName) -> Column:
     """``<date> ~ <label> ~ v<n>.<ext>`` as a struct of its parts, all null for any other name."""
-    label, version, ext = (F.regexp_extract(name, _VERSIONED_NAME, n) for n in (1, 2, 3))
+    label = F.substring_index(F.substring_index(name, " ~ ", 2), " ~ ", -1)
+    version = F.substring_index(F.substring_index(name, " ~ v", -1), ".", 1)
+    ext = F.substring_index(name, ".", -1)
     is_well_formed = F.regexp_like(name, F.lit(_VERSIONED_NAME))
     date = F.when(is_well_formed, F.substring_index(name, " ", 1)).try_cast("date")
     is_valid = date.isNotNull()

@@ -13,9 +13,9 @@ MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "O
 # What quote pages show in place of a value.
 NO_VALUE = "-"
 
-_MONTH = f"(?i:{'|'.join(MONTH_NAMES)})"
+_MONTH = "[A-Za-z]{3}"
 _YEAR = r"(?!0000)\d{4}"
-_MONTH_LABEL = rf"{_MONTH}[ -](?:\d\d){{1,2}}|(?:\d\d){{1,2}}[ -]{_MONTH}"
+_MONTH_LABEL = rf"{_MONTH}[ -](?:\d{{4}}|\d\d)|(?:\d{{4}}|\d\d)[ -]{_MONTH}"
 _PRICE = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _VOLUME = r"\d{1,12}|\d{1,3}(?:,\d{3}){1,3}"
 _YEAR_FIRST_DATE = rf"{_YEAR}-\d\d?-\d\d?"
@@ -84,20 +84,15 @@ def parse_stamp_date(stamp: ColumnOrName) -> Column:
     return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 
-def parse_stamp(stamp: ColumnOrName) -> Column:
-    """An update stamp as a struct of ``date``, ``time_24``, ``time_12`` and ``zone``.
+def parse_stamp_time(stamp: ColumnOrName) -> Column:
+    """``time_24``, ``time_12`` and ``zone`` of a stamp that ``parse_stamp_date`` has accepted.
 
-    The zone is a label and nothing is converted. All four fields are null if any part is invalid.
+    The zone is a label and nothing is converted.
     """
-    date = parse_stamp_date(stamp)
-    is_valid = date.isNotNull()
-    clock = F.substring_index(F.ltrim(stamp), " ", 1)
-    return F.struct(
-        date.alias("date"),
-        F.when(is_valid, clock).alias("time_24"),
-        F.when(is_valid, _twelve_hour(clock)).alias("time_12"),
-        F.when(is_valid, F.regexp_extract(stamp, "^ *[^ ]+ +([^ ]+)", 1)).alias("zone"),
-    )
+    text = F.ltrim(stamp)
+    clock = F.substring_index(text, " ", 1)
+    zone = F.substring_index(F.ltrim(F.substr(text, F.instr(text, " "))), " ", 1)
+    return F.struct(clock.alias("time_24"), _twelve_hour(clock).alias("time_12"), zone.alias("zone"))
 
 
 def _twelve_hour(clock: Column) -> Column:

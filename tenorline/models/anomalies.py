@@ -1,14 +1,15 @@
 """Which snapshots to inspect before publishing: those least like the rest of their feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.analytics.series import along_series
-from tenorline.keys import CONTRACT, FEED_PRODUCT, SERIES, SNAPSHOT
+from tenorline.keys import FEED_PRODUCT, SERIES, SNAPSHOT
 from tenorline.operators.catalog import listed_products
+from tenorline.operators.line_counts import count_lines
 from tenorline.operators.medians import group_medians
 from tenorline.operators.ordering import with_position
-from tenorline.operators.quotes import counted_lines
+from tenorline.operators.quotes import contract_lines, last_per_contract
 from tenorline.session import materialize
 
 # The measures of a snapshot, and the least spread assumed for each. Without this floor, a feed that
@@ -30,18 +31,43 @@ _NORMAL_SCALE = 1.4826
 
 
 def snapshot_measures(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Size, coverage and price moves of every snapshot. Moves are against the last earlier date."""
-    cells = materialize(
-        counted_lines(lines)
-        .groupBy(*SNAPSHOT, *CONTRACT)
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("sum(n_copies) AS n_delivered"),
-            F.expr("max(row_pos) AS last_pos"),
-            F.expr("max_by(price, row_pos) AS price"),
+    """The size, coverage and price moves of every snapshot."""
+    sizes = (
+        count_lines(lines, [], {"n_lines": "true"})
+        .groupBy(*SNAPSHOT)
+        .agg(*_sums("n_lines", "n_delivered"), F.max("last_pos").alias("last_pos"))
+    )
+    listed = listed_products(catalog).withColumn("n_quoted", F.lit(1))
+    prices = (
+        _product_moves(lines)
+        .join(listed, list(FEED_PRODUCT), "left")
+        .groupBy(*SNAPSHOT)
+        .agg(*_sums("n_quoted", "n_priced", "n_moves", "total_move", "n_unchanged", "n_jumps"))
+    )
+    return (
+        sizes.join(prices, list(SNAPSHOT), "left")
+        .join(listed.groupBy("feed_id").agg(F.count("*").alias("n_listed")), "feed_id", "left")
+        .selectExpr(
+            *SNAPSHOT,
+            "ln(n_lines) AS log_lines",
+            "1 - n_lines / n_delivered AS copy_share",
+            "1 - n_lines / greatest(last_pos + 1L, n_lines) AS lost_share",
+            "coalesce(n_quoted, 0) / n_listed AS catalog_share",
+            "coalesce(n_priced, 0) / n_lines AS priced_share",
+            "round(try_divide(total_move, n_moves), 9) AS mean_move",
+            "try_divide(n_unchanged, n_moves) AS unchanged_share",
+            "try_divide(n_jumps, n_priced) AS jump_share",
         )
-        .withColumn("price", F.expr("IF(metric_id IS NULL OR month_rank IS NULL, NULL, price)"))
     )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _product_moves(lines: DataFrame) -> DataFrame:
+    """Per snapshot and product, how its prices moved against their last earlier date."""
+    cells = materialize(last_per_contract(contract_lines(lines), SNAPSHOT, ["price"]))
     day = [*SERIES, "snapshot_date"]
     earlier = (
         cells.where("price > 0")
@@ -49,27 +75,17 @@ def snapshot_measures(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.max_by("price", "version_no").alias("price"))
         .select(*day, F.lag("price").over(along_series()).alias("prev_price"))
     )
-    listed = listed_products(catalog).withColumn("listed_name", F.col("metric_id"))
-    sizes = listed.groupBy("feed_id").agg(F.count("*").alias("n_listed"))
     return (
         cells.join(earlier, day, "left")
-        .join(listed, list(FEED_PRODUCT), "left")
         .withColumn("move", F.expr("abs(ln(price / prev_price))"))
-        .groupBy(*SNAPSHOT)
+        .groupBy(*SNAPSHOT, "metric_id")
         .agg(
-            F.expr("sum(n_lines) AS n_lines"),
-            F.expr("ln(sum(n_lines)) AS log_lines"),
-            F.expr("1 - sum(n_lines) / sum(n_delivered) AS copy_share"),
-            F.expr("1 - sum(n_lines) / greatest(max(last_pos) + 1L, sum(n_lines)) AS lost_share"),
-            F.expr("count(DISTINCT listed_name) AS n_quoted"),
-            F.expr("count(price) / sum(n_lines) AS priced_share"),
-            F.expr(f"round(avg(IF(move > {_JUMP}, {_JUMP}, move)), 9) AS mean_move"),
-            F.expr("avg(int(move = 0)) AS unchanged_share"),
-            F.expr(f"avg(int(move > {_JUMP} OR price <= 0)) AS jump_share"),
+            F.expr("count(price) AS n_priced"),
+            F.expr("count(move) AS n_moves"),
+            F.expr(f"sum(IF(move > {_JUMP}, {_JUMP}, move)) AS total_move"),
+            F.expr("count_if(move = 0) AS n_unchanged"),
+            F.expr(f"count_if(move > {_JUMP} OR price <= 0) AS n_jumps"),
         )
-        .join(sizes, "feed_id", "left")
-        .withColumn("catalog_share", F.expr("n_quoted / n_listed"))
-        .select(*SNAPSHOT, "n_lines", *MEASURES)
     )
 
 

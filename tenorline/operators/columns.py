@@ -1,8 +1,7 @@
-"""Reshaping that works on any table: splitting, coalescing, renaming and stacking columns."""
+"""Reshaping that works on any table: splitting, coalescing and renaming columns."""
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +26,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would parse the same text twice. A generator's output is not copied.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def split_column(
@@ -121,8 +120,3 @@ def from_display_names(rows: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataF
     """Give published columns their working names back."""
     columns = {name: column for column, name in spec.display_names.items()}
     return rows.toDF(*(columns.get(name, name) for name in rows.columns))
-
-
-def stack_by_name(*tables: DataFrame) -> DataFrame:
-    """Stack tables whose columns differ; a column that one of them lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

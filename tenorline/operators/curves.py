@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.functions.names import lookup_key
-from tenorline.functions.parsing import parse_date, parse_stamp, parse_stamp_date
+from tenorline.functions.parsing import parse_date, parse_stamp_date
 from tenorline.keys import FEED_DATE, SNAPSHOT
-from tenorline.operators.columns import split_column
 from tenorline.operators.quotes import (
-    STAMP_COLUMNS,
     contract_lines,
     last_per_contract,
     latest_versions,
+    of_snapshots,
+    split_stamp,
 )
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
+CELL_FIELDS = ("month_label", "price", "collected_date", "updated")
+
 
 def build_curves(
     lines: DataFrame, keys: Sequence[str] = SNAPSHOT, spec: CurveSpec = DEFAULT_SPEC
@@ -26,16 +28,29 @@ def build_curves(
     All spellings of a month share a row, and ``tenor`` counts the rows from 0. A product that a
     snapshot lacks gives a null column, so one bad day cannot stop the others.
     """
-    fields = ["month_label", "price", "collected_date", "updated"]
-    cells = last_per_contract(contract_lines(lines), keys, fields)
-    # A snapshot is now at most products x months. This shuffle serves the pivot, tenor and trim.
+    return pivot_cells(last_per_contract(contract_lines(lines), keys, CELL_FIELDS), keys, spec)
+
+
+def curves_of_snapshots(
+    lines: DataFrame, snapshots: DataFrame, spec: CurveSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """``build_curves`` for only the given feeds, dates and versions."""
+    cells = last_per_contract(contract_lines(lines), SNAPSHOT, CELL_FIELDS)
+    return pivot_cells(of_snapshots(cells, snapshots), SNAPSHOT, spec)
+
+
+def pivot_cells(
+    cells: DataFrame, keys: Sequence[str] = SNAPSHOT, spec: CurveSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """``build_curves`` from the ``CELL_FIELDS`` of one line per snapshot, product and month."""
+    # A snapshot is at most products x months here. This shuffle serves the pivot, tenor and trim.
     months = _pivot_products(cells.repartition(*keys), keys, spec)
     tenor = F.row_number().over(Window.partitionBy(*keys).orderBy("month_rank")) - 1
     derived = {
         "lookup_key": lookup_key("collected_date", F.col("tenor")),
         **{unit.column: F.col(unit.source) / unit.divisor for unit in spec.conversions},
     }
-    curves = split_column(months.withColumn("tenor", tenor), "updated", STAMP_COLUMNS, parse_stamp)
+    curves = split_stamp(months.withColumn("tenor", tenor))
     return curves.withColumns(derived).select(*keys, "tenor", *spec.columns)
 
 

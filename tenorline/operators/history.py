@@ -42,13 +42,13 @@ def stack_history(
     migration: a file with an incomplete tail also loses its last complete row, and one without any
     complete row loses only its last row.
 
-    The cut is found by aggregation, so the wide rows are joined once and never sorted.
+    The cut is found by aggregation, so a very long file needs no task of its own.
     """
     is_kept = "row_pos <= last_complete_pos"
     if legacy_cut:
         is_kept = "last_complete_pos = last_pos OR row_pos < coalesce(last_complete_pos, last_pos)"
-    cuts = files.join(trim_points(rows, spec), "curve_file_id")
-    return rows_of_files(cuts, rows, spec).where(is_kept).select(*keys, *spec.columns)
+    kept = rows.join(trim_points(rows, spec), "curve_file_id").where(is_kept)
+    return rows_of_files(files, kept, spec).select(*keys, *spec.columns)
 
 
 def trim_report(files: DataFrame, rows: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:

@@ -36,7 +36,9 @@ _QUOTED_MARKUP = (
     rf"(?<box>title|textarea){_NAME_END}{_REST_OF_TAG}[^<]*+(?!</\k<box>).*?(?=</\k<box>|\z)"
 )
 _OTHER_TAG = rf"/?[a-z]{_REST_OF_TAG}|[!?/][^>]*+>?+"
-_MARKUP = f"(?is)<(?:{_TABLE_TAG}|{_COMMENT}|{_SCRIPT}|{_QUOTED_MARKUP}|{_OTHER_TAG})"
+_ANY_TAG = "|".join([_TABLE_TAG, _COMMENT, _SCRIPT, _QUOTED_MARKUP, _OTHER_TAG])
+# A cell's end tag needs no mark of its own when another mark follows at once.
+_MARKUP = rf"(?is)<(?:/t[dh]><(?=/?t[dhr]{_NAME_END}))?+(?:{_ANY_TAG})"
 
 # The nesting depth after a table tag: 0 before the first table and -1 after it. A table that opens
 # outside any cell ends the one it stands in.

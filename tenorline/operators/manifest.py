@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenorline.functions.names import folder_extension, parse_file_name, plain_name, versioned_name
 from tenorline.keys import FEED_DATE, SNAPSHOT
 from tenorline.operators.columns import with_column_once
-from tenorline.operators.quotes import QUOTE_FIELDS, distinct_lines, of_snapshots
+from tenorline.operators.quotes import QUOTE_FIELDS, distinct_lines, latest_versions, of_snapshots
 
 SNAPSHOT_FOLDER = "outputs_csv"
 SNAPSHOT_LABEL = "Combined Output"
@@ -44,9 +44,9 @@ def snapshot_dates(manifest: DataFrame) -> DataFrame:
     )
 
 
-def listed_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """The lines of the highest version that the folders list for each feed and date."""
-    return of_snapshots(lines, snapshot_dates(parse_listing(listing)))
+def listed_snapshots(listing: DataFrame) -> DataFrame:
+    """The highest version that the folders list for each feed and date."""
+    return latest_versions(snapshot_files(parse_listing(listing)))
 
 
 def next_versions(manifest: DataFrame) -> DataFrame:

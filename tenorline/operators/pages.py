@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions.dates import time_of_day
-from tenorline.functions.parsing import parse_contract_month, parse_price, parse_stamp
+from tenorline.functions.parsing import parse_contract_month, parse_price
 from tenorline.keys import RUN
-from tenorline.operators.columns import split_column
 from tenorline.operators.html_tables import parse_first_table
-from tenorline.operators.quotes import STAMP_COLUMNS
+from tenorline.operators.quotes import split_stamp
 
 # The fields of a quote, and the headers under which a page shows them.
 PAGE_HEADERS = {
@@ -95,7 +94,7 @@ def page_quotes(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def typed_page_quotes(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``page_quotes`` with month, price and update time parsed. Unreadable values become null."""
-    return split_column(page_quotes(tables, keys), "updated", STAMP_COLUMNS, parse_stamp).select(
+    return split_stamp(page_quotes(tables, keys)).select(
         *keys,
         "row_pos",
         parse_contract_month("month_label").alias("month_rank"),

@@ -14,15 +14,15 @@ from tenorline.functions.parsing import (
     parse_contract_month,
     parse_date,
     parse_price,
-    parse_stamp,
     parse_stamp_date,
+    parse_stamp_time,
 )
 from tenorline.keys import CONTRACT, FEED_DATE, LINE, PRODUCT_CURVE, SNAPSHOT
 from tenorline.operators.columns import split_column, with_column_once
 
 # The fields of a line that a curve is built from.
 QUOTE_FIELDS = ("metric_id", "month_label", "prior_settle", "updated", "collected_date")
-STAMP_COLUMNS = ("updated_date", "updated_time_24", "updated_time", "updated_time_zone")
+IS_CONTRACT = "metric_id IS NOT NULL AND month_rank IS NOT NULL"
 # One product's curve in ``settlements``. A date has a single version there; naming it as well lets
 # later windows and aggregations keep the partitioning by snapshot instead of shuffling again.
 SETTLED_CURVE = (*SNAPSHOT, "metric_id")
@@ -38,6 +38,14 @@ def distinct_lines(lines: DataFrame, *fields: str) -> DataFrame:
     return lines.select(*LINE, *fields).distinct()
 
 
+def split_stamp(rows: DataFrame) -> DataFrame:
+    """Replace ``updated`` by its date, times and zone, which are all null if any part is invalid."""
+    dated = rows.withColumn("updated_date", parse_stamp_date("updated"))
+    valid = dated.withColumn("updated", F.expr("IF(updated_date IS NULL, NULL, updated)"))
+    names = ["updated_time_24", "updated_time", "updated_time_zone"]
+    return split_column(valid, "updated", names, parse_stamp_time)
+
+
 def parse_quotes(lines: DataFrame) -> DataFrame:
     """Turn the text of month, price, capture date and update stamp into typed columns."""
     others = [column for column in lines.columns if column not in QUOTE_FIELDS]
@@ -49,7 +57,7 @@ def parse_quotes(lines: DataFrame) -> DataFrame:
         parse_date("collected_date").alias("collected_date"),
         "updated",
     )
-    return split_column(typed, "updated", STAMP_COLUMNS, parse_stamp)
+    return split_stamp(typed)
 
 
 def clean_quotes(lines: DataFrame) -> DataFrame:
@@ -57,19 +65,14 @@ def clean_quotes(lines: DataFrame) -> DataFrame:
     return parse_quotes(distinct_lines(product_lines(lines), *QUOTE_FIELDS))
 
 
-def counted_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, with or without a product, typed and with the ``n_copies`` delivered."""
-    return parse_quotes(lines.groupBy(*LINE, *QUOTE_FIELDS).agg(F.count("*").alias("n_copies")))
+def with_month_and_price(lines: DataFrame) -> DataFrame:
+    ranked = with_column_once(lines, "month_rank", parse_contract_month("month_label"))
+    return ranked.withColumn("price", parse_price("prior_settle"))
 
 
 def contract_lines(lines: DataFrame) -> DataFrame:
     """The lines that name a product and a readable month, with ``month_rank`` and ``price``."""
-    month_rank = parse_contract_month("month_label")
-    return (
-        with_column_once(product_lines(lines), "month_rank", month_rank)
-        .where("month_rank IS NOT NULL")
-        .withColumn("price", parse_price("prior_settle"))
-    )
+    return with_month_and_price(lines).where(IS_CONTRACT)
 
 
 def last_per_contract(quotes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -84,7 +87,11 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 
 
 def of_snapshots(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows that belong to one of ``snapshots``."""
+    """The rows that belong to one of ``snapshots``.
+
+    Apply this after aggregating. Catalyst moves it before the aggregation when ``snapshots`` is small
+    enough to broadcast; when it is not, raw lines must not be shuffled by snapshot.
+    """
     return rows.join(snapshots.select(*SNAPSHOT), list(SNAPSHOT), "left_semi")
 
 

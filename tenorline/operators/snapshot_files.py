@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tenorline.functions import csv_text
 from tenorline.functions.names import normalize_name, parse_file_name
-from tenorline.keys import FEED_DATE
 from tenorline.operators.columns import with_column_once
 from tenorline.operators.quotes import product_lines
 
@@ -61,18 +60,6 @@ def refused_files(inspected: DataFrame) -> DataFrame:
     )
 
 
-def best_per_date(files: DataFrame, ranking: Sequence[str]) -> DataFrame:
-    """Per feed and date, the ``ranking`` columns of the file that is highest in them."""
-    best = files.groupBy(*FEED_DATE).agg(F.max(F.struct(*ranking)).alias("best"))
-    return best.select(*FEED_DATE, "best.*")
-
-
-def newest_per_date(accepted: DataFrame) -> DataFrame:
-    """The most recently modified file of each feed and date. Only ids are compared, not texts."""
-    newest = best_per_date(accepted, ["modified_at", "file_id"])
-    return accepted.join(newest, "file_id", "left_semi")
-
-
 def snapshot_lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys``, position and required fields of each product line, from ``csv_text`` and ``header``."""
     positions = [

@@ -1,10 +1,11 @@
-"""Version numbers for new snapshots and archived pages."""
+"""Numbering the files of a date, and choosing among them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.keys import FEED_DATE
 from tenorline.operators.ordering import with_position
 
 
@@ -24,3 +25,9 @@ def assign_versions(
         .withColumn("version_no", F.expr("coalesce(_highest, 0) + _position + 1"))
         .drop("_position", "_highest")
     )
+
+
+def best_per_date(files: DataFrame, ranking: Sequence[str]) -> DataFrame:
+    """Per feed and date, the ``ranking`` columns of the file that is highest in them."""
+    best = files.groupBy(*FEED_DATE).agg(F.max(F.struct(*ranking)).alias("best"))
+    return best.select(*FEED_DATE, "best.*")

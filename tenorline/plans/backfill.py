@@ -1,11 +1,13 @@
 """Rebuilding the published curves from the loaded snapshots, in full or where they are behind."""
 
+import datetime
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.keys import FEED_DATE, SNAPSHOT
-from tenorline.operators.manifest import parse_listing, snapshot_dates
-from tenorline.operators.quotes import of_snapshots
+from tenorline.operators.manifest import listed_snapshots, parse_listing, snapshot_dates
 from tenorline.operators.schema_checks import check_schemas, valid_files
 from tenorline.paths import SharedPath
 from tenorline.plans.daily import publish_curves
@@ -21,8 +23,7 @@ def run_backfill(
     lines: DataFrame, listing: DataFrame, publisher: Publisher, store: Store
 ) -> DataFrame:
     """Publish the curve of the highest listed version of every feed and date."""
-    snapshots = materialize(snapshot_dates(parse_listing(listing)).select(*SNAPSHOT))
-    return publish_curves(of_snapshots(lines, snapshots), snapshots, publisher, store)
+    return publish_curves(lines, materialize(listed_snapshots(listing)), publisher, store)
 
 
 def publication_status(listing: DataFrame, valid: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def resume_backfill(
     publisher: Publisher,
     store: Store,
     name: str,
-    days_per_step: int = 183,
+    curves_per_step: int = 1_000_000,
 ) -> DataFrame:
     """Publish the missing and stale dates, and return each date's status with the rows built.
 
@@ -67,19 +68,31 @@ def resume_backfill(
         folders = [str(step) for step in steps if (step / _DONE).exists()]
         return spark.read.schema(_FINISHED_SCHEMA).parquet(*folders)
 
-    def still_due() -> DataFrame:
-        return status.where("status != 'current'").join(finished(), list(FEED_DATE), "left_anti")
-
-    while start := (due := still_due()).agg(F.min("snapshot_date")).first()[0]:
-        in_step = F.col("snapshot_date").between(start, F.date_add(F.lit(start), days_per_step - 1))
-        dates = due.where(in_step)
-        curves = publish_curves(of_snapshots(lines.where(in_step), dates), dates, publisher, store)
-        built = dates.join(curves, list(FEED_DATE), "left").groupBy(*FEED_DATE)
-        _record(built.agg(F.count("tenor").alias("rows_built")), progress / "steps" / str(start))
+    due = status.where("status != 'current'").join(finished(), list(FEED_DATE), "left_anti")
+    for days in _steps(due, curves_per_step):
+        in_step = F.col("snapshot_date").between(days[0], days[-1])
+        snapshots = due.where(in_step)
+        curves = publish_curves(lines.where(in_step), snapshots, publisher, store)
+        sizes = curves.groupBy(*FEED_DATE).agg(F.count("*").alias("rows_built"))
+        built = snapshots.select(*FEED_DATE).join(sizes, list(FEED_DATE), "left")
+        _record(built, progress / "steps" / str(days[0]))
 
     return status.join(finished(), list(FEED_DATE), "left").fillna({"rows_built": 0})
 
 
+def _steps(due: DataFrame, curves_per_step: int) -> Iterator[list[datetime.date]]:
+    """The due dates, oldest first, in groups of about so many curves."""
+    days, size = [], 0
+    for date, n_curves in sorted(due.groupBy("snapshot_date").count().collect()):
+        days.append(date)
+        size += n_curves
+        if size >= curves_per_step:
+            yield days
+            days, size = [], 0
+    if days:
+        yield days
+
+
 def _record(rows: DataFrame, folder: SharedPath) -> None:
     rows.write.parquet(str(folder), mode="overwrite")
     (folder / _DONE).create()

@@ -10,6 +10,7 @@ from tenorline.functions.dates import time_of_day
 from tenorline.functions.names import iso_date, normalize_name, versioned_name
 from tenorline.keys import FEED_DATE, RUN, SNAPSHOT
 from tenorline.operators import manifest, pages
+from tenorline.operators.columns import with_column_once
 from tenorline.operators.quotes import latest_versions
 from tenorline.operators.snapshot_files import REQUIRED_FIELDS, file_header, snapshot_lines
 from tenorline.operators.versions import assign_versions
@@ -56,7 +57,7 @@ def archive_pages(captures: DataFrame, listing: DataFrame, store: Store) -> Parq
     rows = numbered.join(captures.select("capture_id", "html"), "capture_id").select(
         "capture_id", *keys, "version_no", name.alias("file_name"), "run_id", "collected_at", "html"
     )
-    archive.add_missing(rows, ["capture_id"])
+    archive.append(rows)
     return archive
 
 
@@ -100,7 +101,7 @@ def _register_runs(captures: DataFrame, listing: DataFrame, store: Store) -> Dat
     A run that has gained a page since then is a new snapshot, because files are never changed.
     """
     register = store.table("run_versions")
-    runs = new = pages.describe_runs(captures)
+    runs = new = materialize(pages.describe_runs(captures))
     dates = register.partitions_of(runs)
     taken = manifest.snapshot_files(manifest.parse_listing(listing)).select(*SNAPSHOT)
     if register.exists():
@@ -129,13 +130,18 @@ def _snapshot_column_name(name: Column) -> Column:
     )
 
 
-def read_latest_snapshots(dates: DataFrame, store: Store) -> DataFrame:
-    """The product lines of the highest version that the store has for each feed and date."""
+def latest_snapshots(dates: DataFrame, store: Store) -> DataFrame:
+    """The highest version that the store has written for each feed and date of ``dates``."""
     register = store.table("run_versions")
-    versions = register.read(register.partitions_of(dates)).join(dates, list(FEED_DATE), "left_semi")
-    wanted = latest_versions(versions).withColumn("path", _snapshot_path())
+    versions = latest_versions(register.read(register.partitions_of(dates)))
+    return versions.join(dates, list(FEED_DATE), "left_semi")
+
+
+def read_snapshots(snapshots: DataFrame, store: Store) -> DataFrame:
+    """The product lines in the store's files of ``snapshots``."""
+    wanted = snapshots.withColumn("path", _snapshot_path())
     files = with_file_text(wanted, store.path(SNAPSHOTS), "csv_text")
-    return snapshot_lines(files.withColumn("header", file_header()), SNAPSHOT)
+    return snapshot_lines(with_column_once(files, "header", file_header()), SNAPSHOT)
 
 
 def write_run_totals(captures: DataFrame, destination: str) -> DataFrame:

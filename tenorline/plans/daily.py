@@ -5,38 +5,45 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tenorline.keys import FEED_DATE, SNAPSHOT
-from tenorline.operators.curves import build_curves
+from tenorline.operators.curves import curves_of_snapshots
 from tenorline.operators.faults import lines_left_out
-from tenorline.operators.snapshot_files import (
-    accepted_files,
-    inspect_deliveries,
-    newest_per_date,
-    snapshot_lines,
-)
+from tenorline.operators.quotes import of_snapshots
+from tenorline.operators.snapshot_files import accepted_files, inspect_deliveries, snapshot_lines
+from tenorline.operators.versions import best_per_date
+from tenorline.plans.loading import quarantine_files
 from tenorline.session import materialize, run_together
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
 
 
 def publish_curves(
-    lines: DataFrame, dates: DataFrame, publisher: Publisher, store: Store
+    lines: DataFrame, snapshots: DataFrame, publisher: Publisher, store: Store
 ) -> DataFrame:
-    """Publish and return the curves of ``lines``, which hold one snapshot for each of ``dates``.
+    """Publish and return the curves of ``snapshots``, which has one version per feed and date.
 
-    Lines that reach no curve replace those of the same feed and date in the quarantine.
+    Their lines that reach no curve replace those of the same feed and date in the quarantine.
     """
 
     def build() -> DataFrame:
-        curves = materialize(build_curves(lines, SNAPSHOT, publisher.spec))
+        curves = materialize(curves_of_snapshots(lines, snapshots, publisher.spec))
         publisher.publish_daily(curves)
         return curves
 
-    quarantine = store.table("lines_left_out")
-    set_aside = partial(quarantine.replace, lines_left_out(lines), dates.select(*FEED_DATE))
+    def set_aside() -> None:
+        left_out = of_snapshots(lines_left_out(lines), snapshots)
+        store.table("lines_left_out").replace(left_out, snapshots.select(*FEED_DATE))
+
     return run_together(store.spark, build, set_aside)[0]
 
 
 def run_daily(deliveries: DataFrame, publisher: Publisher, store: Store) -> DataFrame:
     """Publish the curve of the most recently modified acceptable file of each feed and date."""
-    files = newest_per_date(accepted_files(inspect_deliveries(deliveries)))
-    return publish_curves(materialize(snapshot_lines(files, SNAPSHOT)), files, publisher, store)
+    inspected = inspect_deliveries(deliveries)
+    accepted = accepted_files(inspected)
+    newest = materialize(best_per_date(accepted, ["modified_at", "file_id", "version_no"]))
+    lines, _ = run_together(
+        store.spark,
+        partial(materialize, snapshot_lines(accepted.join(newest, "file_id", "left_semi"), SNAPSHOT)),
+        partial(quarantine_files, inspected, store),
+    )
+    return publish_curves(lines, newest, publisher, store)

@@ -90,16 +90,19 @@ def merge_curves(
 
 def start_history(
     rows: DataFrame, catalog: DataFrame, store: Store, spec: CurveSpec = DEFAULT_SPEC
-) -> ParquetTable:
-    """Store ``rows``, as made by ``history_by_origin``, for ``merge_curves`` to keep current."""
+) -> None:
+    """Store ``rows``, as made by ``history_by_origin``, unless the store's history has begun."""
     history, context = store.table("history"), store.table("history_context")
+    started = history.path / "_STARTED"
+    if started.exists():
+        return
     with persisted(rows):
         run_together(
             store.spark,
             partial(history.overwrite, rows),
             partial(context.overwrite, _with_bucket(history_context(rows, catalog, spec))),
         )
-    return history
+    started.create()
 
 
 def refresh_context(

@@ -27,11 +27,16 @@ def load_deliveries(deliveries: DataFrame, store: Store) -> ParquetTable:
     run_together(
         store.spark,
         partial(quotes.add_missing, lines, ["file_id", "row_pos"]),
-        partial(store.table("refused_files").add_missing, refused_files(inspected), ["file_id"]),
+        partial(quarantine_files, inspected, store),
     )
     return quotes
 
 
+def quarantine_files(inspected: DataFrame, store: Store) -> None:
+    """Keep each delivery that cannot be loaded, once, with the reason."""
+    store.table("refused_files").add_missing(refused_files(inspected), ["file_id"])
+
+
 def quarantine_faults(lines: DataFrame, store: Store) -> ParquetTable:
     """Record every fault of ``lines`` that is not on record yet."""
     table = store.table("quote_faults")

@@ -1,15 +1,20 @@
 """The nightly job: stored pages to snapshots, daily curves and the history of every feed."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tenorline.operators.history import MERGED_KEYS, refresh_history
 from tenorline.operators.schema_checks import valid_files
-from tenorline.plans.collection import read_latest_snapshots, write_snapshots
+from tenorline.plans.collection import SNAPSHOTS, latest_snapshots, read_snapshots, write_snapshots
 from tenorline.plans.daily import publish_curves
 from tenorline.plans.history import gate_files
-from tenorline.session import materialize
+from tenorline.session import materialize, run_together
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
+from tenorline.sources.csv_files import read_published_curves
+from tenorline.sources.folders import list_folders
 
 
 def run_nightly(
@@ -26,11 +31,26 @@ def run_nightly(
     from them. Each stage either skips or replaces what it finds, so after a stop at any point the
     job is simply run again, and takes no further versions.
     """
-    runs = write_snapshots(captures, listing, store).runs
-    lines = materialize(read_latest_snapshots(runs, store))
-    curves = publish_curves(lines, runs, publisher, store)
-
-    valid = valid_files(gate_files(curve_files, publisher.template, store, publisher.spec))
-    history = materialize(refresh_history(valid, curve_rows, curves, publisher.spec))
+    written, checked = run_together(
+        store.spark,
+        partial(write_snapshots, captures, listing, store),
+        partial(gate_files, curve_files, publisher.template, store, publisher.spec),
+    )
+    snapshots = materialize(latest_snapshots(written.runs, store))
+    lines = materialize(read_snapshots(snapshots, store))
+    curves = publish_curves(lines, snapshots, publisher, store)
+    history = materialize(refresh_history(valid_files(checked), curve_rows, curves, publisher.spec))
     publisher.publish_history(history, MERGED_KEYS)
     return history
+
+
+def run_nightly_on_folders(captures: DataFrame, publisher: Publisher, store: Store) -> DataFrame:
+    """``run_nightly`` for an installation whose only memory is what earlier nights wrote.
+
+    Versions continue from the store's snapshot folders, and the history is stacked from the daily
+    files at the first destination.
+    """
+    spark, spec = store.spark, replace(publisher.spec, published_extension=".csv")
+    listing = materialize(list_folders(spark, store.path(SNAPSHOTS)))
+    files, rows = read_published_curves(spark, publisher.destinations[0], spec)
+    return run_nightly(captures, listing, files, rows, replace(publisher, spec=spec), store)

@@ -8,7 +8,7 @@ from tenorline.keys import FEED_PRODUCT, RUN
 from tenorline.operators.catalog import listed_products
 from tenorline.operators.columns import with_column_once
 from tenorline.operators.ordering import with_previous
-from tenorline.operators.pages import page_tables
+from tenorline.operators.pages import PAGE_HEADERS, page_tables
 from tenorline.operators.snapshot_files import file_header
 
 
@@ -73,3 +73,26 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
         "array_intersect(header, before.header) != array_intersect(before.header, header)"
         " AS is_reordered",
     )
+
+
+def page_layouts(captures: DataFrame) -> DataFrame:
+    """Each table header that a feed's pages have shown, when, and which quote fields it lacks.
+
+    A site that renames a column raises no error anywhere; its prices just turn null.
+    """
+    missing = F.filter(
+        F.lit(list(PAGE_HEADERS.values())),
+        lambda wanted: ~F.exists("header", lambda name: F.lower(name) == F.lower(wanted)),
+    )
+    return (
+        page_tables(captures)
+        .where("header IS NOT NULL")
+        .groupBy("feed_id", "header")
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.min("collected_at").alias("first_seen"),
+            F.max("collected_at").alias("last_seen"),
+            F.max("capture_id").alias("example_capture_id"),
+        )
+        .withColumn("missing_headers", missing)
+    )

@@ -1,13 +1,14 @@
-"""Settlement prices that are probably wrong: frozen pages and spikes."""
+"""Settlement prices that are probably wrong: frozen, spiking or at odds with their own line."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.functions.numbers import sorted_median
+from tenorline.functions.parsing import parse_price
 from tenorline.keys import FEED_PRODUCT, SERIES
 from tenorline.operators.columns import with_column_once
 from tenorline.operators.ordering import with_stretch
-from tenorline.operators.quotes import price_maps, priced
+from tenorline.operators.quotes import price_maps, priced, settlements
 
 
 def frozen_prices(settles: DataFrame, min_dates: int = 3) -> DataFrame:
@@ -50,3 +51,28 @@ def price_spikes(
         .where(F.col("n_neighbours") >= min_neighbours)
         .where(F.abs(price - median) > limit * F.abs(median))
     )
+
+
+def contradicted_prices(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Settlements that their own line contradicts by over the share ``tolerance``, and by what.
+
+    The day's change is measured from the settlement, and the price limits lie evenly around it, so
+    either implies what it should be. Unlike a spike test this needs no later dates.
+    """
+    sides = F.split("hi_low_limit", "/")
+    high, low = (parse_price(F.get(sides, side)) for side in (0, 1))
+    witnesses = {
+        "by_last_trade": parse_price("last_price") - parse_price("price_change"),
+        "by_limits": F.when(F.size(sides) == 2, (high + low) / 2),
+    }
+    return (
+        settlements(lines, witnesses)
+        .selectExpr(
+            *SERIES,
+            "snapshot_date",
+            "price",
+            "coalesce(by_last_trade, by_limits) AS implied_price",
+            "IF(by_last_trade IS NULL, 'limits', 'last_trade') AS evidence",
+        )
+        .where(F.expr("abs(price - implied_price)") > tolerance * F.abs("implied_price"))
+    )

@@ -1,13 +1,12 @@
 """Checks on what readers receive: ambiguous keys, restated prices and column widths."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions.numbers import decimal_width
 from tenorline.keys import FEED_DATE
-from tenorline.operators.columns import template_sources
 from tenorline.operators.history import HISTORY_KEYS, rows_of_files, stack_history
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
@@ -67,9 +66,9 @@ def restatements(
 
 
 def column_widths(
-    history: DataFrame, template: Sequence[str], spec: CurveSpec = DEFAULT_SPEC
+    history: DataFrame, titles: Mapping[str, str], spec: CurveSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Per feed and template column, one more than the length of its longest value or its name."""
+    """Per feed and column of ``titles``, one more than the length of its longest value or title."""
 
     def width(column: str) -> Column:
         value = F.col(column)
@@ -77,12 +76,11 @@ def column_widths(
             return decimal_width(value)
         return F.length(value.cast("string"))
 
-    sources = template_sources(template, history.columns, spec)
-    widest = [F.max(F.coalesce(width(column), F.lit(len(_MISSING)))) for column in sources]
+    widest = [F.max(F.coalesce(width(column), F.lit(len(_MISSING)))) for column in titles]
     return (
         history.groupBy("feed_id")
         .agg(F.array(*widest).alias("widths"))
-        .select("*", F.posexplode(F.lit(list(template))).alias("col_pos", "col_name"))
+        .select("*", F.posexplode(F.lit(list(titles.values()))).alias("col_pos", "col_name"))
         .withColumn("width", F.expr("greatest(widths[col_pos], length(col_name)) + 1"))
         .drop("widths")
     )

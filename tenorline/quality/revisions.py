@@ -128,7 +128,8 @@ def prices_as_known(
         .where("is_asked AND snapshot IS NOT NULL")
         .select("feed_id", "as_of_date", "snapshot.*")
     )
-    known = contract_lines(dated.join(on_hand, list(SNAPSHOT)).where("known_from <= as_of_date"))
+    cells = last_per_contract(contract_lines(dated), [*SNAPSHOT, "known_from"], ["row_pos", "price"])
+    known = cells.join(on_hand, list(SNAPSHOT)).where("known_from <= as_of_date")
     return last_per_contract(known, [*SNAPSHOT, "as_of_date"], ["price"]).select(
         "feed_id", "as_of_date", *CONTRACT, "snapshot_date", "version_no", "price"
     )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tenorline.functions.dates import weekday_at, weekday_index
 from tenorline.keys import FEED_DATE, PRODUCT_CURVE, SNAPSHOT
 from tenorline.operators.catalog import listed_products
-from tenorline.operators.quotes import counted_lines, settlements
+from tenorline.operators.line_counts import count_lines
+from tenorline.operators.manifest import parse_listing, snapshot_files
+from tenorline.operators.quotes import parse_quotes, settlements
 
 
 def snapshot_quality(lines: DataFrame) -> DataFrame:
@@ -21,13 +23,12 @@ def snapshot_quality(lines: DataFrame) -> DataFrame:
         "n_other_day": f"{is_quote} AND collected_date != snapshot_date",
     }
     return (
-        counted_lines(lines)
+        count_lines(parse_quotes(lines), ["metric_id"], counts)
         .groupBy(*SNAPSHOT)
         .agg(
-            F.expr("sum(n_copies) AS n_delivered"),
-            F.expr("min(row_pos) = 0 AND max(row_pos) = count(*) - 1 AS is_whole"),
+            F.expr("min(first_pos) = 0 AND max(last_pos) = sum(n_lines) - 1 AS is_whole"),
             F.expr("count(DISTINCT metric_id) AS n_products"),
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()),
+            *(F.sum(name).alias(name) for name in ("n_delivered", *counts)),
         )
         .selectExpr(
             *SNAPSHOT,
@@ -91,3 +92,57 @@ def outages(lines: DataFrame) -> DataFrame:
         "n_days",
         F.isnull("back_on").alias("is_ongoing"),
     )
+
+
+def listing_reconciliation(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per feed and date, the versions that the folders list against those that were loaded.
+
+    A backfill follows the listing and the analyses follow the loaded lines, so they disagree on any
+    date that is not ``in_step``: ``not_listed`` has no file, ``not_loaded`` has a highest file
+    without lines, and ``newer_loaded`` has lines of a version above its highest file.
+    """
+    listed = snapshot_files(parse_listing(listing)).selectExpr(*SNAPSHOT, "true AS is_file")
+    versions = (
+        listed.union(lines.selectExpr(*SNAPSHOT, "false"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.expr("bool_or(is_file) AS is_listed"), F.expr("bool_or(NOT is_file) AS is_loaded"))
+    )
+    status = """
+        CASE WHEN listed_version IS NULL THEN 'not_listed'
+             WHEN listed_version = highest_unloaded THEN 'not_loaded'
+             WHEN listed_version < loaded_version THEN 'newer_loaded'
+             ELSE 'in_step' END"""
+    return (
+        versions.groupBy(*FEED_DATE)
+        .agg(
+            F.expr("max(version_no) FILTER (WHERE is_listed) AS listed_version"),
+            F.expr("max(version_no) FILTER (WHERE is_loaded) AS loaded_version"),
+            F.expr("max(version_no) FILTER (WHERE NOT is_loaded) AS highest_unloaded"),
+            F.expr("count_if(NOT is_loaded) AS n_unloaded"),
+            F.expr("count_if(NOT is_listed) AS n_unlisted"),
+        )
+        .withColumn("status", F.expr(status))
+        .drop("highest_unloaded")
+    )
+
+
+def correction_lags(lines: DataFrame) -> DataFrame:
+    """Per feed, how many dates became final so many days after their date, and the running share.
+
+    A date is final when the last line of its highest version has landed. The share tells how long to
+    wait before treating a feed's published curve as settled.
+    """
+    feed = Window.partitionBy("feed_id")
+    share = F.sum("n_dates").over(feed.orderBy("lag_days")) / F.sum("n_dates").over(feed)
+    return (
+        lines.groupBy(*SNAPSHOT)
+        .agg(F.max("landed_at").alias("complete_at"))
+        .groupBy(*FEED_DATE)
+        .agg(
+            F.expr("datediff(max_by(complete_at, version_no), snapshot_date) AS lag_days"),
+            F.expr("count(*) > 1 AS was_rerun"),
+        )
+        .groupBy("feed_id", "lag_days")
+        .agg(F.expr("count(*) AS n_dates"), F.expr("count_if(was_rerun) AS n_rerun"))
+        .withColumn("share_final", share)
+    )

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.analytics import consensus, liquidity, published, risk, series, term_structure
+from tenorline.analytics import (
+    comovement,
+    consensus,
+    liquidity,
+    published,
+    risk,
+    series,
+    term_structure,
+)
 from tenorline.keys import SERIES
 from tenorline.queries.wiring import published_history, read_settlements, valid_curve_files
 from tenorline.sources.tables import Tables
@@ -83,12 +91,12 @@ def historical_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of daily changes between each two products of a feed."""
-    return risk.product_correlations(read_settlements(spark, data_dir))
+    return comovement.product_correlations(read_settlements(spark, data_dir))
 
 
 def hedge_ratios(spark: SparkSession, data_dir: str, hedge: str = "WTI") -> DataFrame:
     """The barrels of crude that offset one unit of each other product, and the risk they remove."""
-    return risk.hedge_ratios(read_settlements(spark, data_dir), hedge)
+    return comovement.hedge_ratios(read_settlements(spark, data_dir), hedge)
 
 
 def feed_consensus(spark: SparkSession, data_dir: str) -> DataFrame:

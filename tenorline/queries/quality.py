@@ -1,5 +1,7 @@
 """Data quality reports and the audit trail."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.plans import loading
@@ -12,6 +14,7 @@ from tenorline.queries.wiring import (
     valid_curve_files,
 )
 from tenorline.sources.tables import Tables
+from tenorline.spec import DEFAULT_SPEC
 
 
 def quote_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,6 +39,22 @@ def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.outages(Tables(spark, data_dir).read("quote_rows"))
 
 
+def listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each date's listed snapshot files and loaded lines are the same versions."""
+    tables = Tables(spark, data_dir)
+    return snapshots.listing_reconciliation(tables.read("quote_rows"), tables.folder_listing)
+
+
+def correction_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each feed's dates take to become final."""
+    return snapshots.correction_lags(Tables(spark, data_dir).read("quote_rows"))
+
+
+def page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table headers seen on each feed's pages, with the quote fields that they lack."""
+    return collection.page_layouts(Tables(spark, data_dir).page_captures)
+
+
 def capture_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of each collection run, and its failed, retried and skipped pages."""
     tables = Tables(spark, data_dir)
@@ -57,6 +76,11 @@ def price_spikes(spark: SparkSession, data_dir: str, limit: float = 0.25) -> Dat
     return prices.price_spikes(read_settlements(spark, data_dir), limit)
 
 
+def contradicted_prices(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Settlements at odds with the last trade or the price limits on their own line."""
+    return prices.contradicted_prices(Tables(spark, data_dir).quote_rows, tolerance)
+
+
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rerun of a date added, removed or repriced."""
     return revisions.snapshot_revisions(Tables(spark, data_dir).quote_rows)
@@ -70,9 +94,10 @@ def settle_validity_intervals(
     return loading.store_price_intervals(Tables(spark, data_dir).quote_rows, store).read()
 
 
-def curves_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices on hand at 06:00 after each date, untouched by later corrections."""
-    return revisions.prices_as_known(Tables(spark, data_dir).quote_rows)
+def curves_as_known(spark: SparkSession, data_dir: str, cutoff_hour: float = 6.0) -> DataFrame:
+    """The prices on hand on the morning after each date, untouched by later corrections."""
+    cutoff = datetime.timedelta(days=1, hours=cutoff_hour)
+    return revisions.prices_as_known(Tables(spark, data_dir).quote_rows, cutoff)
 
 
 def lookup_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +115,8 @@ def published_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide each column of a feed's history must be to show all its values."""
     tables = Tables(spark, data_dir)
-    return published.column_widths(published_history(tables), tables.template)
+    titles = dict(zip(DEFAULT_SPEC.columns, tables.template))
+    return published.column_widths(published_history(tables), titles)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

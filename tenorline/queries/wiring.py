@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.operators.curves import build_curves
+from tenorline.operators.curves import curves_of_snapshots
 from tenorline.operators.history import stack_history
-from tenorline.operators.manifest import listed_lines
+from tenorline.operators.manifest import listed_snapshots
 from tenorline.operators.quotes import settlements
 from tenorline.operators.schema_checks import check_schemas, valid_files
 from tenorline.session import new_shared_folder
@@ -39,4 +39,4 @@ def published_history(tables: Tables) -> DataFrame:
 
 def listed_curves(tables: Tables) -> DataFrame:
     """The curves that a backfill would publish."""
-    return build_curves(listed_lines(tables.quote_rows, tables.folder_listing))
+    return curves_of_snapshots(tables.quote_rows, listed_snapshots(tables.folder_listing))

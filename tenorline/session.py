@@ -68,6 +68,16 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(source: DataFrame, *keys: str) -> DataFrame:
+    """Hash a freshly read input over all cores if it has fewer splits than that.
+
+    Raw text compresses so well that a small input would be parsed by one or two tasks. A large one
+    has enough splits and is not shuffled.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source if source.rdd.getNumPartitions() >= cores else source.repartition(cores, *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

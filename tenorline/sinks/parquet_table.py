@@ -66,6 +66,12 @@ class ParquetTable:
         """The partitions that ``rows`` belong to."""
         return set(self._sizes(rows))
 
+    def append(self, rows: DataFrame) -> None:
+        """Append rows that are known to be new, in one pass; for rows too bulky to cache."""
+        self._prepare(rows)
+        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*self._order)
+        arranged.write.parquet(str(self.path), "append", self.partition_by)
+
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` their partition does not hold yet."""
         self._prepare(rows)

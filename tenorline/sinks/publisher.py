@@ -2,10 +2,12 @@
 
     <destination>/daily/feed_id=7/Data_Vertical/Forward Settles 2024-01-05.csv
     <destination>/daily/feed_id=7/Context/Forward Settles 2024-01-05.csv
-    <destination>/history/Combined_Vertical/feed_id=7/part-*.csv
-    <destination>/history/Context/feed_id=7/part-*.csv
+    <destination>/history/Combined_Vertical/part-*.csv
+    <destination>/history/Context/part-*.csv
 
-Data files have exactly the template's columns. Context files have no header.
+Data files have the template's columns, and context files have no header. The histories of all feeds
+form one sorted dataset whose last column is ``feed_id``. With ``history_per_feed`` each feed gets a
+``feed_id=<n>`` folder instead, which suits up to a few thousand feeds.
 """
 
 from collections.abc import Sequence
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.names import plain_name
 from tenorline.keys import FEED_DATE
-from tenorline.operators.columns import conform_to_template, template_sources
+from tenorline.operators.columns import conform_to_template, named, template_sources
 from tenorline.operators.context import daily_context, history_context
 from tenorline.session import persisted, run_together
 from tenorline.sinks.text_files import csv_lines, write_text_files
@@ -38,6 +40,7 @@ class Publisher:
     catalog: DataFrame
     spec: CurveSpec = DEFAULT_SPEC
     label: str = "Forward Settles"
+    history_per_feed: bool = False
 
     def __post_init__(self):
         template_sources(self.template, self.spec.columns, self.spec)
@@ -67,9 +70,12 @@ class Publisher:
 
     def _replace_part(self, part: str, rows: DataFrame, keys: Sequence[str], header: bool) -> None:
         """Ranges of the keys split a large feed over several files, which sort by their names."""
+        shown = [named(column) for column in rows.columns if column not in keys]
         with persisted(rows.repartitionByRange(*keys)) as ranged:
-            ordered = ranged.sortWithinPartitions(*keys).drop(*keys[1:])
-            writer = ordered.write.partitionBy("feed_id").option("partitionOverwriteMode", "static")
+            ordered = ranged.sortWithinPartitions(*keys).select(*shown, "feed_id")
+            writer = ordered.write.option("partitionOverwriteMode", "static")
+            if self.history_per_feed:
+                writer = writer.partitionBy("feed_id")
             for root in self.destinations:
                 folder = f"{root}/{HISTORY_FOLDER}/{part}"
                 writer.csv(folder, "overwrite", header=header, **_VERBATIM_CSV)

@@ -23,7 +23,7 @@ _LAYOUTS = {
     "price_intervals": ("month_rank", ["feed_id", "metric_id", "from_date", "from_version"]),
     "history": ("snapshot_date", ["feed_id", "origin", "row_pos"]),
     "history_context": ("feed_bucket", ["feed_id", "pos"]),
-    "landed_lines": ("snapshot_date", ["feed_id", "version_no", "row_pos"]),
+    "curve_cells": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
     "daily_curves": ("snapshot_date", ["feed_id", "tenor"]),
     "daily_context": ("snapshot_date", ["feed_id", "pos"]),
     "chosen_files": ("snapshot_date", ["feed_id"]),
@@ -33,7 +33,7 @@ _LAYOUTS = {
     "price_board": ("month_rank", ["feed_id", "metric_id"]),
     "arrival_tallies": ("landed_date", ["feed_id", "hour_start", "version_no"]),
     "hourly_arrivals": ("landed_date", ["feed_id", "hour_start"]),
-    "standing_prices": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
+    "price_cells": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
     "price_alerts": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
 }
 

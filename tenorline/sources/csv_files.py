@@ -12,6 +12,8 @@ from tenorline.sources.folders import read_files
 from tenorline.sources.tables import template_names
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
+_CATALOG_COLUMNS = {"metric_id": "Name", "href": "Href"}
+
 
 def _values(record: ColumnOrName) -> Column:
     return F.transform(csv_text.raw_fields(record), csv_text.unquote)
@@ -37,15 +39,16 @@ def _records(files: DataFrame, key: str, text: str, columns: dict[str, str]) ->
     )
 
 
-def read_catalog(spark: SparkSession, path: str, feed_id: int | None = None) -> DataFrame:
-    """Product lists with the header ``Name,Href`` as ``catalog_entries``, in their line order.
+def read_catalog(spark: SparkSession, path: str, feed_id: int) -> DataFrame:
+    """One feed's product list, a file with the header ``Name,Href``, as ``catalog_entries``."""
+    file = spark.read.text(path, wholetext=True).withColumn("feed_id", F.lit(feed_id).cast("bigint"))
+    return _records(file, "feed_id", "value", _CATALOG_COLUMNS)
 
-    ``path`` is one feed's file, or a root with one file in each ``feed_id=<n>`` folder.
-    """
-    files = spark.read.text(path, wholetext=True)
-    feed = F.col("feed_id") if feed_id is None else F.lit(feed_id)
-    files = files.withColumn("feed_id", feed.cast("bigint"))
-    return _records(files, "feed_id", "value", {"metric_id": "Name", "href": "Href"})
+
+def read_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """``read_catalog`` for every ``<root>/feed_id=<n>/catalog/products.csv``."""
+    files = read_files(spark, root, "catalog").where("file_name = 'products.csv'")
+    return _records(files, "feed_id", "csv_text", _CATALOG_COLUMNS)
 
 
 def read_template(spark: SparkSession, path: str) -> list[str]:

@@ -8,6 +8,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorline.functions.names import parse_file_name
+from tenorline.operators.manifest import PAGE_FOLDER
 from tenorline.task_files import file_tasks, open_folder, task_uri
 
 _FEED_FOLDER = r"feed_id=(-?[0-9]{1,18})"
@@ -99,3 +101,21 @@ def read_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
         )
     )
     return with_file_text(files, root, "csv_text").drop("path")
+
+
+def read_saved_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages saved as ``outputs_txt/<date> ~ <product> ~ v<n>.txt``, as ``page_captures``.
+
+    The pages of one date and version form a run. A page's capture time is its file's modification
+    time, or the start of its date if the file was copied or touched on another day.
+    """
+    files = read_files(spark, root, PAGE_FOLDER).withColumn("name", parse_file_name("file_name"))
+    midnight = "CAST(name.snapshot_date AS timestamp_ntz)"
+    return files.where("name.snapshot_date IS NOT NULL").selectExpr(
+        "file_id AS capture_id",
+        "feed_id",
+        "unix_date(name.snapshot_date) * 1000000000L + name.version_no AS run_id",
+        "name.label AS metric_id",
+        f"IF(to_date(modified_at) = name.snapshot_date, modified_at, {midnight}) AS collected_at",
+        "csv_text AS html",
+    )

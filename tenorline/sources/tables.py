@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.keys import SNAPSHOT
 from tenorline.paths import SharedPath
+from tenorline.session import spread
 from tenorline.sources.schemas import SCHEMAS
 
 # The most columns that a spreadsheet can hold.
@@ -30,11 +31,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    def stream(self, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
+        """The table as a stream of the files that arrive in it. A backlog comes in several batches."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         path = SharedPath(self.spark, f"{self.folder}/{name}.parquet")
         # A file stream takes a single file only in the form of a glob.
         return reader.parquet(str(path) if path.is_dir() else f"{self.folder}/{{{name}}}.parquet")
@@ -72,10 +71,4 @@ class Tables:
         return template_names(self.read("template_columns"))
 
     def _read_spread(self, name: str, *keys: str) -> DataFrame:
-        """Raw text compresses so well that a table of few splits would leave most cores idle.
-
-        Such a table is spread over all cores before it is parsed. A larger one is not shuffled.
-        """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+        return spread(self.read(name), *keys)

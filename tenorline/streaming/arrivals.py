@@ -1,7 +1,7 @@
 """Hourly counts of the quote lines that land: how many, and how many late, repeated or unpriced.
 
-To tell a copy from a new line at any later time, the job must remember every line. It keeps one bit
-for each: a tally row covers 64 neighbouring lines of a snapshot.
+To tell a copy from a new line at any later time, the job must remember every line. Its stored
+tallies do so with one bit for each.
 """
 
 from pyspark.sql import DataFrame
@@ -10,52 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.functions.dates import start_of_hour
 from tenorline.functions.parsing import parse_price
+from tenorline.keys import LINE
+from tenorline.operators.line_counts import LINE_BLOCK, count_tallied, tally_lines
 from tenorline.session import persisted
 from tenorline.sinks.store import Store
 from tenorline.streaming.batches import start_job
 
-_HOUR = ["feed_id", "landed_date", "hour_start"]
-_TALLY = [*_HOUR, "snapshot_date", "version_no", "line_block"]
-
-
-def tally_arrivals(lines: DataFrame) -> DataFrame:
-    """Per hour and block of lines: the deliveries, and masks of the lines seen and unpriced."""
-    derived = {
-        "landed_date": F.to_date("landed_at"),
-        "hour_start": start_of_hour("landed_at"),
-        "line_block": F.shiftright("row_pos", 6),
-        "line_bit": F.expr("shiftleft(1L, row_pos & 63)"),
-        "is_unpriced": F.isnotnull("metric_id") & parse_price("prior_settle").isNull(),
-    }
-    return (
-        lines.withColumns(derived)
-        .groupBy(*_TALLY)
-        .agg(
-            F.expr("count(*) AS n_delivered"),
-            F.expr("bit_or(line_bit) AS seen"),
-            F.expr("bit_or(IF(is_unpriced, line_bit, 0)) AS unpriced"),
-        )
-    )
-
-
-def hourly_counts(tallies: DataFrame, late_after_days: int = 2) -> DataFrame:
-    """Merge tallies from any number of batches into one row per feed and hour."""
-    is_late = f"datediff(landed_date, snapshot_date) >= {int(late_after_days)}"
-    return (
-        tallies.groupBy(*_TALLY)
-        .agg(
-            F.expr("sum(n_delivered) AS n_delivered"),
-            F.expr("bit_count(bit_or(seen)) AS n_seen"),
-            F.expr("bit_count(bit_or(unpriced)) AS n_unpriced"),
-        )
-        .groupBy(*_HOUR)
-        .agg(
-            F.expr("sum(n_delivered) AS n_delivered"),
-            F.expr("sum(n_seen) AS n_lines"),
-            F.expr(f"sum(IF({is_late}, n_seen, 0)) AS n_late"),
-            F.expr("sum(n_unpriced) AS n_unpriced"),
-        )
-    )
+_HOUR = ["landed_date", "hour_start"]
+_FEED_HOUR = ["feed_id", *_HOUR]
 
 
 def start_arrival_monitor(
@@ -63,13 +25,26 @@ def start_arrival_monitor(
 ) -> StreamingQuery:
     """Keep the table ``hourly_arrivals``. Tallies carry their batch id, so a replay adds nothing."""
     tallies, hourly = store.table("arrival_tallies"), store.table("hourly_arrivals")
+    tests = {
+        "n_lines": "true",
+        "n_late": f"datediff(landed_date, snapshot_date) >= {int(late_after_days)}",
+        "n_unpriced": "is_unpriced",
+    }
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_no = F.lit(batch_id).cast("bigint")
-        with persisted(tally_arrivals(batch).withColumn("batch_id", batch_no)) as new:
-            tallies.add_missing(new, ["batch_id", *_TALLY])
-            hours = new.select(*_HOUR).distinct()
-            so_far = tallies.read(tallies.partitions_of(new)).join(hours, _HOUR, "left_semi")
-            hourly.replace(hourly_counts(so_far, late_after_days), hours)
-
-    return start_job(lines, store, "arrival_monitor", on_batch, interval)
+        with persisted(tally_lines(batch, _HOUR, tests).withColumn("batch_id", batch_no)) as new:
+            tallies.add_missing(new, ["batch_id", *LINE_BLOCK, *_HOUR])
+            hours = new.select(*_FEED_HOUR).distinct()
+            so_far = tallies.read(tallies.partitions_of(new)).join(hours, _FEED_HOUR, "left_semi")
+            totals = [F.sum(count).alias(count) for count in ("n_delivered", *tests)]
+            blocks = count_tallied(so_far, _HOUR, tests)
+            hourly.replace(blocks.groupBy(*_FEED_HOUR).agg(*totals), hours)
+
+    arrivals = lines.select(
+        *LINE,
+        F.to_date("landed_at").alias("landed_date"),
+        start_of_hour("landed_at").alias("hour_start"),
+        (F.isnotnull("metric_id") & parse_price("prior_settle").isNull()).alias("is_unpriced"),
+    )
+    return start_job(arrivals, store, "arrival_monitor", on_batch, interval)

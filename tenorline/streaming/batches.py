@@ -1,14 +1,19 @@
 """What the streaming jobs share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorline.keys import FEED_DATE, LINE
-from tenorline.operators.quotes import QUOTE_FIELDS, distinct_lines
-from tenorline.session import persisted
+from tenorline.keys import CONTRACT, FEED_DATE, SNAPSHOT
+from tenorline.operators.quotes import (
+    last_per_contract,
+    latest_versions,
+    of_snapshots,
+    with_month_and_price,
+)
+from tenorline.session import spread
+from tenorline.sinks.parquet_table import ParquetTable
 from tenorline.sinks.store import Store
 
 
@@ -20,7 +25,10 @@ def start_job(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run every ``interval``, such as ``"5 minutes"``, or without one until the input is used up."""
+    """Run every ``interval``, such as ``"5 minutes"``, or without one until the input is used up.
+
+    Spark does not prune columns across ``foreachBatch``, so select those needed from ``stream``.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
@@ -31,12 +39,19 @@ def start_job(
     )
 
 
-@contextmanager
-def landed(batch: DataFrame, store: Store) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Store a batch of lines; give the feeds and dates it touches, and all their lines so far."""
-    table = store.table("landed_lines")
-    with persisted(distinct_lines(batch, *QUOTE_FIELDS)) as arrived:
-        table.add_missing(arrived, LINE)
-        with persisted(arrived.select(*FEED_DATE).distinct()) as touched:
-            stored = table.read(table.partitions_of(touched))
-            yield touched, stored.join(touched, list(FEED_DATE), "left_semi")
+def merge_cells(
+    batch: DataFrame, touched: DataFrame, table: ParquetTable, fields: Sequence[str]
+) -> DataFrame:
+    """What ``table`` should hold after a batch of lines, for the batch's ``latest_versions``.
+
+    That is the last line per product and month of the highest version so far; no other line can
+    matter again. A line without product or month is kept too, as it still marks its version.
+    """
+    values = ["row_pos", *fields]
+    known = with_month_and_price(spread(batch, *SNAPSHOT)).select(*SNAPSHOT, *CONTRACT, *values)
+    versions = touched
+    if table.exists():
+        table.recover()
+        stored = table.read(table.partitions_of(touched)).join(touched, list(FEED_DATE), "left_semi")
+        known, versions = known.unionByName(stored), versions.union(stored.select(*SNAPSHOT))
+    return of_snapshots(last_per_contract(known, SNAPSHOT, values), latest_versions(versions))

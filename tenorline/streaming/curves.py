@@ -6,23 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorline.keys import FEED_DATE, SNAPSHOT
+from tenorline.keys import FEED_DATE, LINE, SNAPSHOT
 from tenorline.operators.columns import conform_to_template, from_display_names
 from tenorline.operators.context import daily_context
-from tenorline.operators.curves import build_curves, trim_curves
-from tenorline.operators.quotes import latest_versions, of_snapshots
-from tenorline.operators.snapshot_files import (
-    accepted_files,
-    best_per_date,
-    inspect_deliveries,
-    refused_files,
-    snapshot_lines,
-)
+from tenorline.operators.curves import CELL_FIELDS, build_curves, pivot_cells, trim_curves
+from tenorline.operators.quotes import IS_CONTRACT, QUOTE_FIELDS, latest_versions
+from tenorline.operators.snapshot_files import accepted_files, inspect_deliveries, snapshot_lines
+from tenorline.operators.versions import best_per_date
 from tenorline.plans.history import refresh_context
-from tenorline.session import persisted, run_together
+from tenorline.plans.loading import quarantine_files
+from tenorline.session import persisted, run_together, spread
 from tenorline.sinks.store import Store
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
-from tenorline.streaming.batches import landed, start_job
+from tenorline.streaming.batches import merge_cells, start_job
 
 _FILE_RANKING = ("version_no", "modified_at", "file_id")
 
@@ -37,19 +33,26 @@ def start_daily_curves(
 ) -> StreamingQuery:
     """Keep the tables ``daily_curves`` and ``daily_context`` at each date's highest version."""
     curve_table, context_table = store.table("daily_curves"), store.table("daily_context")
+    cell_table = store.table("curve_cells")
+
+    def store_curves(cells: DataFrame, dates: DataFrame) -> None:
+        with persisted(pivot_cells(cells.where(IS_CONTRACT), SNAPSHOT, spec)) as curves:
+            rows = conform_to_template(curves, template, [*SNAPSHOT, "tenor"], spec)
+            run_together(
+                store.spark,
+                partial(curve_table.replace, rows, dates),
+                partial(context_table.replace, daily_context(curves, catalog, spec), dates),
+            )
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        with landed(batch, store) as (touched, known):
-            latest = of_snapshots(known, latest_versions(known))
-            with persisted(build_curves(latest, SNAPSHOT, spec)) as curves:
-                rows = conform_to_template(curves, template, [*SNAPSHOT, "tenor"], spec)
-                run_together(
-                    store.spark,
-                    partial(curve_table.replace, rows, touched),
-                    partial(context_table.replace, daily_context(curves, catalog, spec), touched),
-                )
+        with (
+            persisted(latest_versions(batch)) as touched,
+            persisted(merge_cells(batch, touched, cell_table, CELL_FIELDS)) as cells,
+        ):
+            store_curves(cells, touched.select(*FEED_DATE))
+            cell_table.replace(cells, touched.select(*FEED_DATE))
 
-    return start_job(lines, store, "daily_curves", on_batch, interval)
+    return start_job(lines.select(*LINE, *QUOTE_FIELDS), store, "daily_curves", on_batch, interval)
 
 
 def start_delivered_history(
@@ -83,11 +86,11 @@ def start_delivered_history(
             chosen.replace(best_per_date(winners, _FILE_RANKING), touched)
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        with persisted(inspect_deliveries(batch)) as files:
+        with persisted(inspect_deliveries(spread(batch, "file_id"))) as files:
             run_together(
                 store.spark,
                 partial(take_in, accepted_files(files)),
-                partial(store.table("refused_files").add_missing, refused_files(files), ["file_id"]),
+                partial(quarantine_files, files, store),
             )
 
     return start_job(deliveries, store, "delivered_history", on_batch, interval)

@@ -1,13 +1,11 @@
 """Typed quotes straight from pages as they are captured."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.operators.pages import page_tables, typed_page_quotes, without_table
-from tenorline.session import persisted, run_together
+from tenorline.session import persisted, spread
 from tenorline.sinks.store import Store
 from tenorline.streaming.batches import start_job
 
@@ -25,13 +23,11 @@ def start_page_quotes(
     quotes, set_aside = store.table("page_quotes"), store.table("pages_without_table")
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        with persisted(page_tables(batch.withColumn("page_md5", F.md5("html")))) as tables:
+        pages = spread(batch, "capture_id").withColumn("page_md5", F.md5("html"))
+        with persisted(page_tables(pages)) as tables:
             rows = typed_page_quotes(tables, _PAGE).distinct()
             dated = rows.withColumn("capture_date", F.to_date("collected_at"))
-            run_together(
-                store.spark,
-                partial(quotes.add_missing, dated, [*_PAGE, "row_pos"]),
-                partial(set_aside.add_missing, without_table(tables).distinct(), ["capture_id"]),
-            )
+            quotes.add_missing(dated, [*_PAGE, "row_pos"])
+            set_aside.add_missing(without_table(tables).distinct(), ["capture_id"])
 
     return start_job(captures, store, "page_quotes", on_batch, interval)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.analytics.series import sharp_moves
-from tenorline.keys import FEED_DATE, SERIES
-from tenorline.operators.quotes import contract_lines, priced, settlements
+from tenorline.keys import FEED_DATE, LINE, SERIES
+from tenorline.operators.quotes import IS_CONTRACT, contract_lines, latest_versions, priced
 from tenorline.session import persisted
 from tenorline.sinks.store import Store
-from tenorline.streaming.batches import landed, start_job
+from tenorline.streaming.batches import merge_cells, start_job
 
 
 def price_board(lines: DataFrame) -> DataFrame:
@@ -51,18 +51,20 @@ def start_price_alerts(
     A change can affect a contract's next priced date, however much later that is. A feed's alerts
     are therefore decided again from its earliest touched date on; usually that is only today.
     """
-    prices, alerts = store.table("standing_prices"), store.table("price_alerts")
+    cells, alerts = store.table("price_cells"), store.table("price_alerts")
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        with landed(batch, store) as (touched, known):
-            settles = priced(settlements(known)).select(*SERIES, "snapshot_date", "price")
-            prices.replace(settles, touched)
-            since = touched.groupBy("feed_id").agg(F.min("snapshot_date").alias("since"))
-            with persisted(_recent_prices(prices.read().join(since, "feed_id"))) as recent:
-                open_dates = recent.where("is_open").select(*FEED_DATE).union(touched).distinct()
+        with persisted(latest_versions(batch)) as touched:
+            dates = touched.select(*FEED_DATE)
+            cells.replace(merge_cells(batch, touched, cells, ["price"]), dates)
+            since = dates.groupBy("feed_id").agg(F.min("snapshot_date").alias("since"))
+            prices = priced(cells.read().where(IS_CONTRACT)).join(since, "feed_id")
+            with persisted(_recent_prices(prices)) as recent:
+                open_dates = recent.where("is_open").select(*FEED_DATE).union(dates).distinct()
                 alerts.replace(sharp_moves(recent, limit), open_dates)
 
-    return start_job(lines, store, "price_alerts", on_batch, interval)
+    needed = lines.select(*LINE, "metric_id", "month_label", "prior_settle")
+    return start_job(needed, store, "price_alerts", on_batch, interval)
 
 
 def _recent_prices(prices: DataFrame) -> DataFrame:

@@ -71,7 +71,12 @@ def records(rows: DataFrame) -> list[dict]:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The sorted values of ``columns``, or of all columns."""
     chosen = rows.select(*columns) if columns else rows
-    return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
+    return in_order(tuple(row.values()) for row in records(chosen))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows that may hold nulls and lists."""
+    return sorted(rows, key=_sort_key)
 
 
 def run_sql(sql: str, folder: Path | str) -> list[dict]:
@@ -151,6 +156,18 @@ def complete_month(month_label: str, price: object) -> list[dict]:
     return [quote(product, month_label, price) for product in ("WTI", "USGC-ULSD", "USGC-HSFO")]
 
 
+def page(header: str, *rows: str) -> str:
+    """A made-up quote page with a footer, from rows whose cells are separated by bars."""
+    body = "".join(f"<tr><td>{row.replace('|', '<td>')}" for row in (*rows, "footer"))
+    return f"<table><tr><th>{header.replace('|', '<th>')}{body}</table>"
+
+
+def put(path: Path, text: str = "") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
 def read_csv(*paths: Path) -> list[list[str]]:
     return [row for path in paths for row in csv.reader(path.read_text("utf-8").split("\n")[:-1])]
 

@@ -3,7 +3,7 @@ import pytest
 from tenorline import cli
 from tenorline.queries import publishing, quality
 from tenorline.queries.registry import all_queries
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, page, put, read_csv
 
 
 def test_list_describes_every_query(capsys):
@@ -27,3 +27,29 @@ def test_options_take_the_type_of_their_default():
 def test_a_bad_option_stops_before_any_work(option):
     with pytest.raises(SystemExit):
         cli.main(["run", "curve_history", "unused", option])
+
+
+def test_two_nights_on_real_folders(spark, tmp_path):
+    feeds = tmp_path / "feeds"
+    put(feeds / "feed_id=7/catalog/products.csv", "Name,Href\nWTI,https://quotes.example/wti\n")
+    template = put(tmp_path / "template.csv", "Lookup-Key,Collected Date,WTI,USGC-ULSD,USGC-HSFO\n")
+    copies = [tmp_path / "desk", tmp_path / "share"]
+
+    def night(date: str, price: int) -> None:
+        saved = tmp_path / date
+        for product in ("WTI", "USGC-ULSD", "USGC-HSFO"):
+            html = page("Month|Prior Settle|Updated", f"MAY 2024|{price}|-", "JUN 2024|-|-")
+            put(saved / f"feed_id=7/outputs_txt/{date} ~ {product} ~ v1.txt", html)
+        inputs = ["--page-folders", saved, "--catalogs", feeds, "--template", template]
+        cli.main(["nightly", *map(str, [*inputs, "--store", tmp_path / "store", "--to", *copies])])
+
+    night("2024-01-08", 42)
+    night("2024-01-09", 84)
+    for folder in copies:
+        rows = read_csv(*sorted(folder.glob("history/Combined_Vertical/*.csv")))
+        assert [row for row in rows if row[0] != "Lookup-Key"] == [
+            ["2024-01-08 - 0", "2024-01-08", "42.0", "42.0", "1.0", "7"],
+            ["2024-01-09 - 0", "2024-01-09", "84.0", "84.0", "2.0", "7"],
+        ]
+        context = read_csv(*sorted(folder.glob("history/Context/*.csv")))
+        assert [row[1] for row in context[1:]] == ["2024-01-08", "2024-01-09", "https://quotes.example/wti"]

@@ -9,6 +9,7 @@ from tests.support import (
     at,
     file_contents,
     frame,
+    page,
     read_csv,
     read_table,
     run_plain_sql,
@@ -16,12 +17,6 @@ from tests.support import (
 )
 
 
-def page(header: str, *rows: str) -> str:
-    """A made-up quote page with a footer, from rows whose cells are separated by bars."""
-    body = "".join(f"<tr><td>{row.replace('|', '<td>')}" for row in (*rows, "footer"))
-    return f"<table><tr><th>{header.replace('|', '<th>')}{body}</table>"
-
-
 def test_snapshot_rows_and_reports(spark, data_dir, store):
     captures = read_table(data_dir, "page_captures")
     runs = brute_force.numbered_runs(captures, run_plain_sql("snapshot_dates", data_dir))

@@ -1,19 +1,19 @@
 import pytest
 
-from tenorline.functions.parsing import parse_stamp
+from tenorline.functions.parsing import parse_stamp_time
 from tenorline.operators import columns
-from tests.support import day, frame, records, tuples
+from tests.support import frame, records, tuples
 
 
 def test_split_column_drops_its_source_unless_asked(spark):
     rows = frame(spark, "id int, `up.dated` string", [(1, "16:38:47 CT 03 Jan 2024")])
-    names = ["date", "clock", "time", "zone"]
-    split = columns.split_column(rows, "up.dated", names, parse_stamp)
+    names = ["clock", "time", "zone"]
+    split = columns.split_column(rows, "up.dated", names, parse_stamp_time)
     assert split.columns == ["id", *names]
-    assert tuples(split) == [(1, day(3), "16:38:47", "04:38 PM", "CT")]
-    assert "up.dated" in columns.split_column(rows, "up.dated", names, parse_stamp, True).columns
-    with pytest.raises(ValueError, match="4 fields for 2"):
-        columns.split_column(rows, "up.dated", names[:2], parse_stamp)
+    assert tuples(split) == [(1, "16:38:47", "04:38 PM", "CT")]
+    assert "up.dated" in columns.split_column(rows, "up.dated", names, parse_stamp_time, True).columns
+    with pytest.raises(ValueError, match="3 fields for 2"):
+        columns.split_column(rows, "up.dated", names[:2], parse_stamp_time)
 
 
 def test_split_column_by_value_keeps_every_row(spark):
@@ -43,8 +43,3 @@ def test_conforming_orders_renames_and_drops(spark):
     assert columns.from_display_names(conformed).columns == ["id", "usgc_hsfo_bbl", "wti"]
     with pytest.raises(columns.TemplateError, match="Brent"):
         columns.conform_to_template(rows, ["WTI", "Brent"])
-
-
-def test_stacking_matches_columns_by_name(spark):
-    top, bottom = frame(spark, "a int, b int", [(1, 2)]), frame(spark, "c int, a int", [(3, 4)])
-    assert tuples(columns.stack_by_name(top, bottom)) == [(1, 2, None), (4, None, 3)]

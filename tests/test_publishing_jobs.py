@@ -136,13 +136,13 @@ def test_a_resumed_backfill_skips_finished_dates(spark, odd_dir, store):
     expected = run_plain_sql("backfill_resume", odd_dir)
 
     with stopping_at(Publisher, "publish_daily", call=2):
-        resume_backfill(*inputs, tables.curve_files, *outputs, days_per_step=10)
+        resume_backfill(*inputs, tables.curve_files, *outputs, curves_per_step=10)
     daily = Path(store.path("published/daily"))
     finished = {path: path.stat().st_ino for path in daily.rglob("*.csv")}
 
     # By the time of the restart, every date looks published.
     files = [(n, r["feed_id"], r["snapshot_date"], "a.xlsx", at(99), TEMPLATE) for n, r in enumerate(expected)]
-    status = resume_backfill(*inputs, frame(spark, "curve_files", files), *outputs, days_per_step=20)
+    status = resume_backfill(*inputs, frame(spark, "curve_files", files), *outputs, curves_per_step=20)
     assert_same_rows(status, expected)
     assert finished and finished == {path: path.stat().st_ino for path in finished}
     assert len(list(daily.rglob("*.csv"))) == 2 * sum(row["rows_built"] > 0 for row in expected)
@@ -151,22 +151,33 @@ def test_a_resumed_backfill_skips_finished_dates(spark, odd_dir, store):
 def test_the_history_replaces_its_earlier_self_at_every_destination(spark, odd_dir, store):
     publishing.curve_history_compat(spark, odd_dir, store.root)
     rows = publishing.curve_history(spark, odd_dir, store.root)
-    by_feed = brute_force.grouped(records(rows.orderBy(rows.columns[:4])), "feed_id")
-    context = sorted(run_plain_sql("history_context", odd_dir), key=itemgetter("pos"))
+    ordered = records(rows.orderBy(rows.columns[:4]))
+    context = sorted(run_plain_sql("history_context", odd_dir), key=itemgetter("feed_id", "pos"))
     for name in DESTINATIONS:
         folder = Path(store.path(f"{name}/history"))
-        for (feed,), group in by_feed.items():
-            parts = [read_csv(p) for p in sorted(folder.glob(f"Combined_Vertical/feed_id={feed}/*.csv"))]
-            assert all(part[0] == TEMPLATE for part in parts)
-            lines = [line for part in parts for line in part[1:]]
-            assert lines == [as_text(row, rows.columns[4:]) for row in group]
-            assert read_csv(*sorted(folder.glob(f"Context/feed_id={feed}/*.csv"))) == [
-                as_text(row, ["entry_name", "href"]) for row in context if row["feed_id"] == feed
-            ]
+        parts = [read_csv(path) for path in sorted(folder.glob("Combined_Vertical/*.csv"))]
+        assert all(part[0] == [*TEMPLATE, "feed_id"] for part in parts)
+        lines = [line for part in parts for line in part[1:]]
+        assert lines == [as_text(row, [*rows.columns[4:], "feed_id"]) for row in ordered]
+        lines = read_csv(*sorted(folder.glob("Context/*.csv")))
+        assert lines == [as_text(row, ["entry_name", "href", "feed_id"]) for row in context]
     failed = [r for r in run_plain_sql("schema_check", odd_dir) if r["status"] in ("rejected", "unreadable")]
     assert_same_rows(store.read_report("failed_curve_files").select(*failed[0]), failed)
 
 
+def test_a_history_per_feed_has_exactly_the_template_columns(spark, odd_dir, store):
+    tables = Tables(spark, odd_dir)
+    publisher = Publisher([store.root], TEMPLATE, tables.catalog_entries, history_per_feed=True)
+    rows = history.run_history(tables.curve_files, tables.curve_rows, publisher, store)
+    folder = Path(store.path("history/Combined_Vertical/feed_id=2"))
+    parts = [read_csv(path) for path in sorted(folder.glob("*.csv"))]
+    assert all(part[0] == TEMPLATE for part in parts)
+    expected = records(rows.where("feed_id = 2").orderBy(rows.columns[:4]))
+    assert [line for part in parts for line in part[1:]] == [
+        as_text(row, rows.columns[4:]) for row in expected
+    ]
+
+
 def test_recovered_files_conform_and_the_others_are_explained(spark, odd_dir, store):
     rows = publishing.conform_rejected_curves(spark, odd_dir, store.root)
     files = [read_csv(path) for path in Path(store.path("recovered")).rglob("*.csv")]

@@ -1,5 +1,4 @@
 import dataclasses
-from pathlib import Path
 
 from tenorline import DEFAULT_SPEC
 from tenorline.operators.curves import trim_curves
@@ -8,23 +7,24 @@ from tenorline.plans.history import run_history
 from tenorline.plans.loading import load_deliveries
 from tenorline.queries.publishing import backfill_curves
 from tenorline.sinks.publisher import Publisher
-from tenorline.sources.csv_files import read_catalog, read_published_curves, read_template
+from tenorline.sources.csv_files import (
+    read_catalog,
+    read_catalogs,
+    read_published_curves,
+    read_template,
+)
 from tenorline.sources.folders import list_folders, read_files
 from tenorline.sources.tables import Tables
-from tests.support import TEMPLATE, assert_same_rows, frame, tuples
-
-
-def put(path: Path, text: str = "") -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode())
-    return str(path)
+from tests.support import TEMPLATE, assert_same_rows, frame, put, tuples
 
 
 def test_catalog_files_keep_their_line_order(spark, tmp_path):
-    first = put(tmp_path / "feed_id=1/products.csv", 'Name,Href\r\nWTI,a\r\n"B, C",\r\nWTI,c\r\n')
-    put(tmp_path / "feed_id=2/products.csv", "\N{BYTE ORDER MARK}Href,Name\nd,Jet")
+    text = 'Name,Href\r\nWTI,a\r\n"B, C",\r\nWTI,c\r\n'
+    first = put(tmp_path / "feed_id=1/catalog/products.csv", text)
+    put(tmp_path / "feed_id=1/catalog/products (old).csv", text)
+    put(tmp_path / "feed_id=2/catalog/products.csv", "\N{BYTE ORDER MARK}Href,Name\nd,Jet")
     lines = [(0, "WTI", "a"), (1, "B, C", None), (2, "WTI", "c")]
-    catalog = read_catalog(spark, str(tmp_path))
+    catalog = read_catalogs(spark, str(tmp_path))
     assert catalog.dtypes == frame(spark, "catalog_entries", []).dtypes
     assert tuples(catalog) == [(1, *line) for line in lines] + [(2, 0, "Jet", "d")]
     assert tuples(read_catalog(spark, first, feed_id=9)) == [(9, *line) for line in lines]
