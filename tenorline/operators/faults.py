@@ -16,6 +16,7 @@ from tenorline.keys import CONTRACT, LINE, SNAPSHOT
 from tenorline.operators.quotes import contract_lines
 
 UNREADABLE_TEXT = ("bad_month", "bad_price", "bad_stamp", "bad_date")
+BLOCK_LINES = 16_384
 
 
 def _checks() -> dict[str, tuple[str, Column]]:
@@ -50,19 +51,24 @@ def field_faults(lines: DataFrame, reasons: Iterable[str]) -> DataFrame:
 
 
 def repeated_cells(lines: DataFrame) -> DataFrame:
-    """Lines that a later line of the same snapshot, product and month overrides."""
+    """Lines that a later line of the same snapshot, product and month overrides.
+
+    A cell's lines are gathered per block of positions, which bounds their number. Most files fit into
+    one block, so the search for later blocks skips nearly all row groups and finds nothing.
+    """
     cell = [*SNAPSHOT, *CONTRACT]
-    quotes = contract_lines(lines).select(*cell, "row_pos", "month_label")
-    contested = (
-        quotes.groupBy(*cell)
-        .agg(F.min("row_pos").alias("first_pos"), F.max("row_pos").alias("last_pos"))
-        .where("first_pos < last_pos")
+    quotes = contract_lines(lines)
+    beyond_first_block = (
+        quotes.where(F.col("row_pos") >= BLOCK_LINES).groupBy(*cell).agg(F.max("row_pos").alias("last_pos"))
     )
     return (
-        quotes.join(contested, cell)
+        quotes.groupBy(*cell, F.expr(f"greatest(row_pos, 0) DIV {BLOCK_LINES}"))
+        .agg(F.collect_set(F.struct("row_pos", "month_label")).alias("lines"))
+        .join(beyond_first_block, cell, "left")
+        .withColumn("last_pos", F.coalesce("last_pos", F.array_max("lines.row_pos")))
+        .selectExpr(*cell, "last_pos", "inline(lines)")
         .where("row_pos < last_pos")
         .selectExpr(*LINE, "'repeated_cell' AS reason", "metric_id", "month_label AS raw_value")
-        .distinct()
     )
 
 

@@ -38,9 +38,9 @@ def stack_history(
 ) -> DataFrame:
     """The rows of ``files`` up to and including the last complete row of each.
 
-    ``legacy_cut`` gives the rows of histories made by the older single-machine job, for checking a
-    migration: a file with an incomplete tail also loses its last complete row, and one without any
-    complete row loses only its last row.
+    ``legacy_cut`` is for comparing with older histories, which were cut one row earlier: a file with
+    an incomplete tail also loses its last complete row, and one without any complete row loses only
+    its last row.
 
     The cut is found by aggregation, so a very long file needs no task of its own.
     """

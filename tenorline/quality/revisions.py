@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorline.keys import CONTRACT, FEED_DATE, SERIES, SNAPSHOT
 from tenorline.operators.ordering import lane, with_previous, with_stretch
-from tenorline.operators.quotes import contract_lines, last_per_contract, priced
+from tenorline.operators.quotes import contract_lines, last_per_contract, of_snapshots, priced
 
 # A feed that runs all day can have any number of versions; this many are ordered in one task.
 _VERSION_BLOCK = "shiftright(version_no, 16)"
@@ -34,14 +34,15 @@ def snapshot_revisions(lines: DataFrame) -> DataFrame:
         CASE WHEN NOT in_old THEN 'added'
              WHEN NOT in_new THEN 'removed'
              WHEN old_price IS DISTINCT FROM new_price THEN 'changed' END AS change_kind"""
+    cells = of_snapshots(last_per_contract(contract_lines(lines), SNAPSHOT, ["price"]), sides)
     return (
-        contract_lines(lines.join(sides, list(SNAPSHOT)))
+        cells.join(sides, list(SNAPSHOT))
         .groupBy(*FEED_DATE, "rerun_no", *CONTRACT, "prev_version_no")
         .agg(
             F.expr("bool_or(version_no < rerun_no) AS in_old"),
             F.expr("bool_or(version_no = rerun_no) AS in_new"),
-            F.expr("max_by(price, row_pos) FILTER (WHERE version_no < rerun_no) AS old_price"),
-            F.expr("max_by(price, row_pos) FILTER (WHERE version_no = rerun_no) AS new_price"),
+            F.expr("max(price) FILTER (WHERE version_no < rerun_no) AS old_price"),
+            F.expr("max(price) FILTER (WHERE version_no = rerun_no) AS new_price"),
         )
         .selectExpr(
             *FEED_DATE,

@@ -36,18 +36,18 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's outages, as stretches of weekdays without a snapshot."""
-    return snapshots.outages(Tables(spark, data_dir).read("quote_rows"))
+    return snapshots.outages(Tables(spark, data_dir).quote_rows)
 
 
 def listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each date's listed snapshot files and loaded lines are the same versions."""
     tables = Tables(spark, data_dir)
-    return snapshots.listing_reconciliation(tables.read("quote_rows"), tables.folder_listing)
+    return snapshots.listing_reconciliation(tables.quote_rows, tables.folder_listing)
 
 
 def correction_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each feed's dates take to become final."""
-    return snapshots.correction_lags(Tables(spark, data_dir).read("quote_rows"))
+    return snapshots.correction_lags(Tables(spark, data_dir).quote_rows)
 
 
 def page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

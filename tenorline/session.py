@@ -68,14 +68,15 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(source: DataFrame, *keys: str) -> DataFrame:
-    """Hash a freshly read input over all cores if it has fewer splits than that.
+def spread(documents: DataFrame, unique_id: str) -> DataFrame:
+    """Deal freshly read pages or files out to all cores, if they lie in too few splits to use half.
 
-    Raw text compresses so well that a small input would be parsed by one or two tasks. A large one
+    Such texts compress so well that a small table would be parsed by one or two tasks. A large one
     has enough splits and is not shuffled.
     """
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    return source if source.rdd.getNumPartitions() >= cores else source.repartition(cores, *keys)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    is_cramped = 2 * documents.rdd.getNumPartitions() <= cores
+    return documents.repartition(cores, unique_id) if is_cramped else documents
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.keys import SNAPSHOT
 from tenorline.paths import SharedPath
 from tenorline.session import spread
 from tenorline.sources.schemas import SCHEMAS
@@ -40,15 +39,15 @@ class Tables:
 
     @cached_property
     def quote_rows(self) -> DataFrame:
-        return self._read_spread("quote_rows", *SNAPSHOT)
+        return self.read("quote_rows")
 
     @cached_property
     def page_captures(self) -> DataFrame:
-        return self._read_spread("page_captures", "capture_id")
+        return spread(self.read("page_captures"), "capture_id")
 
     @cached_property
     def inbox_files(self) -> DataFrame:
-        return self._read_spread("inbox_files", "file_id")
+        return spread(self.read("inbox_files"), "file_id")
 
     @cached_property
     def folder_listing(self) -> DataFrame:
@@ -69,6 +68,3 @@ class Tables:
     @cached_property
     def template(self) -> list[str]:
         return template_names(self.read("template_columns"))
-
-    def _read_spread(self, name: str, *keys: str) -> DataFrame:
-        return spread(self.read(name), *keys)

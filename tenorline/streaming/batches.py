@@ -12,7 +12,6 @@ from tenorline.operators.quotes import (
     of_snapshots,
     with_month_and_price,
 )
-from tenorline.session import spread
 from tenorline.sinks.parquet_table import ParquetTable
 from tenorline.sinks.store import Store
 
@@ -48,7 +47,7 @@ def merge_cells(
     matter again. A line without product or month is kept too, as it still marks its version.
     """
     values = ["row_pos", *fields]
-    known = with_month_and_price(spread(batch, *SNAPSHOT)).select(*SNAPSHOT, *CONTRACT, *values)
+    known = with_month_and_price(batch).select(*SNAPSHOT, *CONTRACT, *values)
     versions = touched
     if table.exists():
         table.recover()

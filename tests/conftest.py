@@ -5,7 +5,6 @@ import pytest
 
 from tenorline.session import build_session
 from tenorline.sinks.store import Store
-from tenorline.sources.tables import Tables
 from tests.odd_tables import OddTables
 from tests.support import session_settings, write_tables
 
@@ -43,7 +42,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
     """The plans of large inputs (no broadcast, no spreading), in a zone with daylight saving."""
-    monkeypatch.setattr(Tables, "_read_spread", lambda tables, name, *keys: tables.read(name))
+    monkeypatch.setattr("tenorline.sources.tables.spread", lambda documents, _: documents)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/Chicago",

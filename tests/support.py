@@ -151,6 +151,12 @@ def snapshot(feed: int, day_no: int, version: int, quotes: Iterable[dict]) -> li
     return [{**shared, "row_pos": position, **line} for position, line in enumerate(quotes)]
 
 
+def lines_of(spark: SparkSession, days: dict[int, list[dict]]) -> DataFrame:
+    """The ``quote_rows`` of one feed with one snapshot on each day."""
+    rows = [line for day_no, quotes in days.items() for line in snapshot(1, day_no, 1, quotes)]
+    return frame(spark, "quote_rows", rows)
+
+
 def complete_month(month_label: str, price: object) -> list[dict]:
     """Quotes for all the products that the history requires."""
     return [quote(product, month_label, price) for product in ("WTI", "USGC-ULSD", "USGC-HSFO")]

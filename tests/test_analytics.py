@@ -5,12 +5,7 @@ import pytest
 from tenorline.analytics import comovement, risk, series, term_structure
 from tenorline.operators.quotes import settlements
 from tenorline.quality import revisions, snapshots
-from tests.support import at, day, frame, quote, snapshot, tuples
-
-
-def lines_of(spark, days: dict[int, list[dict]]):
-    rows = [line for n, quotes in days.items() for line in snapshot(1, n, 1, quotes)]
-    return frame(spark, "quote_rows", rows)
+from tests.support import at, day, frame, lines_of, quote, snapshot, tuples
 
 
 def wti(**prices) -> list[dict]:

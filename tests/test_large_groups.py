@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tenorline.operators import medians
+from tenorline.operators import faults, medians
+from tenorline.operators.line_counts import count_lines
 from tenorline.operators.ordering import with_position, with_previous
+from tenorline.sources.tables import Tables
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, frame, records, tuples
+from tests.support import assert_same_rows, day, frame, records, run_plain_sql, tuples
 
 
 @pytest.fixture
@@ -44,3 +46,16 @@ def test_medians_are_exact(spark, largest_group):
     groups = grouped(records(values), "key").items()
     expected = sorted((key, statistics.median(row["x"] for row in group)) for (key,), group in groups)
     assert tuples(medians.group_medians(values, "m", ["key"], F.col("x"), largest_group)) == expected
+
+
+def test_repeated_cells_are_found_across_blocks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(faults, "BLOCK_LINES", 2)
+    expected = [row for row in run_plain_sql("quote_rejects", odd_dir) if row["reason"] == "repeated_cell"]
+    assert_same_rows(faults.repeated_cells(Tables(spark, odd_dir).quote_rows), expected)
+
+
+def test_line_counts_ignore_copies_at_any_position(spark):
+    positions = [-65, -1, 0, 63, 64, 127, 2**31 - 1]
+    lines = frame(spark, "quote_rows", [(1, day(1), 1, position) for position in positions * 3])
+    blocks = count_lines(lines.repartition(4), [], {"n_all": "true", "n_odd": "row_pos % 2 != 0"})
+    assert tuples(blocks.groupBy().sum("n_delivered", "n_all", "n_odd")) == [(21, 7, 5)]

@@ -21,10 +21,10 @@ from tests.support import (
     assert_same_rows,
     day,
     frame,
+    lines_of,
     quote,
     records,
     run_plain_sql,
-    snapshot,
     tuples,
 )
 
@@ -183,15 +183,16 @@ def test_forecast_covers_the_latest_fifth_of_the_dates(spark, data_dir):
 def test_forecast_beats_repeating_the_price_and_can_be_reloaded(spark, sample_dir, store):
     forecasts = models.forecast_next_settle(spark, sample_dir, store.root)
     rows = pd.DataFrame(records(forecasts))
-    model, naive = (((x - rows.next_price).abs() / rows.next_price).clip(upper=0.05).mean() for x in (rows.predicted, rows.price))
+    errors = (rows[["predicted", "price"]].div(rows.next_price, axis=0) - 1).abs()
+    model, naive = errors.clip(upper=0.05).mean()
     assert model < 0.4 * naive
     report = store.read_report("next_settle_errors").first()
     assert (report.model_error, report.naive_error) == pytest.approx((model, naive))
 
     features = trading_features(Tables(spark, sample_dir).quote_rows)
-    again = with_forecast(features, store.load_model("next_settle"))
     keys = [*SERIES, "snapshot_date"]
-    assert_same_rows(again.join(forecasts, keys, "left_semi").select(*keys, "predicted"), forecasts.select(*keys, "predicted"))
+    again = with_forecast(features, store.load_model("next_settle")).join(forecasts, keys, "left_semi")
+    assert_same_rows(again.select(*keys, "predicted"), forecasts.select(*keys, "predicted"))
 
 
 def test_forecasts_do_not_see_later_dates(spark, sample_dir):
@@ -266,9 +267,8 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     days[15] = days[15][::4]
     days[20] = days[20][:4] + [{**line, "prior_settle": "-"} for line in days[20][4:]]
     days[30][0]["prior_settle"] = "700"
-    lines = frame(spark, "quote_rows", [line for n, quotes in days.items() for line in snapshot(1, n, 1, quotes)])
     catalog = frame(spark, "catalog_entries", [(1, 0, "WTI"), (1, 1, "Brent")])
-    measures = materialize(anomalies.snapshot_measures(lines, catalog))
+    measures = materialize(anomalies.snapshot_measures(lines_of(spark, days), catalog))
     scores = anomalies.score_snapshots(measures, anomalies.feed_norms(measures))
     assert tuples(scores.where("is_unusual"), "snapshot_date", "main_cause") == [
         (day(10), "unchanged_share"),

@@ -141,7 +141,7 @@ def test_a_resumed_backfill_skips_finished_dates(spark, odd_dir, store):
     finished = {path: path.stat().st_ino for path in daily.rglob("*.csv")}
 
     # By the time of the restart, every date looks published.
-    files = [(n, r["feed_id"], r["snapshot_date"], "a.xlsx", at(99), TEMPLATE) for n, r in enumerate(expected)]
+    files = [{**row, "file_name": "a.xlsx", "modified_at": at(99), "col_names": TEMPLATE} for row in expected]
     status = resume_backfill(*inputs, frame(spark, "curve_files", files), *outputs, curves_per_step=20)
     assert_same_rows(status, expected)
     assert finished and finished == {path: path.stat().st_ino for path in finished}
@@ -196,7 +196,8 @@ def test_merging_inserts_replaces_and_clears_dates(spark, store):
         return build_curves(frame(spark, "quote_rows", sum(snapshots, [])))
 
     may = complete_month("May-24", 1)
-    history.merge_curves(curves(snapshot(1, 2, 1, may), snapshot(1, 3, 1, may), snapshot(2, 2, 1, may)), catalog, store)
+    first = curves(snapshot(1, 2, 1, may), snapshot(1, 3, 1, may), snapshot(2, 2, 1, may))
+    history.merge_curves(first, catalog, store)
     batch = curves(
         snapshot(1, 3, 2, complete_month("Jun-24", 2)),
         snapshot(1, 4, 1, may),
@@ -206,7 +207,11 @@ def test_merging_inserts_replaces_and_clears_dates(spark, store):
         history.merge_curves(batch, catalog, store)
     for _ in range(2):
         stored = history.merge_curves(batch, catalog, store).read()
-    assert tuples(stored, "feed_id", "snapshot_date", "wti") == [(1, day(2), 1.0), (1, day(3), 2.0), (1, day(4), 1.0)]
+    assert tuples(stored, "feed_id", "snapshot_date", "wti") == [
+        (1, day(2), 1.0),
+        (1, day(3), 2.0),
+        (1, day(4), 1.0),
+    ]
     assert tuples(store.table("history_context").read().where("pos > 0"), "feed_id", "href") == [
         (1, "2024-01-02"),
         (1, "2024-01-04"),
