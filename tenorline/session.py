@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge small shuffle partitions before a cache, too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the call site of every column expression would triple the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -14,14 +14,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tenorline.functions.names import plain_name
 from tenorline.keys import FEED_DATE
 from tenorline.operators.columns import conform_to_template, named, template_sources
 from tenorline.operators.context import daily_context, history_context
-from tenorline.session import persisted, run_together
+from tenorline.session import run_together
 from tenorline.sinks.text_files import csv_lines, write_text_files
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
@@ -58,24 +58,24 @@ class Publisher:
         """Replace all histories and their context. ``keys`` start with the feed and give the order."""
         data = conform_to_template(history, self.template, keys, self.spec)
         context = history_context(history, self.catalog, self.spec)
-        run_together(
-            history.sparkSession,
-            partial(self._replace_part, HISTORY_DATA, data, keys, header=True),
-            partial(self._replace_part, CONTEXT, context, ["feed_id", "pos"], header=False),
-        )
+        writers = {
+            HISTORY_DATA: self._history_writer(data, keys, header=True),
+            CONTEXT: self._history_writer(context, ["feed_id", "pos"], header=False),
+        }
+
+        def replace(part: str) -> None:
+            for root in self.destinations:
+                writers[part].csv(f"{root}/{HISTORY_FOLDER}/{part}", mode="overwrite")
+
+        run_together(history.sparkSession, *(partial(replace, part) for part in writers))
 
     def _with_path(self, rows: DataFrame, part: str) -> DataFrame:
         name = plain_name("snapshot_date", F.lit(self.label), F.lit("csv"))
         return rows.withColumn("path", F.format_string(f"feed_id=%s/{part}/%s", "feed_id", name))
 
-    def _replace_part(self, part: str, rows: DataFrame, keys: Sequence[str], header: bool) -> None:
+    def _history_writer(self, rows: DataFrame, keys: Sequence[str], header: bool) -> DataFrameWriter:
         """Ranges of the keys split a large feed over several files, which sort by their names."""
         shown = [named(column) for column in rows.columns if column not in keys]
-        with persisted(rows.repartitionByRange(*keys)) as ranged:
-            ordered = ranged.sortWithinPartitions(*keys).select(*shown, "feed_id")
-            writer = ordered.write.option("partitionOverwriteMode", "static")
-            if self.history_per_feed:
-                writer = writer.partitionBy("feed_id")
-            for root in self.destinations:
-                folder = f"{root}/{HISTORY_FOLDER}/{part}"
-                writer.csv(folder, "overwrite", header=header, **_VERBATIM_CSV)
+        ordered = rows.orderBy(*keys).select(*shown, "feed_id")
+        writer = ordered.write.options(header=header, partitionOverwriteMode="static", **_VERBATIM_CSV)
+        return writer.partitionBy("feed_id") if self.history_per_feed else writer

@@ -4,7 +4,7 @@ import itertools
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.csv_text import to_record
 from tenorline.operators.columns import named
-from tenorline.task_files import file_tasks, open_folder, task_uri
+from tenorline.task_files import open_folder, task_uri
 
 
 def csv_lines(
@@ -47,7 +47,7 @@ def write_text_files(pieces: DataFrame, folders: Sequence[str], replace: bool =
         yield from ()
 
     (
-        pieces.repartition(file_tasks(spark), "path")
+        pieces.repartition("path")
         .sortWithinPartitions("path", "position")
         .select("path", F.col("text").cast("binary"))
         .mapInArrow(write, "path string")
@@ -58,23 +58,28 @@ def write_text_files(pieces: DataFrame, folders: Sequence[str], replace: bool =
 def _write_file(
     targets: Sequence[fs.SubTreeFileSystem], path: str, chunks: Iterable[bytes], replace: bool
 ) -> None:
-    parent = posixpath.dirname(path)
-    drafts = [(target, posixpath.join(parent, f".{uuid.uuid4().hex}.draft")) for target in targets]
     with ExitStack() as stack:
-        streams = []
-        for target, draft in drafts:
-            target.base_fs.create_dir(target.base_path + parent)
-            streams.append(stack.enter_context(target.open_output_stream(draft, None, 1 << 16)))
+        streams = [stack.enter_context(_drafted(target, path, replace)) for target in targets]
         for chunk in chunks:
             for stream in streams:
                 stream.write(chunk)
-    for target, draft in drafts:
+
+
+@contextmanager
+def _drafted(target: fs.SubTreeFileSystem, path: str, replace: bool) -> Iterator[pa.NativeFile]:
+    """A hidden draft that takes the name ``path`` if the block succeeds, and is discarded if not."""
+    parent = posixpath.dirname(path)
+    draft = posixpath.join(parent, f".{uuid.uuid4().hex}.draft")
+    target.base_fs.create_dir(target.base_path + parent)
+    stream = target.open_output_stream(draft, compression=None, buffer_size=1 << 16)
+    with ExitStack() as discard:
+        discard.callback(target.delete_file, draft)
+        with stream:
+            yield stream
         if replace or not target.get_file_info(path).is_file:
             target.move(draft, path)
-            continue
-        is_same = _same_content(target, draft, path)
-        target.delete_file(draft)
-        if not is_same:
+            discard.pop_all()
+        elif not _same_content(target, draft, path):
             raise FileExistsError(f"{path} already exists with other content")
 
 

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.names import parse_file_name
 from tenorline.operators.manifest import PAGE_FOLDER
-from tenorline.task_files import file_tasks, open_folder, task_uri
+from tenorline.task_files import open_folder, task_uri
 
 _FEED_FOLDER = r"feed_id=(-?[0-9]{1,18})"
 _FILES_PER_BATCH = 64
 
 
+def _reader_tasks(spark: SparkSession) -> int:
+    """Left to itself, Spark would size these tasks by the bytes of the paths and not of the files."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def list_folders(spark: SparkSession, root: str) -> DataFrame:
     """A ``folder_listing`` of ``root``. Feeds are listed in parallel; times are in the session zone.
 
@@ -41,7 +46,7 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.range(1, numPartitions=1)
         .mapInArrow(find_feeds, "feed string")
-        .repartition(file_tasks(spark), "feed")
+        .repartition(_reader_tasks(spark), "feed")
         .mapInArrow(list_feeds, "path string, is_dir boolean, nanos bigint")
         .selectExpr(
             "xxhash64(path, nanos) AS entry_id",
@@ -78,7 +83,7 @@ def with_file_text(files: DataFrame, root: str, name: str) -> DataFrame:
                 yield some.append_column(name, pa.array(texts, pa.string()))
 
     schema = files.withColumn(name, F.lit(None).cast("string")).schema
-    return files.repartition(file_tasks(spark), "path").mapInArrow(read, schema)
+    return files.repartition(_reader_tasks(spark), "path").mapInArrow(read, schema)
 
 
 def _read_text(folder: fs.FileSystem, path: str) -> str:

@@ -21,9 +21,3 @@ def open_folder(uri: str) -> fs.SubTreeFileSystem:
     """A file system whose paths are relative to the folder at ``uri``."""
     file_system, root = fs.FileSystem.from_uri(uri)
     return fs.SubTreeFileSystem(root, file_system)
-
-
-def file_tasks(spark: SparkSession) -> int:
-    """How many tasks to use. Left to itself, Spark would size them by bytes and not by files."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
