@@ -1,4 +1,4 @@
-"""The visible text of HTML: character references and white space."""
+"""The visible text of HTML: entities and white space."""
 
 import json
 from html.entities import html5
@@ -13,14 +13,14 @@ _NAMED = {f"&{name}": html5[name] for name in ("nbsp;", "amp;", "quot;", "lt;",
 _OPEN_ENDED = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
 _PIECE = rf"[^&]++|&#\d++;?|&#[xX]\p{{XDigit}}++;?|&\p{{Alnum}}++;|&(?:{'|'.join(_OPEN_ENDED)})?"
 
-# Browsers read references to the control codes 128 to 159 as Windows-1252.
+# Browsers read entities for the control codes 128 to 159 as Windows-1252.
 _CONTROL_CODES = "".join(map(chr, range(128, 160)))
 _WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def decode_entities(text: ColumnOrName) -> Column:
-    """Replace named and numeric character references. Unknown names stay as written."""
+    """Replace named and numeric entities. Unknown names stay as written."""
     named = F.from_json(F.lit(json.dumps(_NAMED)), "map<string,string>")
 
     def decode(piece: Column) -> Column:

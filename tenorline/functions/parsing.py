@@ -16,7 +16,8 @@ NO_VALUE = "-"
 _MONTH = "[A-Za-z]{3}"
 _YEAR = r"(?!0000)\d{4}"
 _MONTH_LABEL = rf"{_MONTH}[ -](?:\d{{4}}|\d\d)|(?:\d{{4}}|\d\d)[ -]{_MONTH}"
-_PRICE = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+# More than 308 digits before the point would make a double infinite.
+_PRICE = r"[+-]?(?:\d{1,308}+(?:\.\d*+)?+|\.\d++)"
 _VOLUME = r"\d{1,12}|\d{1,3}(?:,\d{3}){1,3}"
 _YEAR_FIRST_DATE = rf"{_YEAR}-\d\d?-\d\d?"
 _MONTH_FIRST_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tenorline.functions.html_text import collapse_white_space, decode_entities
 from tenorline.operators.columns import with_column_once
 
+# Repeated groups are possessive throughout; otherwise long input would overflow the JVM's stack.
 _VALUE = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 _REST_OF_TAG = rf"(?:>|(?:[^>=]++|{_VALUE})*+>?+)"
 _NAME_END = r"(?=[\s/>])"
@@ -23,7 +24,9 @@ _ATTRIBUTE = rf"[\s/]*+[^\s/>=]++\s*+(?:{_VALUE})?+"
 
 
 def _peek_at(attribute: str) -> str:
-    return rf"""(?=>|(?:{_ATTRIBUTE})*?[\s/]*+{attribute}\s*=\s*["']?\s*\+?0*(\d{{1,9}})|)"""
+    """Capture an attribute's number, if the tag has it, without moving on."""
+    name = rf"[\s/]*+{attribute}\s*+="
+    return rf"""(?=>|(?:(?!{name}){_ATTRIBUTE})*+{name}\s*+["']?\s*+\+?0*(\d{{1,9}})|)"""
 
 
 _TABLE_TAG = (

@@ -1,6 +1,7 @@
 """Rebuilding the published curves from the loaded snapshots, in full or where they are behind."""
 
 import datetime
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from tenorline.session import materialize
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
 
+_log = logging.getLogger(__name__)
+
 _DONE = "_DONE"
 _FINISHED_SCHEMA = "feed_id bigint, snapshot_date date, rows_built bigint"
 
@@ -76,6 +79,7 @@ def resume_backfill(
         sizes = curves.groupBy(*FEED_DATE).agg(F.count("*").alias("rows_built"))
         built = snapshots.select(*FEED_DATE).join(sizes, list(FEED_DATE), "left")
         _record(built, progress / "steps" / str(days[0]))
+        _log.info("Backfill %s has published %s to %s", name, days[0], days[-1])
 
     return status.join(finished(), list(FEED_DATE), "left").fillna({"rows_built": 0})
 

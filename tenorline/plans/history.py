@@ -1,5 +1,6 @@
 """The history, rebuilt from all published curves or kept current in place."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ _CONTEXT_BUCKETS = 16
 
 
 def gate_files(
-    files: DataFrame, template: list[str], store: Store, spec: CurveSpec = DEFAULT_SPEC
+    files: DataFrame, template: Sequence[str], store: Store, spec: CurveSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Check the published files against the template, and report those that fail."""
     checked = check_schemas(files, template, spec)
@@ -48,7 +49,7 @@ def run_history(
 def recover_curves(
     files: DataFrame,
     rows: DataFrame,
-    template: list[str],
+    template: Sequence[str],
     store: Store,
     spec: CurveSpec = DEFAULT_SPEC,
 ) -> DataFrame:

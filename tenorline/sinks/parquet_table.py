@@ -4,6 +4,7 @@ Only the partitions that a change touches are read and rewritten. One job at a t
 """
 
 import json
+import logging
 import math
 import uuid
 from collections.abc import Collection, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from tenorline.paths import SharedPath
 from tenorline.session import persisted
 
+_log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_schema.json"
 _PENDING = "_pending"
 _READY, _INSTALLED = "_READY", "_INSTALLED"
@@ -112,6 +115,7 @@ class ParquetTable:
         for name in (self.path / _PENDING).children():
             staged = self.path / _PENDING / name
             if (staged / _READY).exists() and not (staged / _INSTALLED).exists():
+                _log.warning("Finishing an interrupted write; %s can be deleted afterwards", staged)
                 self._install(staged)
                 (staged / _INSTALLED).create()
 

@@ -43,6 +43,9 @@ class Publisher:
     history_per_feed: bool = False
 
     def __post_init__(self):
+        """Fail before anything is written."""
+        if isinstance(self.destinations, str) or not self.destinations:
+            raise ValueError("destinations must be a list of one or more folders")
         template_sources(self.template, self.spec.columns, self.spec)
 
     def publish_daily(self, curves: DataFrame) -> None:

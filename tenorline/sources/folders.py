@@ -108,6 +108,19 @@ def read_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return with_file_text(files, root, "csv_text").drop("path")
 
 
+def stream_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """``read_files`` as a stream. Spark's file source sees each name once, and no empty files."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(f"{root}/feed_id=*/{folder}", "binaryFile", schema)
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        f"bigint(regexp_extract(split_part(path, '/', -3), '{_FEED_FOLDER}')) AS feed_id",
+        "split_part(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        "make_valid_utf8(string(content)) AS csv_text",
+    )
+
+
 def read_saved_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages saved as ``outputs_txt/<date> ~ <product> ~ v<n>.txt``, as ``page_captures``.
 

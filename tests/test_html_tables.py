@@ -136,6 +136,10 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     assert parse(spark, [page]) == [body(*([str(n), "&"] for n in range(20_000)))]
 
 
+def test_a_tag_with_very_many_attributes(spark):
+    assert parse(spark, [f"<table><td {'word a=1 ' * 50_000} colspan=2>x"]) == [body(["x", "x"])]
+
+
 def test_extracted_rows_agree_with_an_event_parser(spark, sample_root):
     folder = sample_root / "sf0.01"
     expected = [

@@ -124,9 +124,12 @@ def test_publishing_again_replaces_only_its_own_dates(spark, store):
     ]
 
 
-def test_a_template_that_cannot_be_supplied_fails_before_any_write(spark):
+def test_a_publisher_that_cannot_work_fails_before_any_write(spark):
+    catalog = frame(spark, "catalog_entries", [])
     with pytest.raises(TemplateError, match="Jet"):
-        Publisher(["unused"], [*TEMPLATE, "Jet"], frame(spark, "catalog_entries", []))
+        Publisher(["unused"], [*TEMPLATE, "Jet"], catalog)
+    with pytest.raises(ValueError, match="list"):
+        Publisher("unused", TEMPLATE, catalog)
 
 
 def test_a_resumed_backfill_skips_finished_dates(spark, odd_dir, store):

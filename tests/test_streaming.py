@@ -3,20 +3,26 @@
 import hashlib
 import random
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
 from tenorline.operators.context import daily_context, history_context
 from tenorline.queries import streams
 from tenorline.sinks.parquet_table import ParquetTable
+from tenorline.sources.folders import stream_files
 from tenorline.sources.tables import Tables
+from tenorline.streaming.curves import start_delivered_history
 from tests import brute_force
 from tests.support import (
+    TEMPLATE,
     add_file,
     assert_same_rows,
     at,
     complete_month,
     day,
+    frame,
+    put,
     quote,
     read_table,
     run_plain_sql,
@@ -26,6 +32,8 @@ from tests.support import (
     write_tables,
 )
 
+DELIVERY_HEADER = "Metric ID,Month,Prior Settle,Updated,Collected Date"
+
 
 @pytest.fixture
 def run_in_pieces(spark, odd_dir, tmp_path, store):
@@ -105,7 +113,7 @@ def test_a_correction_that_trims_to_nothing_clears_the_history(spark, tmp_path,
 
     def after(version: int, *products: str) -> int:
         lines = "".join(f"{product},May-24,1,-,1/2/2024\n" for product in products)
-        text = f"Metric ID,Month,Prior Settle,Updated,Collected Date\n{lines}"
+        text = f"{DELIVERY_HEADER}\n{lines}"
         add_file(arrivals, "inbox_files", [(version, 1, f"{day(2)} ~ A ~ v{version}.csv", at(2), text)])
         return streams.stream_history(spark, arrivals, store.root).count()
 
@@ -126,3 +134,23 @@ def test_a_correction_withdraws_alerts_on_its_own_date_and_the_next(spark, tmp_p
     start = [(1, 1, 50), (2, 1, 70), (3, 1, 700), (20, 1, 71)]
     assert after(*start) == [(day(2), "up"), (day(3), "up"), (day(20), "down")]
     assert after((3, 2, 70.5)) == [(day(2), "up")]
+
+
+def test_a_running_stream_follows_a_real_inbox_folder(spark, tmp_path, store):
+    def deliver(version: int, price: int) -> None:
+        lines = [f"{p},May-24,{price},-,1/2/2024" for p in ("WTI", "USGC-ULSD", "USGC-HSFO")]
+        draft = put(tmp_path / "draft", "\n".join([DELIVERY_HEADER, *lines]))
+        Path(draft).rename(inbox / f"{day(2)} ~ Combined Output ~ v{version}.csv")
+
+    inbox = tmp_path / "feeds/feed_id=7/inbox"
+    inbox.mkdir(parents=True)
+    files = stream_files(spark, str(tmp_path / "feeds"), "inbox")
+    catalog = frame(spark, "catalog_entries", [])
+    stream = start_delivered_history(files, TEMPLATE, catalog, store, interval="1 second")
+    try:
+        for version, price in [(2, 70), (10, 71)]:
+            deliver(version, price)
+            stream.processAllAvailable()
+            assert tuples(store.table("delivered_history").read(), "feed_id", "WTI") == [(7, price)]
+    finally:
+        stream.stop()
