@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions import ColumnOrName
 
+# English month abbreviations, as labels and stamps use them.
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 # What quote pages show in place of a value.
 NO_VALUE = "-"

@@ -10,6 +10,7 @@ from tenorline.keys import FEED_DATE, SNAPSHOT
 from tenorline.operators.columns import with_column_once
 from tenorline.operators.quotes import QUOTE_FIELDS, distinct_lines, latest_versions, of_snapshots
 
+# Where a feed keeps its snapshot files, the label in their names, and where it keeps its pages.
 SNAPSHOT_FOLDER = "outputs_csv"
 SNAPSHOT_LABEL = "Combined Output"
 PAGE_FOLDER = "outputs_txt"

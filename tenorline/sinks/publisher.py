@@ -26,6 +26,7 @@ from tenorline.sinks.text_files import csv_lines, write_text_files
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
 DAILY_FOLDER, HISTORY_FOLDER = "daily", "history"
+# The names under which readers know the parts of a report.
 DAILY_DATA, HISTORY_DATA, CONTEXT = "Data_Vertical", "Combined_Vertical", "Context"
 
 _VERBATIM_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

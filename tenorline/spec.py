@@ -28,6 +28,7 @@ class Conversion:
 class CurveSpec:
     """The layout of a curve. The defaults describe the six standard energy products."""
 
+    # Each product as it is quoted, its working column, and its published name.
     products: tuple[Product, ...] = (
         Product("Brent", "brent", "Brent"),
         Product("Gasoline-RBOB", "gasoline_rbob", "Gasoline-RBOB"),

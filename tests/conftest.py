@@ -6,7 +6,7 @@ import pytest
 from tenorline.session import build_session
 from tenorline.sinks.store import Store
 from tests.odd_tables import OddTables
-from tests.support import session_settings, write_tables
+from tests.support import CLUSTER_LIKE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,13 +49,9 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
-    """The plans of large inputs (no broadcast, no spreading), in a zone with daylight saving."""
+    """Give small inputs the plans of large ones."""
     monkeypatch.setattr("tenorline.sources.tables.spread", lambda documents, _: documents)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/Chicago",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_LIKE):
         yield
 
 

@@ -22,6 +22,11 @@ from tenorline.sources.schemas import SCHEMAS
 from tenorline.spec import DEFAULT_SPEC
 
 TEMPLATE = list(DEFAULT_SPEC.display_names.values())
+# No table is small enough to broadcast, and the session's zone has daylight saving.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Chicago",
+}
 
 
 def day(number: int) -> datetime.date:

@@ -1,20 +1,49 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tenorline.queries.plain_sql import has_plain_sql
 from tenorline.queries.registry import all_queries
-from tests.support import assert_same_rows, run_plain_sql
+from tests.support import CLUSTER_LIKE, assert_same_rows, records, run_plain_sql
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def folders(sample_root, odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": str(sample_root / "sf0.001"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run a few at a time, because on tiny tables one cannot fill the cores."""
+    cluster_like = spark.newSession()
+    for key, value in CLUSTER_LIKE.items():
+        cluster_like.conf.set(key, value)
+
+    def run(name: str, tables: str) -> list[dict]:
+        return records(QUERIES[name](cluster_like if tables == "odd" else spark, folders[tables]))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(inheritable_thread_target(spark)(run), **case)
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
-def test_query_equals_its_plain_sql(spark, data_dir, name):
-    expected = run_plain_sql(name, data_dir)
-    if "odd" in data_dir:
+def test_query_equals_its_plain_sql(results, folders, name, tables):
+    expected = run_plain_sql(name, folders[tables])
+    if tables == "odd":
         assert expected, "the odd tables should give this query something to find"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables_gives_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_on_empty_tables_gives_no_rows(results, name, tables):
+    assert results[name, tables].result() == []
