@@ -46,15 +46,18 @@ def feed_bias(settles: DataFrame, sweeps: int = 5) -> DataFrame:
     sizes = cells.select("count").union(logs.groupBy(*FEED_PRODUCT).count().select("count"))
     largest = sizes.agg(F.max("count")).first()[0] or 0
 
-    # Kept by feed and product, the rows move only for the levels: one shuffle in each sweep.
+    def with_bias(rows: DataFrame, biases: DataFrame) -> DataFrame:
+        return rows.join(biases.hint("shuffle_hash"), list(FEED_PRODUCT))
+
+    # Kept by feed and product, the rows meet their bias in place and are shuffled only for the levels.
     with persisted(logs.join(cells, _CELL, "left_semi").repartition(*FEED_PRODUCT)) as shared:
         offsets = shared.withColumn("bias", F.lit(0.0))
         for _ in range(sweeps):
             levels = materialize(group_medians(offsets, "level", _CELL, F.expr("y - bias"), largest))
             residuals = shared.join(levels, _CELL)
             biases = group_medians(residuals, "bias", FEED_PRODUCT, F.expr("y - level"), largest)
-            offsets = shared.join(biases, list(FEED_PRODUCT))
-        final = residuals.join(biases, list(FEED_PRODUCT))
-        noise = group_medians(final, "noise", FEED_PRODUCT, F.expr("abs(y - level - bias)"), largest)
+            offsets = with_bias(shared, biases)
+        error = F.expr("abs(y - level - bias)")
+        noise = group_medians(with_bias(residuals, biases), "noise", [*FEED_PRODUCT, "bias"], error, largest)
         counts = shared.groupBy(*FEED_PRODUCT).agg(F.count("*").alias("n_obs"))
-        return materialize(counts.join(biases, list(FEED_PRODUCT)).join(noise, list(FEED_PRODUCT)))
+        return materialize(counts.join(noise, list(FEED_PRODUCT)))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from tenorline.plans.nightly import run_nightly_on_folders
@@ -44,8 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()}
+    sys.stdout.write("".join(f"{name:27}{summary}\n" for name, summary in summaries.items()))
 
 
 def _run(args: argparse.Namespace) -> None:

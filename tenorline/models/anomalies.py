@@ -98,7 +98,7 @@ def feed_norms(measures: DataFrame) -> DataFrame:
     largest = measures.groupBy("feed_id").count().agg(F.max("count")).first()[0] or 0
     keys = ["feed_id", "measure"]
     values = _unpivoted(measures)
-    centred = values.join(group_medians(values, "typical", keys, F.col("value"), largest), keys)
+    centred = values.join(materialize(group_medians(values, "typical", keys, F.col("value"), largest)), keys)
     deviation = F.expr("abs(value - typical)")
     floors = ", ".join(f"'{name}', {floor}D" for name, floor in MEASURES.items())
     spread = f"greatest({_NORMAL_SCALE} * deviation, map({floors})[measure]) AS spread"

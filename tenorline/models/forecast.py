@@ -54,7 +54,7 @@ def trading_features(lines: DataFrame) -> DataFrame:
         F.round(F.avg("own_move"), 9).alias("market_move"), F.count("own_move").alias("n_trades")
     )
     features = {name: F.expr(f"coalesce({value}, 0)") for name, value in _FEATURES.items()}
-    return moves.join(market, cell).withColumns(features)
+    return moves.join(market, cell, "left").withColumns(features)
 
 
 def with_forecast(features: DataFrame, weights: Mapping[str, float]) -> DataFrame:

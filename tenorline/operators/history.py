@@ -29,6 +29,12 @@ def trim_points(rows: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+def _rows_where(rows: DataFrame, points: DataFrame, condition: str) -> DataFrame:
+    """Filter rows by their file's ``trim_points``. In a semi join the rows are never broadcast."""
+    of_file = points.withColumnRenamed("curve_file_id", "of_file")
+    return rows.join(of_file, F.expr(f"curve_file_id = of_file AND ({condition})"), "left_semi")
+
+
 def stack_history(
     files: DataFrame,
     rows: DataFrame,
@@ -47,24 +53,25 @@ def stack_history(
     is_kept = "row_pos <= last_complete_pos"
     if legacy_cut:
         is_kept = "last_complete_pos = last_pos OR row_pos < coalesce(last_complete_pos, last_pos)"
-    kept = rows.join(trim_points(rows, spec), "curve_file_id").where(is_kept)
+    kept = _rows_where(rows, trim_points(rows, spec), is_kept)
     return rows_of_files(files, kept, spec).select(*keys, *spec.columns)
 
 
 def trim_report(files: DataFrame, rows: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
     """For each of ``files``, how many rows are incomplete and how many the history keeps."""
-    flags = rows.select("curve_file_id", "row_pos", "month_rank", is_complete(spec).alias("is_full"))
+    flagged = rows.withColumn("is_full", is_complete(spec))
+    totals = flagged.groupBy("curve_file_id").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(NOT is_full) AS n_incomplete"),
+        F.expr("max_by(month_rank, row_pos) FILTER (WHERE is_full) AS last_month_rank"),
+    )
+    holes = _rows_where(flagged.where("NOT is_full"), trim_points(rows, spec), "row_pos < last_complete_pos")
     return (
-        files.join(trim_points(rows, spec), "curve_file_id", "left")
-        .join(flags, "curve_file_id", "left")
-        .groupBy("curve_file_id", *FEED_DATE)
-        .agg(
-            F.expr("count(row_pos) AS n_rows"),
-            F.expr("count_if(NOT is_full) AS n_incomplete"),
-            F.expr("count_if(row_pos <= last_complete_pos) AS n_kept"),
-            F.expr("count_if(row_pos <= last_complete_pos AND NOT is_full) AS n_holes"),
-            F.expr("max_by(month_rank, row_pos) FILTER (WHERE is_full) AS last_month_rank"),
-        )
+        files.join(totals, "curve_file_id", "left")
+        .join(holes.groupBy("curve_file_id").agg(F.count("*").alias("n_holes")), "curve_file_id", "left")
+        .fillna(0, ["n_rows", "n_incomplete", "n_holes"])
+        .withColumn("n_kept", F.expr("n_rows - n_incomplete + n_holes"))
+        .select("curve_file_id", *FEED_DATE, "n_rows", "n_incomplete", "n_kept", "n_holes", "last_month_rank")
     )
 
 

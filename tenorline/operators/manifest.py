@@ -56,19 +56,25 @@ def next_versions(manifest: DataFrame) -> DataFrame:
     ``count_collides`` shows where numbering by the count of files would overwrite one of them.
     """
     group = ["feed_id", "folder", "snapshot_date", "label"]
-    files = manifest.where("is_valid")
-    counts = files.groupBy(*group).agg(
-        F.count("*").alias("n_files"), (F.max("version_no") + 1).alias("next_version")
+    # Versions are gathered in blocks, since a feed that runs all day can have any number of them.
+    blocks = (
+        manifest.where("is_valid")
+        .groupBy(*group, F.shiftright("version_no", 12))
+        .agg(F.count("*").alias("n_in_block"), F.collect_set("version_no").alias("versions"))
     )
-    taken = files.selectExpr(*group, "version_no - 1L AS n_files", "true AS is_taken").distinct()
     ext = folder_extension("folder")
-    return counts.join(taken, [*group, "n_files"], "left").select(
-        *group,
-        "n_files",
-        "next_version",
-        F.col("is_taken").isNotNull().alias("count_collides"),
-        versioned_name("snapshot_date", "label", "next_version", ext).alias("next_name"),
-        plain_name("snapshot_date", "label", ext).alias("plain_name"),
+    names = {
+        "next_name": versioned_name("snapshot_date", "label", "next_version", ext),
+        "plain_name": plain_name("snapshot_date", "label", ext),
+    }
+    return (
+        blocks.withColumn("n_files", F.sum("n_in_block").over(Window.partitionBy(*group)))
+        .groupBy(*group, "n_files")
+        .agg(
+            F.expr("max(array_max(versions)) + 1 AS next_version"),
+            F.expr("bool_or(array_contains(versions, n_files + 1)) AS count_collides"),
+        )
+        .withColumns(names)
     )
 
 

@@ -47,6 +47,16 @@ def test_analyses_read_only_the_columns_they_use(plan_of):
     assert set(scanned) == keys | {"metric_id", "month_label", "prior_settle"}
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_delivered_lines_are_aggregated_before_any_shuffle(spark, odd_dir, as_on_a_cluster, capsys, name):
+    QUERIES[name](spark, odd_dir).explain()
+    steps = capsys.readouterr().out.splitlines()
+    for n, step in enumerate(steps):
+        if re.search(r"FileScan parquet \[feed_id#\w+,snapshot_date", step):
+            above = (found[0] for line in steps[n::-1] if (found := re.search("Aggregate|Exchange", line)))
+            assert next(above) == "Aggregate"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = new_shared_folder(spark, "probe").rsplit("/", 1)[0]
     assert root == (spark.conf.get("spark.checkpoint.dir", None) or root).rstrip("/")
