@@ -82,14 +82,13 @@ def _write_snapshot_files(captures: DataFrame, listing: DataFrame, store: Store)
         "Collected Timestamp": time_of_day("collected_at"),
         "Collected Date": iso_date("collected_at"),
     }
-    write_run_files(
-        tables.withColumn("header", F.transform("header", _snapshot_column_name)),
-        runs.withColumn("path", _snapshot_path()),
-        stamps,
-        store.path(SNAPSHOTS),
-        replace=False,
+    renamed = tables.withColumn("header", F.transform("header", _snapshot_column_name))
+    files = runs.withColumn("path", _snapshot_path())
+    run_together(
+        store.spark,
+        partial(write_run_files, renamed, files, stamps, store.path(SNAPSHOTS), replace=False),
+        partial(store.write_report, "pages_without_table", pages.without_table(parsed)),
     )
-    store.write_report("pages_without_table", pages.without_table(parsed))
     run = [*RUN, "snapshot_date", "version_no"]
     quotes = pages.page_quotes(tables.join(runs, list(RUN)), [*run, "metric_id"])
     return Snapshots(runs.select(*run), quotes)
