@@ -48,16 +48,39 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table that lasts until the application ends.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+class Scratch:
+    """Intermediate Parquet tables in the shared folder, which are removed when the block ends.
 
-    Unlike a cache, the table survives the loss of executors, and later steps know its true size.
+    Unlike a cache, such a table survives the loss of executors, and later steps know its true size.
     """
-    spark = rows.sparkSession
-    folder = new_shared_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self) -> None:
+        self._folders: list[SharedPath] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, and read them back."""
+        spark = rows.sparkSession
+        folder = SharedPath(spark, new_shared_folder(spark, "scratch"))
+        self._folders.append(folder)
+        rows.write.parquet(str(folder))
+        folder.remove_on_exit()
+        return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """A scratch table that lasts until the application ends, for rows that a job returns."""
+    return Scratch().table(rows)
 
 
 @contextmanager

@@ -1,10 +1,8 @@
 """Text files with exact names, written by all executors at once."""
 
 import itertools
-import posixpath
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.csv_text import to_record
 from tenorline.operators.columns import named
-from tenorline.task_files import open_folder, task_uri
+from tenorline.task_files import drafted, open_folder, task_uri
 
 
 def csv_lines(
@@ -59,33 +57,7 @@ def _write_file(
     targets: Sequence[fs.SubTreeFileSystem], path: str, chunks: Iterable[bytes], replace: bool
 ) -> None:
     with ExitStack() as stack:
-        streams = [stack.enter_context(_drafted(target, path, replace)) for target in targets]
+        streams = [stack.enter_context(drafted(target, path, replace)) for target in targets]
         for chunk in chunks:
             for stream in streams:
                 stream.write(chunk)
-
-
-@contextmanager
-def _drafted(target: fs.SubTreeFileSystem, path: str, replace: bool) -> Iterator[pa.NativeFile]:
-    """A hidden draft that takes the name ``path`` if the block succeeds, and is discarded if not."""
-    parent = posixpath.dirname(path)
-    draft = posixpath.join(parent, f".{uuid.uuid4().hex}.draft")
-    target.base_fs.create_dir(target.base_path + parent)
-    stream = target.open_output_stream(draft, compression=None, buffer_size=1 << 16)
-    with ExitStack() as discard:
-        discard.callback(target.delete_file, draft)
-        with stream:
-            yield stream
-        if replace or not target.get_file_info(path).is_file:
-            target.move(draft, path)
-            discard.pop_all()
-        elif not _same_content(target, draft, path):
-            raise FileExistsError(f"{path} already exists with other content")
-
-
-def _same_content(target: fs.FileSystem, first: str, second: str) -> bool:
-    with target.open_input_file(first) as one, target.open_input_file(second) as other:
-        while (block := one.read(1 << 20)) == other.read(1 << 20):
-            if not block:
-                return True
-    return False

@@ -5,6 +5,12 @@ process; its readers index all files in that process and skip empty ones. Tasks
 and write these files themselves, through Arrow's file systems (mounts, HDFS, S3, GCS and Azure).
 """
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -21,3 +27,29 @@ def open_folder(uri: str) -> fs.SubTreeFileSystem:
     """A file system whose paths are relative to the folder at ``uri``."""
     file_system, root = fs.FileSystem.from_uri(uri)
     return fs.SubTreeFileSystem(root, file_system)
+
+
+@contextmanager
+def drafted(target: fs.SubTreeFileSystem, path: str, replace: bool = True) -> Iterator[pa.NativeFile]:
+    """A hidden draft that takes the name ``path`` if the block succeeds, and is discarded if not."""
+    parent = posixpath.dirname(path)
+    draft = posixpath.join(parent, f".{uuid.uuid4().hex}.draft")
+    target.base_fs.create_dir(target.base_path + parent)
+    stream = target.open_output_stream(draft, compression=None, buffer_size=1 << 16)
+    with ExitStack() as discard:
+        discard.callback(target.delete_file, draft)
+        with stream:
+            yield stream
+        if replace or not target.get_file_info(path).is_file:
+            target.move(draft, path)
+            discard.pop_all()
+        elif not _same_content(target, draft, path):
+            raise FileExistsError(f"{path} already exists with other content")
+
+
+def _same_content(target: fs.FileSystem, first: str, second: str) -> bool:
+    with target.open_input_file(first) as one, target.open_input_file(second) as other:
+        while (block := one.read(1 << 20)) == other.read(1 << 20):
+            if not block:
+                return True
+    return False
