@@ -52,6 +52,11 @@ class SharedPath:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"Could not create {self}")
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file or folder a name that is not yet taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def remove(self) -> None:
         """Delete scratch data. Only for a path that the caller has just made."""
         self._fs.delete(self._path, True)
