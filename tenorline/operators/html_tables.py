@@ -4,9 +4,9 @@ A page goes through a few projections, with no shuffle and no Python:
 
 1. One pass over the markup drops everything but table tags, which become marks of the form
    ``NUL name,colspan,rowspan>``. Browsers discard NUL characters, so no text can imitate a mark.
-2. The first table is cut out. Tables nested in it keep only their text.
-3. It is split into sections, rows and cells at the marks. Since any mark ends the cell before it,
-   omitted end tags need no repair.
+2. The first table outside any ``template`` is cut out. Tables nested in it keep only their text.
+3. End tags that match no open element are dropped. The table is then split into sections, rows and
+   cells at the marks. Since any mark ends the cell before it, omitted end tags need no repair.
 4. Spanning cells are repeated into the positions they cover, within their own section.
 """
 
@@ -30,7 +30,7 @@ def _peek_at(attribute: str) -> str:
 
 
 _TABLE_TAG = (
-    rf"(/?(?:t(?:[dhr]|able|head|body|foot)|br|caption)){_NAME_END}"
+    rf"(/?(?:t(?:[dhr]|able|head|body|foot|emplate)|br|caption)){_NAME_END}"
     rf"{_peek_at('colspan')}{_peek_at('rowspan')}{_REST_OF_TAG}"
 )
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
@@ -40,8 +40,24 @@ _QUOTED_MARKUP = (
 )
 _OTHER_TAG = rf"/?[a-z]{_REST_OF_TAG}|[!?/][^>]*+>?+"
 _ANY_TAG = "|".join([_TABLE_TAG, _COMMENT, _SCRIPT, _QUOTED_MARKUP, _OTHER_TAG])
-# A cell's end tag needs no mark of its own when another mark follows at once.
-_MARKUP = rf"(?is)<(?:/t[dh]><(?=/?t[dhr]{_NAME_END}))?+(?:{_ANY_TAG})"
+# A cell's end tag needs no mark of its own when a cell or row tag that ends it follows at once.
+_MARKUP = rf"(?is)<(?:/t[dh]><(?=(?:t[dhr]|/tr){_NAME_END}))?+(?:{_ANY_TAG})"
+
+_TEMPLATE_DEPTH = "greatest(seen.depth + IF(piece LIKE '/%', -1, 1), 0)"
+
+_WITHOUT_TEMPLATES = rf"""
+    aggregate(
+        split('/>' || marked, r'(?i)\x00(?=/?template,)'),
+        struct(0 AS depth, '' AS text),
+        (seen, piece) -> struct(
+            {_TEMPLATE_DEPTH} AS depth,
+            seen.text || IF({_TEMPLATE_DEPTH} = 0, substr(piece, instr(piece, '>') + 1), '') AS text),
+        seen -> seen.text)"""
+
+# Whether a piece ends inside a cell, which the end tag of the other kind of cell does not close.
+_ENDS_IN_CELL = r"""
+    substring_index(piece, chr(0), -1) RLIKE '(?i)^(td|th|caption|/table),'
+    OR substring_index(piece, chr(0), -2) RLIKE r'(?is)^(td,.*\x00/th|th,.*\x00/td),'"""
 
 # The nesting depth after a table tag: 0 before the first table and -1 after it. A table that opens
 # outside any cell ends the one it stands in.
@@ -54,32 +70,49 @@ _DEPTH = """
 
 _FIRST_TABLE = rf"""
     aggregate(
-        filter(split(marked, r'(?i)\x00(?=/?table,)'), (piece, n) -> n > 0),
+        filter(split({_WITHOUT_TEMPLATES}, r'(?i)\x00(?=/?table,)'), (piece, n) -> n > 0),
         struct(0 AS depth, false AS in_cell, 'tbody,,>' AS text),
         (seen, piece) -> struct(
             {_DEPTH} AS depth,
-            substring_index(piece, chr(0), -1) RLIKE '(?i)^(td|th|caption|/table),' AS in_cell,
+            ({_ENDS_IN_CELL}) AS in_cell,
             seen.text || CASE
                 WHEN {_DEPTH} = 1 THEN substr(piece, instr(piece, '>') + 1)
                 WHEN {_DEPTH} > 1 THEN regexp_replace(piece, r'(^|\x00)[^>]*>', '')
                 ELSE '' END AS text),
         seen -> IF(seen.depth = 0, NULL, seen.text))"""
 
+# A section up to its own end tag. What follows that tag is a body, as if one had been opened.
+_CLOSED_SECTION = r"(?i)(\x00t(head|foot),(?:[^\x00]++|\x00(?!t(?:head|body|foot),|/t\2,))*+)\x00/t\2,"
+
+_SECTIONS = rf"""
+    transform(
+        flatten(transform(
+            split(regexp_replace(marked, r'{_CLOSED_SECTION}', '$1' || chr(0) || 'tbody,'),
+                  r'(?i)\x00(?=t(head|body|foot),)'),
+            part -> IF(substr(part, 1, 6) RLIKE '(?i)tbody,', split(part, r'(?i)\x00(?=/tbody,)'), array(part)))),
+        part -> regexp_replace(part, r'(?i)\x00/(?:thead|tbody|tfoot|caption),[^>]*>', ''))"""
+
 _SECTION_ROWS = r"""
     filter(split(section, r'(?i)\x00(?=/?tr,)'), tr -> tr RLIKE r'(?i)^tr,|\x00t[dh],')"""
 
-_CELL = r"r'\x00[tT][dhDH],(\d*),(\d*)> ?([^\x00]*)'"
-_TEXTS = f"transform(regexp_extract_all(tr, {_CELL}, 3), text -> IF(text = '', NULL, rtrim(text)))"
+# A cell's kind, spans and text, which goes on past end tags of the other kind.
+_CELL = r"r'(?i)\x00t([dh]),(\d*),(\d*)>([^\x00]*+(?:\x00/t(?!\1)[dh],[^\x00]*+)*+)'"
+_MENDED_TEXT = r"""
+    IF(contains(text, chr(0)) OR contains(text, '  '),
+       regexp_replace(regexp_replace(text, r'\x00[^>]*>', ''), ' +', ' '), text)"""
+_TEXTS = f"""
+    transform(transform(regexp_extract_all(tr, {_CELL}, 4), text -> trim({_MENDED_TEXT})),
+              text -> IF(text = '', NULL, text))"""
 
 # The largest spans that HTML allows. A rowspan of 0 reaches to the end of the section.
 _MAX_COLSPAN, _MAX_ROWSPAN = 1000, 65534
 
 _OWN_SLOTS = f"""
     flatten(zip_with(
-        zip_with({_TEXTS}, regexp_extract_all(tr, {_CELL}, 2), (text, rowspan) -> struct(
+        zip_with({_TEXTS}, regexp_extract_all(tr, {_CELL}, 3), (text, rowspan) -> struct(
             text AS text,
             CASE rowspan WHEN '' THEN 1 WHEN '0' THEN {_MAX_ROWSPAN} ELSE int(rowspan) END AS reach)),
-        regexp_extract_all(tr, {_CELL}, 1),
+        regexp_extract_all(tr, {_CELL}, 2),
         (slot, colspan) -> array_repeat(
             slot, IF(colspan IN ('', '0'), 1, least(int(colspan), {_MAX_COLSPAN})))))"""
 
@@ -101,9 +134,14 @@ _SPANNED_ROWS = f"""
 
 _PLAIN_ROWS = f"transform({_SECTION_ROWS}, tr -> struct(tr AS tr, {_TEXTS} AS cells))"
 
+_WIDENED_ROWS = f"transform({_SECTION_ROWS}, tr -> struct(tr AS tr, ({_OWN_SLOTS}).text AS cells))"
+
+# Only a rowspan makes a row depend on those above it.
 _GRID = rf"""
-    flatten(transform(split(marked, r'(?i)\x00(?=/?t(head|body|foot),)'), section -> transform(
-        filter(IF(section RLIKE r'\x00..,(\d|,\d)', {_SPANNED_ROWS}, {_PLAIN_ROWS}),
+    flatten(transform({_SECTIONS}, section -> transform(
+        filter(CASE WHEN NOT section RLIKE r'\x00..,(\d|,\d)' THEN {_PLAIN_ROWS}
+                    WHEN NOT section RLIKE r'\x00..,\d*,(?!1?>)' THEN {_WIDENED_ROWS}
+                    ELSE {_SPANNED_ROWS} END,
                line -> line.tr RLIKE r'(?i)\x00t[dh],'),
         line -> struct(
             substr(section, 1, 6) RLIKE '(?i)thead,' AS in_thead,

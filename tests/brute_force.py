@@ -27,11 +27,12 @@ class _FirstTable(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.depth, self.is_done = 0, False
+        self.depth, self.is_done, self.open_templates = 0, False, 0
         self.sections, self.row, self.cell = None, None, None
 
     def handle_starttag(self, tag, attrs):
-        if self.is_done:
+        self.open_templates += tag == "template"
+        if self.is_done or self.open_templates:
             return
         if tag == "table":
             self.is_done = self.depth == 1 and self.cell is None
@@ -51,19 +52,21 @@ class _FirstTable(HTMLParser):
                 self.row.append(self.cell)
 
     def handle_endtag(self, tag):
-        if tag == "table" and self.depth:
+        if self.open_templates:
+            self.open_templates -= tag == "template"
+        elif tag == "table" and self.depth:
             self.depth -= 1
             self.is_done |= self.depth == 0
         elif self.depth == 1 and not self.is_done:
-            if tag in ("thead", "tbody", "tfoot"):
+            if tag == self.sections[-1][0]:
                 self.handle_starttag("tbody", [])
             elif tag == "tr":
                 self.row = self.cell = None
-            elif tag in ("td", "th"):
+            elif self.cell and tag == self.cell["tag"]:
                 self.cell = None
 
     def handle_data(self, data):
-        if self.cell and not self.is_done:
+        if self.cell and not self.is_done and not self.open_templates:
             self.cell["text"] += data
 
 

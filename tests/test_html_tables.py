@@ -1,6 +1,7 @@
 """The pages in this module, broken ones included, are made up for the tests."""
 
 import random
+import time
 
 import pytest
 
@@ -81,6 +82,17 @@ CASES = {
         "<table><td colspan=x>a<td colspan=0>b<td data-colspan=4>c<td colspan=2px>d</table>",
         body(["a", "b", "c", "d", "d"]),
     ),
+    "end tag of the other kind of cell": ("<table><tr><td>78</th>.05</td>x<td>a </th></th> b", body(["78.05", "a b"])),
+    "end tag of a section that is not open": ("<table><tr><td>a</thead><td>b</tfoot></caption>c", body(["a", "bc"])),
+    "end tag of the implied body": ("<table><tr><td>a</tbody><td>b", body(["a"], ["b"])),
+    "end tag of a body inside the head": ("<table><thead><td>a</tbody><td>b", [(True, ["a", "b"])]),
+    "stray end tag after a closed cell": ("<table><td>a</td></th>x<td>b", body(["a", "b"])),
+    "nested table after a stray end tag": ("<table><td>a</th><table><td>b</table><td>c", body(["ab", "c"])),
+    "templates": (
+        "</template><template><template></template><table><td>no</table></template>"
+        "<table><td>a<template><td>no</template>b",
+        body(["ab"]),
+    ),
     "cut off in a tag": ('<table><td>a<td class="x', body(["a", None])),
 }
 
@@ -95,6 +107,9 @@ def test_markup(parsed_cases, case):
     assert parsed_cases[case] == CASES[case][1]
 
 
+STRAY_TAGS = ("td", "TH", "tr", "thead", "tbody", "tfoot", "caption", "template")
+
+
 def random_page(chance: random.Random) -> str:
     def maybe(text: str) -> str:
         return chance.choice([text, text.upper(), ""])
@@ -107,7 +122,8 @@ def random_page(chance: random.Random) -> str:
         )
         parts = ["x", " 7 ", "&nbsp;", "<br/>", "<i>y</i>", "<!-- <td> -->", "&lt;tr&gt;", "\n"]
         nested = table(depth + 1) if depth < 2 and chance.random() < 0.05 else ""
-        return f"<{tag}{spans}>{''.join(chance.choices(parts, k=3))}{nested}{maybe(f'</{tag}>')}"
+        stray = f"</{chance.choice(STRAY_TAGS)}> z" if depth == 0 and chance.random() < 0.1 else ""
+        return f"<{tag}{spans}>{''.join(chance.choices(parts, k=3))}{nested}{stray}{maybe(f'</{tag}>')}"
 
     def table(depth: int) -> str:
         text = ""
@@ -136,6 +152,14 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     assert parse(spark, [page]) == [body(*([str(n), "&"] for n in range(20_000)))]
 
 
+def test_column_spans_alone_take_linear_time(spark):
+    page = "<table><tr><td colspan=2 rowspan=1>top" + "<tr><td>a<td>b" * 40_000
+    began = time.perf_counter()
+    assert parse(spark, [page]) == [body(["top", "top"], *[["a", "b"]] * 40_000)]
+    # Folding so many rows into one grid takes minutes.
+    assert time.perf_counter() - began < 45
+
+
 def test_a_tag_with_very_many_attributes(spark):
     assert parse(spark, [f"<table><td {'word a=1 ' * 50_000} colspan=2>x"]) == [body(["x", "x"])]
 
