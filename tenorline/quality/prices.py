@@ -57,7 +57,8 @@ def contradicted_prices(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Settlements that their own line contradicts by over the share ``tolerance``, and by what.
 
     The day's change is measured from the settlement, and the price limits lie evenly around it, so
-    either implies what it should be. Unlike a spike test this needs no later dates.
+    either implies what it should be. Unlike a spike test this needs no later dates. ``evidence`` is
+    ``last_trade``, ``limits`` or ``both``, and ``implied_price`` comes from the first that disagrees.
     """
     sides = F.split("hi_low_limit", "/")
     high, low = (parse_price(F.get(sides, side)) for side in (0, 1))
@@ -65,14 +66,14 @@ def contradicted_prices(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
         "by_last_trade": parse_price("last_price") - parse_price("price_change"),
         "by_limits": F.when(F.size(sides) == 2, (high + low) / 2),
     }
+    trade, limits = (
+        F.when(F.abs(F.col("price") - F.col(implied)) > tolerance * F.abs(implied), F.col(implied))
+        for implied in witnesses
+    )
+    evidence = F.when(limits.isNull(), "last_trade").when(trade.isNull(), "limits").otherwise("both")
     return (
         settlements(lines, witnesses)
-        .selectExpr(
-            *SERIES,
-            "snapshot_date",
-            "price",
-            "coalesce(by_last_trade, by_limits) AS implied_price",
-            "IF(by_last_trade IS NULL, 'limits', 'last_trade') AS evidence",
-        )
-        .where(F.expr("abs(price - implied_price)") > tolerance * F.abs("implied_price"))
+        .withColumns({"implied_price": F.coalesce(trade, limits), "evidence": evidence})
+        .where("implied_price IS NOT NULL")
+        .select(*SERIES, "snapshot_date", "price", "implied_price", "evidence")
     )

@@ -156,6 +156,12 @@ def snapshot(feed: int, day_no: int, version: int, quotes: Iterable[dict]) -> li
     return [{**shared, "row_pos": position, **line} for position, line in enumerate(quotes)]
 
 
+def listed(feed: int, day_no: int, version: int) -> tuple:
+    """The ``folder_listing`` entry of a snapshot."""
+    name = f"{day(day_no)} ~ Combined Output ~ v{version}.csv"
+    return hash((feed, day_no, version)), feed, "outputs_csv", name, False, at(day_no)
+
+
 def lines_of(spark: SparkSession, days: dict[int, list[dict]]) -> DataFrame:
     """The ``quote_rows`` of one feed with one snapshot on each day."""
     rows = [line for day_no, quotes in days.items() for line in snapshot(1, day_no, 1, quotes)]
