@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenorline.keys import CONTRACT, FEED_PRODUCT
 from tenorline.operators.medians import group_medians, with_weighted_median
 from tenorline.operators.quotes import priced
-from tenorline.session import materialize, persisted
+from tenorline.session import Scratch, materialize
 
 _CELL = ["snapshot_date", *CONTRACT]
 
@@ -41,23 +41,15 @@ def feed_bias(settles: DataFrame, sweeps: int = 5) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
-    logs = materialize(settles.where("price > 0").select("feed_id", *_CELL, F.ln("price").alias("y")))
-    cells = logs.groupBy(*_CELL).count().where("count >= 2")
-    sizes = cells.select("count").union(logs.groupBy(*FEED_PRODUCT).count().select("count"))
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-
-    def with_bias(rows: DataFrame, biases: DataFrame) -> DataFrame:
-        return rows.join(biases.hint("shuffle_hash"), list(FEED_PRODUCT))
-
-    # Kept by feed and product, the rows meet their bias in place and are shuffled only for the levels.
-    with persisted(logs.join(cells, _CELL, "left_semi").repartition(*FEED_PRODUCT)) as shared:
+    with Scratch() as scratch:
+        logs = scratch.table(settles.where("price > 0").select("feed_id", *_CELL, F.ln("price").alias("y")))
+        shared = scratch.table(logs.join(logs.groupBy(*_CELL).count().where("count >= 2"), _CELL, "left_semi"))
         offsets = shared.withColumn("bias", F.lit(0.0))
         for _ in range(sweeps):
-            levels = materialize(group_medians(offsets, "level", _CELL, F.expr("y - bias"), largest))
-            residuals = shared.join(levels, _CELL)
-            biases = group_medians(residuals, "bias", FEED_PRODUCT, F.expr("y - level"), largest)
-            offsets = with_bias(shared, biases)
-        error = F.expr("abs(y - level - bias)")
-        noise = group_medians(with_bias(residuals, biases), "noise", [*FEED_PRODUCT, "bias"], error, largest)
+            residuals = shared.join(scratch.table(group_medians(offsets, "level", _CELL, F.expr("y - bias"))), _CELL)
+            biases = scratch.table(group_medians(residuals, "bias", FEED_PRODUCT, F.expr("y - level")))
+            offsets = shared.join(biases, list(FEED_PRODUCT))
+        errors = residuals.join(biases, list(FEED_PRODUCT))
+        noise = group_medians(errors, "noise", [*FEED_PRODUCT, "bias"], F.expr("abs(y - level - bias)"))
         counts = shared.groupBy(*FEED_PRODUCT).agg(F.count("*").alias("n_obs"))
         return materialize(counts.join(noise, list(FEED_PRODUCT)))

@@ -95,14 +95,13 @@ def _unpivoted(measures: DataFrame) -> DataFrame:
 
 def feed_norms(measures: DataFrame) -> DataFrame:
     """What is normal for each feed: the median and a robust spread of every measure."""
-    largest = measures.groupBy("feed_id").count().agg(F.max("count")).first()[0] or 0
     keys = ["feed_id", "measure"]
     values = _unpivoted(measures)
-    centred = values.join(materialize(group_medians(values, "typical", keys, F.col("value"), largest)), keys)
+    centred = values.join(materialize(group_medians(values, "typical", keys, F.col("value"))), keys)
     deviation = F.expr("abs(value - typical)")
     floors = ", ".join(f"'{name}', {floor}D" for name, floor in MEASURES.items())
     spread = f"greatest({_NORMAL_SCALE} * deviation, map({floors})[measure]) AS spread"
-    return group_medians(centred, "deviation", [*keys, "typical"], deviation, largest).selectExpr(
+    return group_medians(centred, "deviation", [*keys, "typical"], deviation).selectExpr(
         *keys, "typical", spread
     )
 

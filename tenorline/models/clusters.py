@@ -1,12 +1,16 @@
 """Typical curve shapes, by k-means on log prices relative to the front month.
 
-One k-means run often ends in a poor local optimum, and restarts on the full table are costly. The
-restarts therefore run on a small weighted sample that favours unusual shapes (Bachem, Lucic and
-Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018). Their best centres only seed
-Lloyd's iterations, which run in Spark over all curves until the centres stand still.
+One k-means run often ends in a poor local optimum. Many runs therefore go side by side, so that each
+pass over the table serves all of them: first to draw their k-means++ seeds, then for Lloyd's
+iterations, during which the costlier half is dropped again and again. Every pass sees every curve.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +19,16 @@ from tenorline.models.factors import front_prices
 
 Centres = list[list[float]]
 
-_CORESET_SIZE = 4096
-_RESTARTS = 20
-_MAX_ITERATIONS = 300
+_PASSES_PER_HALVING = 3
+_MAX_PASSES = 300
+
+
+class _Step(NamedTuple):
+    """One of Lloyd's iterations: the cost of some centres, those that have shapes, and their means."""
+
+    cost: float
+    centres: Centres
+    means: Centres
 
 
 def curve_shapes(settles: DataFrame, length: int = 6) -> DataFrame:
@@ -26,30 +37,23 @@ def curve_shapes(settles: DataFrame, length: int = 6) -> DataFrame:
     return front_prices(settles, length).selectExpr(*PRODUCT_CURVE, f"array({ratios}) AS shape")
 
 
-def train_centres(shapes: DataFrame, k: int = 5, seed: int = 42, tolerance: float = 2e-4) -> Centres:
+def train_centres(shapes: DataFrame, k: int = 5, seed: int = 42, tolerance: float = 2e-4, n_runs: int = 32) -> Centres:
     """Up to ``k`` centres, each within ``tolerance`` of the mean of the shapes nearest to it.
 
-    ``shapes`` is read once per iteration, so pass a stored table.
+    ``shapes`` is read once per pass, so give a stored table. Its partitioning does not matter.
     """
-    overall = _cluster_means(shapes.withColumn("cluster_no", F.lit(0)))
-    if not overall:
-        return []
-    points, weights = _coreset(shapes, overall[0], seed)
-    random = np.random.default_rng(seed)
-    trials = [_weighted_kmeans(points, weights, k, random) for _ in range(_RESTARTS)]
-    centres = sorted(min(trials)[1])
-    for _ in range(_MAX_ITERATIONS):
-        assigned = assign_clusters(shapes, centres)
-        means = _cluster_means(assigned)
-        if len(means) < k:
-            farthest = assigned.agg(F.max(F.struct("distance", "shape"))).first()[0]
-            if farthest.distance > 0:
-                centres = [*(centres[n] for n in means), farthest.shape]
-                continue
-        if all(np.linalg.norm(np.subtract(means[n], centres[n])) <= tolerance for n in means):
-            return [centres[n] for n in means]
-        centres = list(means.values())
-    raise RuntimeError(f"The centres still moved after {_MAX_ITERATIONS} iterations")
+    runs = _seeded(shapes, [[] for _ in range(n_runs)], k, seed)
+    for n_passes in range(1, _MAX_PASSES + 1):
+        if not runs[0]:
+            return []
+        best, *others = sorted(_iterate(shapes, runs))
+        moved = np.linalg.norm(np.subtract(best.means, best.centres), axis=1).max()
+        if not others and moved <= tolerance and len(best.centres) == len(runs[0]):
+            return sorted(best.centres)
+        if n_passes % _PASSES_PER_HALVING == 0:
+            others = others[: len(others) // 2]
+        runs = _seeded(shapes, [step.means for step in (best, *others)], len(runs[0]), seed)
+    raise RuntimeError(f"The centres still moved after {_MAX_PASSES} passes")
 
 
 def assign_clusters(shapes: DataFrame, centres: Centres) -> DataFrame:
@@ -68,49 +72,64 @@ def _squared_distance(centre: list[float]) -> Column:
     return F.expr(" + ".join(f"pow(shape[{n}] - ({x!r}D), 2)" for n, x in enumerate(centre)))
 
 
-def _cluster_means(assigned: DataFrame) -> dict[int, list[float]]:
-    """The mean shape of each cluster that has any, cut short of the digits that vary between runs."""
-    coordinates = assigned.selectExpr("cluster_no", "posexplode(shape) AS (n, x)")
-    means: dict[int, list[float]] = {}
-    for row in sorted(coordinates.groupBy("cluster_no", "n").agg(F.round(F.avg("x"), 9)).collect()):
-        means.setdefault(row.cluster_no, []).append(row[-1])
-    return means
-
-
-def _coreset(shapes: DataFrame, mean: list[float], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of fixed size. Draws are hashes, so partitioning does not change it."""
-    spread = shapes.agg(F.round(F.avg(_squared_distance(mean)), 12)).first()[0] or 1.0
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *PRODUCT_CURVE), 11) + 1) / 2.0**53
-    sample = (
-        shapes.withColumn("importance", 1 + _squared_distance(mean) / spread)
-        .select("shape", "importance", (F.col("importance") / draw).alias("priority"))
-        .orderBy(F.desc("priority"), "shape")
-        .take(_CORESET_SIZE + 1)
-    )
-    threshold = sample.pop().priority if len(sample) > _CORESET_SIZE else 0.0
-    weights = [max(1.0, threshold / row.importance) for row in sample]
-    return np.array([row.shape for row in sample]), np.array(weights)
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, Centres]:
-    """The cost and centres of one k-means++ run on the sample."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return sum((points[:, [n]] - centres[:, n]) ** 2 for n in range(points.shape[1]))
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squares(centres).min(axis=1)
-    cost, distances = odds.sum(), squares(centres)
-    while cost > 0:
-        nearest = distances.argmin(axis=1)
-        membership = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = membership @ points / membership.sum(axis=1, keepdims=True)
-        distances = squares(centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        if cost > previous * (1 - 1e-4):
-            break
-    return float(cost), centres.tolist()
+def _seeded(shapes: DataFrame, runs: list[Centres], k: int, seed: int) -> list[Centres]:
+    """Fill each run up to ``k`` centres, or to all distinct shapes if there are fewer."""
+    while drawn := _draw(shapes, {run: centres for run, centres in enumerate(runs) if len(centres) < k}, seed):
+        runs = [[*centres, drawn[run]] if run in drawn else centres for run, centres in enumerate(runs)]
+    return runs
+
+
+def _draw(shapes: DataFrame, runs: dict[int, Centres], seed: int) -> dict[int, list[float]]:
+    """One shape per run, with odds by its squared distance from the run's centres.
+
+    The draw is a race of exponential times that hashes of the curves decide.
+    """
+    if not runs:
+        return {}
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, leaders = _matrix(batch["shape"]), []
+            times = -np.log(((_matrix(batch["lots"]).view(np.uint64) >> 12) + 0.5) / 2**52)
+            for (run, centres), time in zip(runs.items(), times.T):
+                speed = (_squares(points, centres).min(axis=1) if centres else 1) / time
+                leaders.append({"run": run, "speed": speed.max(), "shape": points[speed.argmax()].tolist()})
+            yield pa.RecordBatch.from_pylist(leaders)
+
+    lots = ", ".join(f"xxhash64(lot, {run}, {len(centres)})" for run, centres in runs.items())
+    drawn = shapes.withColumn("lot", F.xxhash64(F.lit(seed), *PRODUCT_CURVE)).selectExpr("shape", f"array({lots}) lots")
+    leaders = drawn.mapInArrow(race, "run long, speed double, shape array<double>").where("speed > 0")
+    return dict(leaders.groupBy("run").agg(F.max(F.struct("speed", "shape"))["shape"]).collect())
+
+
+def _iterate(shapes: DataFrame, runs: list[Centres]) -> Iterator[_Step]:
+    """Sums are cut short of the digits that depend on their order."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per run and cluster: the number of shapes, their cost, and the sum of each coordinate.
+        sums = np.zeros((len(runs), len(runs[0]), 2 + len(runs[0][0])))
+        for batch in batches:
+            points = _matrix(batch["shape"])
+            for total, centres in zip(sums, runs):
+                squares = _squares(points, centres)
+                members = squares.argmin(axis=1) == np.arange(len(centres))[:, None]
+                total += members @ np.column_stack([np.ones(len(points)), squares.min(axis=1), points])
+        yield pa.record_batch([*np.indices(sums.shape).reshape(3, -1), sums.ravel()], ["run", "cluster", "n", "sum"])
+
+    partial = shapes.select("shape").mapInArrow(add_up, "run long, cluster long, n long, sum double")
+    totals: dict[int, dict[int, list[float]]] = defaultdict(lambda: defaultdict(list))
+    for run, cluster, _, total in sorted(partial.groupBy("run", "cluster", "n").sum("sum").collect()):
+        totals[run][cluster].append(total)
+    for run, clusters in totals.items():
+        used = {cluster: sums for cluster, sums in clusters.items() if sums[0]}
+        means = [[round(x / size, 9) for x in coordinates] for size, _, *coordinates in used.values()]
+        cost = sum(sums[1] for sums in used.values())
+        yield _Step(float(f"{cost:.9g}"), [runs[run][cluster] for cluster in used], means)
+
+
+def _squares(points: np.ndarray, centres: Centres) -> np.ndarray:
+    return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.functions.numbers import sorted_median
-
-# Groups up to this many values are sorted in memory, at eight bytes a value.
-SMALL_GROUP = 500_000
 _SKETCH_ACCURACY = 10_000
 
 
@@ -24,20 +20,14 @@ def with_weighted_median(
     return tallies.withColumn("_excess", excess).withColumn(name, (lower + upper) / 2).drop("_excess")
 
 
-def group_medians(
-    rows: DataFrame, name: str, keys: Sequence[str], value: Column, largest_group: int
-) -> DataFrame:
+def group_medians(rows: DataFrame, name: str, keys: Sequence[str], value: Column) -> DataFrame:
     """One row per group with the exact median of ``value``. Keys and values must not be null.
 
-    ``largest_group`` is the measured size of the largest group. Beyond ``SMALL_GROUP``, a mergeable
-    sketch first brackets each median. Values outside the bracket are moved to its ends, which keeps
-    the median and lets all but a thousandth of a group collapse before it is shuffled and sorted.
+    ``rows`` is read twice. A mergeable sketch first brackets each median. Values outside the bracket
+    are moved to its ends, which keeps the median and lets all but a thousandth of a large group
+    collapse before it is shuffled and sorted.
     """
     values = rows.select(*keys, value.alias("_value"))
-    if largest_group <= SMALL_GROUP:
-        lists = values.groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_values"))
-        return lists.select(*keys, sorted_median(F.col("_values")).alias(name))
-
     margin = 4 / _SKETCH_ACCURACY
     sketched = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     # In a small group the margin is less than one row, so its whole range is the bracket.

@@ -37,15 +37,14 @@ def test_blocked_ordering_equals_a_window(events, block_size):
     )
 
 
-@pytest.mark.parametrize("largest_group", [0, medians.SMALL_GROUP + 1], ids=["sorted", "bracketed"])
-def test_medians_are_exact(spark, largest_group):
+def test_medians_are_exact(spark):
     chance = random.Random(9)
     rows = [(size, chance.gauss(0, 1)) for size in (1, 2, 7, 10_001, 60_000) for _ in range(size)]
     rows += [(-1, float(n % 2)) for n in range(30_000)] + [(-2, 4.5)] * 20_000
     values = frame(spark, "key int, x double", rows).repartition(8)
     groups = grouped(records(values), "key").items()
     expected = sorted((key, statistics.median(row["x"] for row in group)) for (key,), group in groups)
-    assert tuples(medians.group_medians(values, "m", ["key"], F.col("x"), largest_group)) == expected
+    assert tuples(medians.group_medians(values, "m", ["key"], F.col("x"))) == expected
 
 
 def test_repeated_cells_are_found_across_blocks(spark, odd_dir, monkeypatch):

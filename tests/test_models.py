@@ -11,7 +11,6 @@ from tenorline.models import anomalies, clusters
 from tenorline.models.factors import curve_factors
 from tenorline.models.forecast import evaluate_forecast, trading_features, with_forecast
 from tenorline.models.tail import extend_tail
-from tenorline.operators import medians
 from tenorline.queries import analytics, models
 from tenorline.queries.wiring import read_settlements
 from tenorline.session import materialize
@@ -66,8 +65,7 @@ def test_feed_bias(spark, data_dir):
     assert_same_rows(analytics.feed_bias(spark, data_dir), polished(data_dir, sweeps=5))
 
 
-def test_feed_bias_with_groups_too_large_to_sort(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(medians, "SMALL_GROUP", 1)
+def test_feed_bias_with_fewer_sweeps(spark, odd_dir):
     assert_same_rows(feed_bias(read_settlements(spark, odd_dir), sweeps=2), polished(odd_dir, 2))
 
 
@@ -155,8 +153,7 @@ def test_shape_clusters(spark, data_dir, store):
     assert_good_clusters(rows, store.load_model("curve_shapes"))
 
 
-def test_clusters_from_a_small_sample_are_good_and_repeatable(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(clusters, "_CORESET_SIZE", 200)
+def test_clusters_are_good_and_equal_for_any_partitioning(spark, sample_dir):
     shapes = materialize(clusters.curve_shapes(read_settlements(spark, sample_dir)))
     centres = clusters.train_centres(shapes)
     assert_good_clusters(records(clusters.assign_clusters(shapes, centres)), centres)
