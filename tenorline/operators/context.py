@@ -16,9 +16,9 @@ def report_dates(curves: DataFrame) -> DataFrame:
     return curves.where("tenor = 0").select(*FEED_DATE, "collected_date")
 
 
-def date_ranges(history: DataFrame) -> DataFrame:
-    """The first and last collected date in each feed's history."""
-    return history.groupBy("feed_id").agg(
+def date_ranges(history: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
+    """The first and last collected date in each feed's history, or in finer parts of it."""
+    return history.groupBy(*keys).agg(
         F.min("collected_date").alias("first_date"), F.max("collected_date").alias("last_date")
     )
 
@@ -34,8 +34,13 @@ def history_context(
     history: DataFrame, catalog: DataFrame, spec: CurveSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The context lines of every feed that has a history."""
+    return range_context(date_ranges(history), catalog, spec)
+
+
+def range_context(ranges: DataFrame, catalog: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
+    """``history_context`` from each feed's ``date_ranges``."""
     dates = {"First Date in File": "first_date", "Last Date in File": "last_date"}
-    return _context(date_ranges(history), ["feed_id"], dates, catalog, spec)
+    return _context(ranges, ["feed_id"], dates, catalog, spec)
 
 
 def _context(

@@ -32,7 +32,10 @@ class SharedPath:
     def children(self) -> list[str]:
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, because fetching the names one by one takes three round trips each.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        joined = getattr(self._spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

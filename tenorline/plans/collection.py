@@ -47,11 +47,11 @@ def archive_pages(captures: DataFrame, listing: DataFrame, store: Store) -> Parq
         .selectExpr("feed_id", "snapshot_date AS capture_date", "label AS metric_id", "version_no")
     )
     if archive.exists():
-        held = archive.read(archive.partitions_of(new))
+        held = archive.read_around(new)
         new = new.join(held, "capture_id", "left_anti")
         taken = taken.unionByName(held.select(*taken.columns))
 
-    # The captures are numbered without their text, which joins them only for the write.
+    # The captures are numbered without their text, which moves once, to join them for the write.
     numbered = assign_versions(new.drop("html"), taken, keys, "collected_at", "capture_id")
     name = versioned_name("capture_date", "metric_id", "version_no", F.lit("txt"))
     rows = numbered.join(captures.select("capture_id", "html"), "capture_id").select(
@@ -132,7 +132,7 @@ def _snapshot_column_name(name: Column) -> Column:
 def latest_snapshots(dates: DataFrame, store: Store) -> DataFrame:
     """The highest version that the store has written for each feed and date of ``dates``."""
     register = store.table("run_versions")
-    versions = latest_versions(register.read(register.partitions_of(dates)))
+    versions = latest_versions(register.read_around(dates))
     return versions.join(dates, list(FEED_DATE), "left_semi")
 
 

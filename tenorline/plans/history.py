@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenorline.functions.names import iso_date
 from tenorline.keys import FEED_DATE, SNAPSHOT
 from tenorline.operators.columns import conform_to_template
-from tenorline.operators.context import history_context
+from tenorline.operators.context import date_ranges, range_context
 from tenorline.operators.history import HISTORY_KEYS, as_history, rows_of_files, stack_history
 from tenorline.operators.schema_checks import (
     assess_recovery,
@@ -22,10 +22,9 @@ from tenorline.sinks.parquet_table import ParquetTable, SchemaMismatchError
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
 from tenorline.sinks.text_files import csv_lines, write_text_files
+from tenorline.sources.csv_files import read_published_curves
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
-_CONTEXT_BUCKETS = 16
-
 
 def gate_files(
     files: DataFrame, template: Sequence[str], store: Store, spec: CurveSpec = DEFAULT_SPEC
@@ -46,6 +45,11 @@ def run_history(
     return history
 
 
+def run_history_on_folder(source: str, publisher: Publisher, store: Store) -> DataFrame:
+    """``run_history`` from the daily files that were published to ``source``."""
+    return run_history(*read_published_curves(store.spark, source, publisher.spec), publisher, store)
+
+
 def recover_curves(
     files: DataFrame,
     rows: DataFrame,
@@ -83,9 +87,12 @@ def merge_curves(
         raise SchemaMismatchError(f"The batch differs from a curve in {sorted(different)}")
     history = store.table("history")
     with persisted(curves):
-        dates = curves.select(*FEED_DATE).distinct()
-        history.replace(as_history(curves, spec), dates)
-        refresh_context(history.read(), dates, catalog, store, spec)
+        rows, dates = as_history(curves, spec), curves.select(*FEED_DATE).distinct()
+        run_together(
+            store.spark,
+            partial(history.replace, rows, dates),
+            partial(refresh_context, rows, dates, catalog, store, spec),
+        )
     return history
 
 
@@ -93,7 +100,7 @@ def start_history(
     rows: DataFrame, catalog: DataFrame, store: Store, spec: CurveSpec = DEFAULT_SPEC
 ) -> None:
     """Store ``rows``, as made by ``history_by_origin``, unless the store's history has begun."""
-    history, context = store.table("history"), store.table("history_context")
+    history = store.table("history")
     started = history.path / "_STARTED"
     if started.exists():
         return
@@ -101,19 +108,19 @@ def start_history(
         run_together(
             store.spark,
             partial(history.overwrite, rows),
-            partial(context.overwrite, _with_bucket(history_context(rows, catalog, spec))),
+            partial(refresh_context, rows, rows.select(*FEED_DATE).distinct(), catalog, store, spec),
         )
     started.create()
 
 
-def refresh_context(
-    history: DataFrame, touched: DataFrame, catalog: DataFrame, store: Store, spec: CurveSpec
-) -> None:
-    """Replace the stored context of the ``touched`` feeds. A feed without history loses it."""
-    feeds = touched.select("feed_id").distinct()
-    context = history_context(history, catalog, spec).join(feeds, "feed_id", "left_semi")
-    store.table("history_context").replace(_with_bucket(context), _with_bucket(feeds))
+def refresh_context(rows: DataFrame, dates: DataFrame, catalog: DataFrame, store: Store, spec: CurveSpec) -> None:
+    """Bring the stored context up to date for history ``rows`` that replace some feeds' ``dates``.
 
-
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("feed_bucket", F.pmod(F.xxhash64("feed_id"), F.lit(_CONTEXT_BUCKETS)))
+    The history itself is not read: ``history_dates`` has the range of collected dates for each feed and
+    date. A feed without history loses its context.
+    """
+    summary, feeds = store.table("history_dates"), dates.select("feed_id").distinct()
+    summary.replace(date_ranges(rows, FEED_DATE), dates)
+    ends = (F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+    ranges = summary.read_around(feeds).groupBy("feed_id").agg(*ends).join(feeds, "feed_id", "left_semi")
+    store.table("history_context").replace(range_context(ranges, catalog, spec), feeds)

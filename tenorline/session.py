@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.paths import SharedPath
 
+PARSE_TASKS = "spark.tenorline.parseTasks"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -68,11 +70,15 @@ class Scratch:
         while self._folders:
             self._folders.pop().remove()
 
+    def folder(self, spark: SparkSession) -> SharedPath:
+        folder = SharedPath(spark, new_shared_folder(spark, "scratch"))
+        self._folders.append(folder)
+        return folder
+
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and read them back."""
         spark = rows.sparkSession
-        folder = SharedPath(spark, new_shared_folder(spark, "scratch"))
-        self._folders.append(folder)
+        folder = self.folder(spark)
         rows.write.parquet(str(folder))
         folder.remove_on_exit()
         return spark.read.schema(rows.schema).parquet(str(folder))
@@ -96,18 +102,17 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(documents: DataFrame, unique_id: str) -> DataFrame:
-    """Deal freshly read pages or files out to all cores, if they lie in too few splits to use half.
+    """Deal freshly read pages or files out to as many tasks as the setting ``PARSE_TASKS`` says, if it is set.
 
-    Such texts compress so well that a small table would be parsed by one or two tasks. A large one
-    has enough splits and is not shuffled.
+    Such texts compress so well that a table of few row groups would be parsed by one or two tasks. A
+    large table has enough splits, and is better off without this shuffle.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    is_cramped = 2 * documents.rdd.getNumPartitions() <= cores
-    return documents.repartition(cores, unique_id) if is_cramped else documents
+    n_tasks = documents.sparkSession.conf.get(PARSE_TASKS, None)
+    return documents.repartition(int(n_tasks), unique_id) if n_tasks else documents
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), 16)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

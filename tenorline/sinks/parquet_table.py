@@ -1,34 +1,57 @@
 """A partitioned Parquet table whose rows can be added and replaced by key.
 
-Only the partitions that a change touches are read and rewritten. One job at a time may write.
+Tables grow with the number of feeds, so they are partitioned by a bucket of feeds first, and mostly by
+date below that. Only the partitions that a change touches are listed, read and rewritten. One job at
+a time may write.
 """
 
 import json
 import logging
 import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorline.paths import SharedPath
-from tenorline.session import persisted
+from tenorline.session import persisted, run_together
 
 _log = logging.getLogger(__name__)
 
-_SCHEMA_FILE = "_schema.json"
+BUCKET = "feed_bucket"
+
+_DEFINITION = "_table.json"
 _PENDING = "_pending"
 _READY, _INSTALLED = "_READY", "_INSTALLED"
 
+# A bucket and, if the table has a partition column, its value; both as text.
+Partition = tuple[str, ...]
+
 
 class SchemaMismatchError(ValueError):
     """A batch does not have the columns of the table."""
 
 
+@dataclass(frozen=True)
+class FeedBuckets:
+    """Runs of ``width`` feed ids share a bucket, and wrap around after ``most`` buckets.
+
+    A small installation thus has few folders, and a large one as many as allowed.
+    """
+
+    width: int = 64
+    most: int = 1024
+
+    def of_feed(self) -> Column:
+        return F.expr(f"int(pmod(feed_id DIV {self.width}, {self.most}))")
+
+
 class ParquetTable:
-    """The first write fixes the schema. Neither ``feed_id`` nor the partition value may be null.
+    """The first write fixes the schema and the buckets. Neither ``feed_id`` nor the partition value may be null.
 
     ``partition_by`` is a date or integer with few values, such as one per day. Inside a partition,
     rows are sorted and split into files by ``order_by``, so a busy day or feed has many writers.
@@ -38,71 +61,77 @@ class ParquetTable:
         self,
         spark: SparkSession,
         path: str,
-        partition_by: str,
+        partition_by: str | None,
         order_by: Sequence[str] = ("feed_id",),
         rows_per_file: int = 4_000_000,
+        buckets: FeedBuckets = FeedBuckets(),
     ):
         self.spark = spark
         self.path = SharedPath(spark, path)
-        self.partition_by = partition_by
-        self._order = [partition_by, *order_by]
+        self._levels = [BUCKET, partition_by] if partition_by else [BUCKET]
+        self._order = [*self._levels, *order_by]
         self._rows_per_file = rows_per_file
+        self._first_buckets = buckets
 
     def exists(self) -> bool:
-        return (self.path / _SCHEMA_FILE).exists()
+        return (self.path / _DEFINITION).exists()
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads((self.path / _SCHEMA_FILE).read_text()))
+        return StructType.fromJson(self._definition["schema"])
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the folders of the others are not even listed."""
-        schema, stored = self.schema, self._stored_partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        if not wanted:
-            return self._blank_rows(schema, [])
-        folders = [f"{self.path}/{self.partition_by}={value}" for value in sorted(wanted)]
-        reader = self.spark.read.schema(schema).option("basePath", str(self.path))
-        return reader.parquet(*folders).where("feed_id IS NOT NULL").to(schema)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to."""
+        return self._read(self._stored() if partitions is None else self._stored_among(partitions))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        return self.read(self.partitions_of(rows))
+
+    def read_onwards(self, rows: DataFrame) -> DataFrame:
+        """Like ``read_around``, with all later dates of the same buckets."""
+        first = dict(sorted(self.partitions_of(rows), reverse=True))
+        return self._read({(bucket, date) for bucket, date in self._stored(first) if date >= first[bucket]})
+
+    def read_buckets(self, rows: DataFrame) -> DataFrame:
+        """Like ``read_around``, with all other dates of the same buckets."""
+        return self._read(self._stored(partition[0] for partition in self.partitions_of(rows)))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
         return set(self._sizes(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows that are known to be new, in one pass; for rows too bulky to cache."""
+        """Append rows that are known to be new from the tasks that hold them; for rows too bulky to move."""
         self._prepare(rows)
-        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*self._order)
-        arranged.write.parquet(str(self.path), "append", self.partition_by)
+        arranged = self._bucketed(rows).sortWithinPartitions(*self._order)
+        arranged.write.parquet(str(self.path), "append", self._levels)
 
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` their partition does not hold yet."""
         self._prepare(rows)
         with persisted(rows):
-            if self._stored_partitions():
-                held = self.read(self.partitions_of(rows)).select(*key)
-                rows = rows.join(held, list(key), "left_anti")
+            if _values_in(self.path, BUCKET):
+                rows = rows.join(self.read_around(rows).select(*key), list(key), "left_anti")
             self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self._prepare(rows)
-        self._write(rows, "overwrite", self._stored_partitions())
+        self._write(rows, "overwrite", self._stored())
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match one of ``keys``, and put ``rows`` in their place.
 
-        ``keys`` includes the partition column and covers all of ``rows``. A key without rows ends
-        up empty. Rewritten partitions also carry the rows of other keys, which a failed commit must
-        not lose: they are staged first, and the next write finishes an interrupted installation.
+        ``keys`` includes the feed and the partition column, and covers all of ``rows``. A key without
+        rows ends up empty. Rewritten partitions also carry the rows of other keys, which a failed commit
+        must not lose: they are staged first, and the next write finishes an interrupted installation.
         """
         self._prepare(rows)
-        stored = self._stored_partitions()
-        touched = stored & self.partitions_of(keys) if stored else set()
+        touched = self._stored_among(self.partitions_of(keys)) if _values_in(self.path, BUCKET) else set()
         if not touched:
             self._write(rows, "overwrite")
             return
-        others = self.read(touched).join(keys, keys.columns, "left_anti")
+        others = self._read(touched).join(keys, keys.columns, "left_anti")
         staged = self.path / _PENDING / uuid.uuid4().hex
         others.unionByName(rows).write.parquet(str(staged))
         (staged / _READY).create(json.dumps(sorted(touched)))
@@ -119,11 +148,16 @@ class ParquetTable:
                 self._install(staged)
                 (staged / _INSTALLED).create()
 
+    @cached_property
+    def _definition(self) -> dict:
+        return json.loads((self.path / _DEFINITION).read_text())
+
     def _prepare(self, rows: DataFrame) -> None:
         if not self.exists():
-            if self._stored_partitions():
-                raise FileExistsError(f"{self.path} holds data that is not a table of this library")
-            (self.path / _SCHEMA_FILE).create(rows.schema.toNullable().json())
+            if any(not name.startswith(("_", ".")) for name in self.path.children()):
+                raise FileExistsError(f"{self.path} holds data that is not a table of this layout")
+            definition = {"schema": rows.schema.toNullable().jsonValue(), "buckets": asdict(self._first_buckets)}
+            (self.path / _DEFINITION).create(json.dumps(definition))
         expected, offered = self.schema.simpleString(), rows.schema.simpleString()
         if offered != expected:
             raise SchemaMismatchError(f"{self.path} has {expected}, but the batch has {offered}")
@@ -131,39 +165,52 @@ class ParquetTable:
 
     def _install(self, staged: SharedPath) -> None:
         rows = self.spark.read.schema(self.schema).parquet(str(staged))
-        self._write(rows, "overwrite", json.loads((staged / _READY).read_text()))
+        self._write(rows, "overwrite", set(map(tuple, json.loads((staged / _READY).read_text()))))
 
-    def _write(self, rows: DataFrame, mode: str, must_replace: Collection[str] = ()) -> None:
-        schema = self.schema
+    def _write(self, rows: DataFrame, mode: str, must_replace: Collection[Partition] = ()) -> None:
         with persisted(rows):
-            sizes = self._sizes(rows)
-            # Dynamic overwrite skips a partition without rows, so one that empties gets a blank row.
-            if emptied := sorted(set(must_replace) - set(sizes)):
-                rows = rows.unionByName(self._blank_rows(schema, emptied))
-            elif not sizes:
-                return
-            writers = max(
-                math.ceil(sum(sizes.values()) / self._rows_per_file),
-                min(len(sizes) + len(emptied), self.spark.sparkContext.defaultParallelism),
-            )
-            (
-                rows.to(schema)
-                .repartitionByRange(writers, *self._order)
-                .sortWithinPartitions(*self._order)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(str(self.path), mode, self.partition_by)
-            )
-
-    def _sizes(self, rows: DataFrame) -> dict[str, int]:
-        counts = rows.groupBy(self.partition_by).count()
-        return dict(counts.selectExpr(f"string({self.partition_by})", "count").collect())
-
-    def _stored_partitions(self) -> set[str]:
-        prefix = f"{self.partition_by}="
-        return {name.removeprefix(prefix) for name in self.path.children() if name.startswith(prefix)}
-
-    def _blank_rows(self, schema: StructType, partitions: Sequence[str]) -> DataFrame:
-        """One row for each partition that is null in all other columns; ``read`` hides these."""
-        value_type = schema[self.partition_by].dataType.simpleString()
-        values = F.lit(list(partitions)).cast(f"array<{value_type}>")
-        return self.spark.tvf.explode(values).toDF(self.partition_by).to(schema)
+            if sizes := self._sizes(rows):
+                writers = max(
+                    math.ceil(sum(sizes.values()) / self._rows_per_file),
+                    min(len(sizes), self.spark.sparkContext.defaultParallelism),
+                )
+                (
+                    self._bucketed(rows.to(self.schema))
+                    .repartitionByRange(writers, *self._order)
+                    .sortWithinPartitions(*self._order)
+                    .write.option("partitionOverwriteMode", "dynamic")
+                    .parquet(str(self.path), mode, self._levels)
+                )
+        # Dynamic overwrite skips a partition without rows, so one that empties gets a file without rows.
+        if emptied := set(must_replace) - set(sizes):
+            nothing = self._read([]).drop(*self._levels)
+            run_together(self.spark, *(partial(nothing.write.parquet, self._folder(p), "overwrite") for p in emptied))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        buckets = FeedBuckets(**self._definition["buckets"]) if self.exists() else self._first_buckets
+        return rows.withColumn(BUCKET, buckets.of_feed())
+
+    def _sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        counts = self._bucketed(rows).groupBy(*(F.col(level).cast("string") for level in self._levels)).count()
+        return {row[:-1]: row[-1] for row in counts.collect()}
+
+    def _read(self, partitions: Iterable[Partition]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
+        return reader.parquet(*map(self._folder, sorted(partitions))).to(self.schema)
+
+    def _folder(self, partition: Partition) -> str:
+        return "/".join([str(self.path), *(f"{level}={value}" for level, value in zip(self._levels, partition))])
+
+    def _stored(self, buckets: Iterable[str] | None = None) -> set[Partition]:
+        present = _values_in(self.path, BUCKET)
+        wanted = present if buckets is None else present.intersection(buckets)
+        if len(self._levels) == 1:
+            return {(bucket,) for bucket in wanted}
+        return {(b, value) for b in wanted for value in _values_in(self.path / f"{BUCKET}={b}", self._levels[1])}
+
+    def _stored_among(self, partitions: Collection[Partition]) -> set[Partition]:
+        return self._stored(partition[0] for partition in partitions).intersection(partitions)
+
+
+def _values_in(folder: SharedPath, level: str) -> set[str]:
+    return {name.removeprefix(f"{level}=") for name in folder.children() if name.startswith(f"{level}=")}

@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.paths import SharedPath
-from tenorline.sinks.parquet_table import ParquetTable
+from tenorline.sinks.parquet_table import FeedBuckets, ParquetTable
 
 # Rows that hold a whole page or file are about a thousand times larger than the others.
 _DOCUMENTS_PER_FILE = 20_000
 
-# Per table: the partition column, the order inside a partition and, if unusual, the rows per file.
+# Per table: the partition column below the feed bucket, the order inside a partition and, if unusual, the rows per file.
 _LAYOUTS = {
     "page_archive": ("capture_date", ["feed_id", "capture_id"], _DOCUMENTS_PER_FILE),
     "run_versions": ("snapshot_date", ["feed_id"]),
+    "finished_dates": (None, ["feed_id", "snapshot_date"]),
     "loaded_quotes": ("snapshot_date", ["feed_id", "file_id", "row_pos"]),
     "refused_files": ("delivery_date", ["feed_id", "file_id"], _DOCUMENTS_PER_FILE),
     "quote_faults": ("snapshot_date", ["feed_id", "version_no", "row_pos"]),
@@ -22,7 +23,8 @@ _LAYOUTS = {
     "settlements": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
     "price_intervals": ("month_rank", ["feed_id", "metric_id", "from_date", "from_version"]),
     "history": ("snapshot_date", ["feed_id", "origin", "row_pos"]),
-    "history_context": ("feed_bucket", ["feed_id", "pos"]),
+    "history_dates": (None, ["feed_id", "snapshot_date"]),
+    "history_context": (None, ["feed_id", "pos"]),
     "curve_cells": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
     "daily_curves": ("snapshot_date", ["feed_id", "tenor"]),
     "daily_context": ("snapshot_date", ["feed_id", "pos"]),
@@ -30,26 +32,33 @@ _LAYOUTS = {
     "delivered_history": ("snapshot_date", ["feed_id", "tenor"]),
     "page_quotes": ("capture_date", ["feed_id", "collected_at", "metric_id", "row_pos"]),
     "pages_without_table": ("capture_date", ["feed_id", "capture_id"]),
-    "price_board": ("month_rank", ["feed_id", "metric_id"]),
+    "price_board": (None, ["feed_id", "metric_id", "month_rank"]),
     "arrival_tallies": ("landed_date", ["feed_id", "hour_start", "version_no"]),
     "hourly_arrivals": ("landed_date", ["feed_id", "hour_start"]),
     "price_cells": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
+    "closing_prices": ("month_start", ["feed_id", "metric_id", "month_rank"]),
     "price_alerts": ("snapshot_date", ["feed_id", "metric_id", "month_rank"]),
 }
 
 
 @dataclass(frozen=True)
 class Store:
-    """A root folder that all executors can reach. Give each streaming job one of its own."""
+    """A root folder that all executors can reach. Give each streaming job one of its own.
+
+    ``buckets`` applies to the tables that do not exist yet.
+    """
 
     spark: SparkSession
     root: str
+    buckets: FeedBuckets = FeedBuckets()
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def table(self, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, self.path(name), *_LAYOUTS[name])
+        # The archive is never rewritten, and every task adds to it, so buckets would only splinter its files.
+        buckets = FeedBuckets(most=1) if name == "page_archive" else self.buckets
+        return ParquetTable(self.spark, self.path(name), *_LAYOUTS[name], buckets=buckets)
 
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Replace a report that describes the latest run only."""

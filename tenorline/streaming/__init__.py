@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as lines, files and pages arrive.
 
 A correction may arrive weeks after its date, so no job has a watermark. What must be remembered is
-kept in tables partitioned by date, and a batch reads only the dates it touches. Every batch can be
-replayed, so results do not depend on arrival order, batch boundaries or restarts.
+kept in tables partitioned by feed bucket and date, and a batch reads only what it touches. Every batch
+can be replayed, so results do not depend on arrival order, batch boundaries or restarts.
 """

@@ -36,7 +36,7 @@ def start_arrival_monitor(
         with persisted(tally_lines(batch, _HOUR, tests).withColumn("batch_id", batch_no)) as new:
             tallies.add_missing(new, ["batch_id", *LINE_BLOCK, *_HOUR])
             hours = new.select(*_FEED_HOUR).distinct()
-            so_far = tallies.read(tallies.partitions_of(new)).join(hours, _FEED_HOUR, "left_semi")
+            so_far = tallies.read_around(new).join(hours, _FEED_HOUR, "left_semi")
             totals = [F.sum(count).alias(count) for count in ("n_delivered", *tests)]
             blocks = count_tallied(so_far, _HOUR, tests)
             hourly.replace(blocks.groupBy(*_FEED_HOUR).agg(*totals), hours)

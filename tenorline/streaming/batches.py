@@ -51,6 +51,6 @@ def merge_cells(
     versions = touched
     if table.exists():
         table.recover()
-        stored = table.read(table.partitions_of(touched)).join(touched, list(FEED_DATE), "left_semi")
+        stored = table.read_around(touched).join(touched, list(FEED_DATE), "left_semi")
         known, versions = known.unionByName(stored), versions.union(stored.select(*SNAPSHOT))
     return of_snapshots(last_per_contract(known, SNAPSHOT, values), latest_versions(versions))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorline.keys import FEED_DATE, LINE, SNAPSHOT
-from tenorline.operators.columns import conform_to_template, from_display_names
+from tenorline.operators.columns import conform_to_template
 from tenorline.operators.context import daily_context
 from tenorline.operators.curves import CELL_FIELDS, build_curves, pivot_cells, trim_curves
 from tenorline.operators.quotes import IS_CONTRACT, QUOTE_FIELDS, latest_versions
@@ -74,15 +74,19 @@ def start_delivered_history(
     def winners_among(accepted: DataFrame) -> DataFrame:
         rivals = accepted.select(*FEED_DATE, *_FILE_RANKING)
         if chosen.exists():
-            rivals = rivals.unionByName(chosen.read(chosen.partitions_of(accepted)))
+            rivals = rivals.unionByName(chosen.read_around(accepted))
         return accepted.join(best_per_date(rivals, _FILE_RANKING), "file_id", "left_semi")
 
     def take_in(accepted: DataFrame) -> None:
         with persisted(winners_among(accepted)) as winners:
             touched = winners.select(*FEED_DATE)
             curves = trim_curves(build_curves(snapshot_lines(winners, keys), keys, spec), keys, spec)
-            history.replace(conform_to_template(curves, template, [*keys, "tenor"], spec), touched)
-            refresh_context(from_display_names(history.read(), spec), touched, catalog, store, spec)
+            with persisted(curves):
+                run_together(
+                    store.spark,
+                    partial(history.replace, conform_to_template(curves, template, [*keys, "tenor"], spec), touched),
+                    partial(refresh_context, curves, touched, catalog, store, spec),
+                )
             chosen.replace(best_per_date(winners, _FILE_RANKING), touched)
 
     def on_batch(batch: DataFrame, _: int) -> None:

@@ -17,8 +17,8 @@ def start_page_quotes(
 ) -> StreamingQuery:
     """Append to the tables ``page_quotes`` and ``pages_without_table``.
 
-    Copies of a page share its capture time, so however late one comes, only that day's partition is
-    searched for it.
+    Copies of a page share its capture time, so however late one comes, only the partition of its feed
+    and day is searched for it.
     """
     quotes, set_aside = store.table("page_quotes"), store.table("pages_without_table")
 

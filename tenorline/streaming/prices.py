@@ -1,6 +1,6 @@
 """A board of latest prices, and alerts on sharp moves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,17 +49,24 @@ def start_price_alerts(
     """Keep the table ``price_alerts`` at the moves beyond ``limit`` that stand after corrections.
 
     A change can affect a contract's next priced date, however much later that is. A feed's alerts
-    are therefore decided again from its earliest touched date on; usually that is only today.
+    are therefore decided again from its earliest touched date on; usually that is only today. The
+    price before may be of any age too. It is sought in that date's month and in ``closing_prices``,
+    which has each contract's last price of every calendar month.
     """
-    cells, alerts = store.table("price_cells"), store.table("price_alerts")
+    cells, closings, alerts = (store.table(name) for name in ("price_cells", "closing_prices", "price_alerts"))
 
     def on_batch(batch: DataFrame, _: int) -> None:
         with persisted(latest_versions(batch)) as touched:
             dates = touched.select(*FEED_DATE)
             cells.replace(merge_cells(batch, touched, cells, ["price"]), dates)
             since = dates.groupBy("feed_id").agg(F.min("snapshot_date").alias("since"))
-            prices = priced(cells.read().where(IS_CONTRACT)).join(since, "feed_id")
-            with persisted(_recent_prices(prices)) as recent:
+            months = dates.select("feed_id", _month_start()).distinct()
+            stored = cells.read_onwards(months.toDF(*FEED_DATE))
+            prices = priced(stored.where(IS_CONTRACT)).select(*SERIES, "snapshot_date", "price")
+            closed = _last_prices(prices, _month_start()).join(months, months.columns, "left_semi")
+            closings.replace(closed.select(*prices.columns, "month_start"), months)
+            earlier = closings.read_buckets(months)
+            with persisted(_recent_prices(prices.union(earlier.drop("month_start")).join(since, "feed_id"))) as recent:
                 open_dates = recent.where("is_open").select(*FEED_DATE).union(dates).distinct()
                 alerts.replace(sharp_moves(recent, limit), open_dates)
 
@@ -67,14 +74,16 @@ def start_price_alerts(
     return start_job(needed, store, "price_alerts", on_batch, interval)
 
 
+def _month_start() -> Column:
+    return F.trunc("snapshot_date", "month").alias("month_start")
+
+
+def _last_prices(prices: DataFrame, period: Column) -> DataFrame:
+    last = (F.max("snapshot_date").alias("snapshot_date"), F.max_by("price", "snapshot_date").alias("price"))
+    return prices.groupBy(*SERIES, period).agg(*last)
+
+
 def _recent_prices(prices: DataFrame) -> DataFrame:
     """The prices from ``since`` on, and of the earlier ones only each contract's last."""
     open_date = F.expr("IF(snapshot_date >= since, snapshot_date, NULL) AS open_date")
-    return (
-        prices.groupBy(*SERIES, open_date)
-        .agg(
-            F.max("snapshot_date").alias("snapshot_date"),
-            F.max_by("price", "snapshot_date").alias("price"),
-        )
-        .withColumn("is_open", F.isnotnull("open_date"))
-    )
+    return _last_prices(prices, open_date).withColumn("is_open", F.isnotnull("open_date"))

@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at each size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,9 +50,8 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
+def as_on_a_cluster(spark):
     """Give small inputs the plans of large ones."""
-    monkeypatch.setattr("tenorline.sources.tables.spread", lambda documents, _: documents)
     with session_settings(spark, CLUSTER_LIKE):
         yield
 

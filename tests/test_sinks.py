@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tenorline.sinks.parquet_table import ParquetTable, SchemaMismatchError
+from tenorline.sinks.parquet_table import FeedBuckets, ParquetTable, SchemaMismatchError
 from tenorline.sinks.text_files import csv_lines, write_text_files
 from tests.support import day, file_contents, frame, stopping_at, tuples
 
@@ -27,10 +27,10 @@ def texts(table: ParquetTable) -> str:
 
 
 def test_replace_changes_only_its_keys_and_their_partitions(spark, table):
-    untouched = file_contents(f"{table.path}/day={day(3)}")
+    untouched = file_contents(f"{table.path}/feed_bucket=0/day={day(3)}")
     table.replace(rows(spark, (1, 1, "x"), (4, 1, "y")), keys(spark, (1, 1), (2, 1), (4, 1)))
     assert texts(table) == "xbdy"
-    assert file_contents(f"{table.path}/day={day(3)}") == untouched
+    assert file_contents(f"{table.path}/feed_bucket=0/day={day(3)}") == untouched
     assert file_contents(f"{table.path}/_pending") == {}
 
 
@@ -41,6 +41,22 @@ def test_overwrite_empties_partitions_that_are_gone(spark, table):
     assert texts(table) == ""
 
 
+def test_any_reader_finds_no_row_in_a_cleared_partition(spark, table):
+    table.replace(rows(spark), keys(spark, (2, 1), (3, 1)))
+    assert tuples(spark.read.parquet(str(table.path)), "day", "text") == [(day(1), "a"), (day(1), "b")]
+
+
+def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, tmp_path):
+    made = ParquetTable(spark, str(tmp_path), "day", buckets=FeedBuckets(width=2, most=3))
+    made.overwrite(rows(spark, *((1, feed, str(feed)) for feed in range(8))))
+    table = ParquetTable(spark, str(tmp_path), "day")
+    table.replace(rows(spark, (1, 3, "x"), (2, 3, "y")), keys(spark, (1, 3), (2, 3)))
+    assert texts(table) == "012x4567y"
+    assert tuples(table.read_around(keys(spark, (1, 7))), "feed_id") == [(0,), (1,), (6,), (7,)]
+    assert tuples(table.read_onwards(keys(spark, (2, 2))), "text") == [("y",)]
+    assert tuples(table.read_buckets(keys(spark, (2, 2))), "text") == [("2",), ("x",), ("y",)]
+
+
 def test_add_missing_never_changes_or_repeats_a_row(spark, table):
     for _ in range(2):
         table.add_missing(rows(spark, (1, 1, "x"), (1, 3, "y"), (9, 1, "z")), ["day", "feed_id"])
@@ -51,7 +67,7 @@ def test_rows_of_other_feeds_survive_a_torn_commit(spark, table):
     with stopping_at(ParquetTable, "_install"):
         table.replace(rows(spark, (1, 1, "x")), keys(spark, (1, 1)))
     # A commit first clears the partition and then moves the new files in. Stop between the two.
-    for file in Path(f"{table.path}/day={day(1)}").iterdir():
+    for file in Path(f"{table.path}/feed_bucket=0/day={day(1)}").iterdir():
         file.unlink()
     table.replace(rows(spark, (1, 1, "y")), keys(spark, (1, 1)))
     table.recover()
@@ -73,7 +89,7 @@ def test_a_folder_of_foreign_data_is_left_alone(spark, tmp_path):
 def test_one_busy_feed_and_day_is_split_over_files(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), "day", ["feed_id", "text"], rows_per_file=100)
     table.overwrite(rows(spark, *((1, 1, str(n)) for n in range(500))))
-    assert len(list(tmp_path.glob("day=*/*.parquet"))) == 5
+    assert len(list(tmp_path.glob("feed_bucket=0/day=*/*.parquet"))) == 5
 
 
 def test_models_are_kept_and_the_last_is_loaded(store):

@@ -75,7 +75,7 @@ def test_delivered_history_its_context_and_its_quarantine(spark, run_in_pieces,
     assert_same_rows(history, expected)
 
     context = history_context(history, Tables(spark, odd_dir).catalog_entries)
-    assert_same_rows(store.table("history_context").read().drop("feed_bucket"), context)
+    assert_same_rows(store.table("history_context").read(), context)
     n_refused = len(read_table(odd_dir, "inbox_files")) - sum(map(len, accepted))
     assert store.table("refused_files").read().count() == n_refused
 
@@ -136,6 +136,19 @@ def test_a_correction_withdraws_alerts_on_its_own_date_and_the_next(spark, tmp_p
     assert after((3, 2, 70.5)) == [(day(2), "up")]
 
 
+def test_the_previous_price_may_be_months_old_and_corrected(spark, tmp_path, store):
+    arrivals = write_tables(tmp_path / "in")
+
+    def after(*prices: tuple[int, int, object]) -> list[tuple]:
+        lines = [snapshot(1, n, version, [quote("WTI", "Dec-24", p)])[0] for n, version, p in prices]
+        add_file(arrivals, "quote_rows", lines)
+        return tuples(streams.stream_price_alerts(spark, arrivals, store.root), "snapshot_date", "prev_date")
+
+    assert after((10, 1, 50), (20, 1, 51)) == []
+    assert after((20, 2, "-")) == []
+    assert after((100, 1, 70)) == [(day(100), day(10))]
+
+
 def test_a_running_stream_follows_a_real_inbox_folder(spark, tmp_path, store):
     def deliver(version: int, price: int) -> None:
         lines = [f"{p},May-24,{price},-,1/2/2024" for p in ("WTI", "USGC-ULSD", "USGC-HSFO")]
