@@ -4,16 +4,27 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from tenorline.plans.nightly import run_nightly_on_folders
+from pyspark.sql import DataFrame
+
+from tenorline.operators.runs import RunRules
+from tenorline.plans.backfill import rebuild_folders, run_backfill_on_folders
+from tenorline.plans.daily import run_daily
+from tenorline.plans.history import run_history_on_folder
+from tenorline.plans.nightly import run_nightly_on_folders, run_nightly_on_saved_pages
+from tenorline.plans.replay import replay_pages
 from tenorline.queries.registry import all_queries
 from tenorline.session import build_session, materialize
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
 from tenorline.sources.csv_files import read_catalogs, read_template
-from tenorline.sources.folders import read_saved_pages
+from tenorline.sources.folders import read_named_files, read_saved_pages
 from tenorline.sources.schemas import SCHEMAS
-from tenorline.spec import DEFAULT_SPEC
+from tenorline.spec import DEFAULT_SPEC, CurveSpec
+
+_SNAPSHOT_ROOT = "the root of feed_id=<n>/outputs_csv/ folders"
+_PAGE_ROOT = "the root of feed_id=<n>/outputs_txt/ folders"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,20 +41,52 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--result", help="write the result to this new Parquet folder, not the screen")
     run.set_defaults(action=_run)
 
-    nightly = commands.add_parser("nightly", help="add new pages to a standing installation")
+    def publishing(name: str, job: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, parents=[_publishing_options()])
+        command.set_defaults(action=_publish, job=job)
+        return command
+
+    nightly = publishing("nightly", _nightly, "add new pages to a standing installation")
     pages = nightly.add_mutually_exclusive_group(required=True)
     pages.add_argument("--pages", help="a Parquet table of page captures")
-    pages.add_argument("--page-folders", help="the root of feed_id=<n>/outputs_txt/ folders")
-    nightly.add_argument("--catalogs", required=True, help="the root of feed_id=<n>/catalog/ folders")
-    nightly.add_argument("--template", help="a CSV file whose header names the columns to publish")
-    nightly.add_argument("--store", required=True, help="the folder for archive, snapshots and reports")
-    nightly.add_argument("--to", required=True, nargs="+", help="the folders to publish to")
-    nightly.set_defaults(action=_nightly)
+    pages.add_argument("--page-folders", help=_PAGE_ROOT)
+
+    replay = publishing("replay", _replay, "publish all daily curves again from archived pages")
+    replay.add_argument("page_folders", help=_PAGE_ROOT)
+    for command in (nightly, replay):
+        command.add_argument("--gap-minutes", type=float, default=15, help="a longer pause between pages ends a run")
+        command.add_argument("--longest-run-hours", type=float, default=4, help="a longer run is split at midnight")
+
+    daily = publishing("daily", _daily, "publish the curves of single snapshot files")
+    daily.add_argument("files", nargs="+", help="files named '<date> ~ <label> ~ v<n>.csv'")
+    daily.add_argument("--feed-id", type=int, required=True, help="the feed that the files belong to")
+
+    backfill = publishing("backfill", _backfill, "publish every date from its highest snapshot version")
+    backfill.add_argument("snapshots", help=_SNAPSHOT_ROOT)
+    history = publishing("history", _history, "stack published daily curves into the history")
+    history.add_argument("source", help="a folder that daily curves were published to")
+    publishing("rebuild", _rebuild, "backfill, then history").add_argument("snapshots", help=_SNAPSHOT_ROOT)
 
     args = parser.parse_args(argv)
     args.action(args)
 
 
+def _publishing_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--to", required=True, nargs="+", help="the folders to publish to")
+    options.add_argument("--store", required=True, help="the folder for archive, snapshots and reports")
+    options.add_argument("--catalogs", required=True, help="the root of feed_id=<n>/catalog/ folders")
+    options.add_argument("--template", help="a CSV file whose header names the columns and products to publish")
+    options.add_argument(
+        "--standard-products",
+        action="store_true",
+        help="take only the six standard products, by their exact names, and refuse a template with others",
+    )
+    options.add_argument("--history-name", default=Publisher.history_name, help="the history's folder")
+    options.add_argument("--source-label", default=DEFAULT_SPEC.source_label, help="the source that contexts show")
+    return options
+
+
 def _list(_: argparse.Namespace) -> None:
     summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()}
     sys.stdout.write("".join(f"{name:27}{summary}\n" for name, summary in summaries.items()))
@@ -62,17 +105,45 @@ def _run(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _nightly(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    standard = list(DEFAULT_SPEC.display_names.values())
-    template = read_template(spark, args.template) if args.template else standard
-    publisher = Publisher(args.to, template, materialize(read_catalogs(spark, args.catalogs)))
-    if args.pages:
-        captures = spark.read.schema(SCHEMAS["page_captures"]).parquet(args.pages)
-    else:
-        captures = materialize(read_saved_pages(spark, args.page_folders))
-    history = run_nightly_on_folders(captures, publisher, Store(spark, args.store))
-    print(f"Published a history of {history.count()} rows")
+def _publish(args: argparse.Namespace) -> None:
+    spark, spec = build_session(args.master), CurveSpec(source_label=args.source_label)
+    template = read_template(spark, args.template) if args.template else list(spec.display_names.values())
+    if args.template and not args.standard_products:
+        spec = spec.for_template(template)
+    catalog = materialize(read_catalogs(spark, args.catalogs))
+    publisher = Publisher(args.to, template, catalog, spec, history_name=args.history_name)
+    print(f"Published {args.job(args, publisher, Store(spark, args.store)).count()} rows")
+
+
+def _nightly(args: argparse.Namespace, publisher: Publisher, store: Store) -> DataFrame:
+    if args.page_folders:
+        return run_nightly_on_saved_pages(args.page_folders, publisher, store, _run_rules(args))
+    captures = store.spark.read.schema(SCHEMAS["page_captures"]).parquet(args.pages)
+    return run_nightly_on_folders(captures, publisher, store)
+
+
+def _replay(args: argparse.Namespace, publisher: Publisher, store: Store) -> DataFrame:
+    return replay_pages(read_saved_pages(store.spark, args.page_folders), publisher, store, _run_rules(args))
+
+
+def _daily(args: argparse.Namespace, publisher: Publisher, store: Store) -> DataFrame:
+    return run_daily(read_named_files(store.spark, args.files, args.feed_id), publisher, store)
+
+
+def _backfill(args: argparse.Namespace, publisher: Publisher, store: Store) -> DataFrame:
+    return run_backfill_on_folders(args.snapshots, publisher, store)
+
+
+def _history(args: argparse.Namespace, publisher: Publisher, store: Store) -> DataFrame:
+    return run_history_on_folder(args.source, publisher, store)
+
+
+def _rebuild(args: argparse.Namespace, publisher: Publisher, store: Store) -> DataFrame:
+    return rebuild_folders(args.snapshots, publisher, store)
+
+
+def _run_rules(args: argparse.Namespace) -> RunRules:
+    return RunRules(timedelta(minutes=args.gap_minutes), timedelta(hours=args.longest_run_hours))
 
 
 def parse_options(query: Callable, options: Sequence[str]) -> dict[str, object]:

@@ -60,7 +60,7 @@ def display_name(metric_id: ColumnOrName, spec: CurveSpec = DEFAULT_SPEC) -> Col
     """The column name under which a product is published: upper case, unless the spec names it."""
     # The UNICODE collation upper-cases by the root locale, whatever the executor's own is.
     upper = F.collate(F.upper(F.collate(metric_id, "UNICODE")), "UTF8_BINARY")
-    names = [text for p in spec.products for text in (p.metric_id.upper(), p.display_name)]
+    names = [text for p in spec.products if p.metric_id for text in (p.metric_id.upper(), p.display_name)]
     return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, names)), upper), upper)
 
 

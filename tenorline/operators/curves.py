@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.functions.names import lookup_key
+from tenorline.functions.names import display_name, lookup_key
 from tenorline.functions.parsing import parse_date, parse_stamp_date
 from tenorline.keys import FEED_DATE, SNAPSHOT
 from tenorline.operators.quotes import (
+    IS_CONTRACT,
     contract_lines,
     last_per_contract,
     latest_versions,
     of_snapshots,
     split_stamp,
 )
-from tenorline.spec import DEFAULT_SPEC, CurveSpec
+from tenorline.spec import DEFAULT_SPEC, CurveSpec, Product
 
 CELL_FIELDS = ("month_label", "price", "collected_date", "updated")
 
@@ -39,12 +40,22 @@ def curves_of_snapshots(
     return pivot_cells(of_snapshots(cells, snapshots), SNAPSHOT, spec)
 
 
+def curves_of_blocks(blocks: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
+    """``build_curves`` from ``cell_blocks``. The few cells with several blocks are settled after the shuffle."""
+    by_snapshot = blocks.where(IS_CONTRACT).repartition(*SNAPSHOT)
+    return _pivot(last_per_contract(by_snapshot, SNAPSHOT, CELL_FIELDS), SNAPSHOT, spec)
+
+
 def pivot_cells(
     cells: DataFrame, keys: Sequence[str] = SNAPSHOT, spec: CurveSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """``build_curves`` from the ``CELL_FIELDS`` of one line per snapshot, product and month."""
     # A snapshot is at most products x months here. This shuffle serves the pivot, tenor and trim.
-    months = _pivot_products(cells.repartition(*keys), keys, spec)
+    return _pivot(cells.repartition(*keys), keys, spec)
+
+
+def _pivot(cells: DataFrame, keys: Sequence[str], spec: CurveSpec) -> DataFrame:
+    months = _pivot_products(cells, keys, spec)
     tenor = F.row_number().over(Window.partitionBy(*keys).orderBy("month_rank")) - 1
     derived = {
         "lookup_key": lookup_key("collected_date", F.col("tenor")),
@@ -56,23 +67,29 @@ def pivot_cells(
 
 def _pivot_products(cells: DataFrame, keys: Sequence[str], spec: CurveSpec) -> DataFrame:
     """A month's details come from the first product by name that has them, priced or not."""
-    product, price = F.col("metric_id"), F.col("price")
-    dates = {
+    derived = {
+        "display_name": display_name("metric_id", spec),
         "collected_date": parse_date("collected_date"),
         "updated_date": parse_stamp_date("updated"),
     }
     return (
-        cells.withColumns(dates)
+        cells.withColumns(derived)
         .groupBy(*keys, "month_rank")
         .agg(
             F.expr("min(month_label) AS month_label"),
-            *(F.max(F.when(product == p.metric_id, price)).alias(p.column) for p in spec.products),
+            *(_price_of(product, spec).alias(product.column) for product in spec.products),
             _of_first_product("collected_date", having="collected_date"),
             _of_first_product("updated", having="updated_date"),
         )
     )
 
 
+def _price_of(product: Product, spec: CurveSpec) -> Column:
+    if spec.matches_display_names:
+        return F.min_by("price", F.when(F.col("display_name") == product.display_name, F.col("metric_id")))
+    return F.max(F.when(F.col("metric_id") == product.metric_id, F.col("price")))
+
+
 def _of_first_product(value: str, having: str) -> Column:
     return F.expr(f"min_by({value}, metric_id) FILTER (WHERE {having} IS NOT NULL) AS {value}")
 

@@ -1,6 +1,6 @@
 """The faults of raw quote lines, one row per line and reason."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tenorline.functions.parsing import (
     parse_stamp_date,
 )
 from tenorline.keys import CONTRACT, LINE, SNAPSHOT
-from tenorline.operators.quotes import contract_lines
+from tenorline.operators.quotes import IS_CONTRACT, contract_lines, on_dates_of, product_lines, with_month_and_price
 
 UNREADABLE_TEXT = ("bad_month", "bad_price", "bad_stamp", "bad_date")
 BLOCK_LINES = 16_384
@@ -50,33 +50,43 @@ def field_faults(lines: DataFrame, reasons: Iterable[str]) -> DataFrame:
     )
 
 
-def repeated_cells(lines: DataFrame) -> DataFrame:
-    """Lines that a later line of the same snapshot, product and month overrides.
+def cell_blocks(lines: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Per snapshot, product, month and block of positions: the last line's ``row_pos`` and ``values``.
 
-    A cell's lines are gathered per block of positions, which bounds their number. Most files fit into
-    one block, so the search for later blocks skips nearly all row groups and finds nothing.
+    ``left_out`` lists the block's other lines, or all of them if the month is unreadable. Blocks bound
+    that list; nearly every file fits into one.
     """
-    cell = [*SNAPSHOT, *CONTRACT]
-    quotes = contract_lines(lines)
-    beyond_first_block = (
-        quotes.where(F.col("row_pos") >= BLOCK_LINES).groupBy(*cell).agg(F.max("row_pos").alias("last_pos"))
-    )
+    block = F.expr(f"greatest(row_pos, 0) DIV {BLOCK_LINES}").alias("block")
+    last = [F.expr(f"max_by({value}, row_pos) AS {value}") for value in values]
     return (
-        quotes.groupBy(*cell, F.expr(f"greatest(row_pos, 0) DIV {BLOCK_LINES}"))
-        .agg(F.collect_set(F.struct("row_pos", "month_label")).alias("lines"))
-        .join(beyond_first_block, cell, "left")
-        .withColumn("last_pos", F.coalesce("last_pos", F.array_max("lines.row_pos")))
-        .selectExpr(*cell, "last_pos", "inline(lines)")
-        .where("row_pos < last_pos")
-        .selectExpr(*LINE, "'repeated_cell' AS reason", "metric_id", "month_label AS raw_value")
+        with_month_and_price(product_lines(lines))
+        .groupBy(*SNAPSHOT, *CONTRACT, block)
+        .agg(F.max("row_pos").alias("row_pos"), *last, F.collect_set(F.struct("row_pos", "month_label")).alias("lines"))
+        .withColumn("left_out", F.expr("filter(lines, line -> month_rank IS NULL OR line.row_pos < row_pos)"))
+        .drop("block", "lines")
     )
 
 
+def lines_left_out(blocks: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    """The product lines that reach no curve: those with an unreadable or a repeated month.
+
+    The last line of a block may lose to a later block. That is checked only on the dates that have any,
+    which are looked up in ``positions``, the cells' lines, or else in ``blocks`` itself.
+    """
+    cell = [*SNAPSHOT, *CONTRACT]
+    late = (blocks if positions is None else positions).where(f"row_pos >= {BLOCK_LINES} AND {IS_CONTRACT}")
+    last = late.groupBy(*cell).agg(F.max("row_pos").alias("last_pos"))
+    across = on_dates_of(blocks, late).join(last, cell).where("row_pos < last_pos")
+    found = blocks.selectExpr(*cell, "inline(left_out)").union(across.select(*cell, "row_pos", "month_label"))
+    reason = "IF(month_rank IS NULL, 'bad_month', 'repeated_cell') AS reason"
+    return found.selectExpr(*LINE, reason, "metric_id", "month_label AS raw_value")
+
+
+def repeated_cells(lines: DataFrame) -> DataFrame:
+    """Lines that a later line of the same snapshot, product and month overrides."""
+    return lines_left_out(cell_blocks(lines, ["month_label"]).where(IS_CONTRACT), contract_lines(lines))
+
+
 def all_faults(lines: DataFrame) -> DataFrame:
     """Everything that would stop or spoil a curve."""
     return field_faults(lines, ["no_product", *UNREADABLE_TEXT]).unionByName(repeated_cells(lines))
-
-
-def lines_left_out(lines: DataFrame) -> DataFrame:
-    """The product lines that reach no curve: those with an unreadable or a repeated month."""
-    return field_faults(lines, ["bad_month"]).unionByName(repeated_cells(lines))

@@ -95,6 +95,12 @@ def of_snapshots(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return rows.join(snapshots.select(*SNAPSHOT), list(SNAPSHOT), "left_semi")
 
 
+def on_dates_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows on any snapshot date of ``wanted``. The dates are fetched, so that the filter reaches the scan."""
+    dates = [date for (date,) in wanted.select("snapshot_date").distinct().collect()]
+    return rows.where(F.col("snapshot_date").isin(dates))
+
+
 def settlements(lines: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per feed, date, product and month, from the date's latest version.
 

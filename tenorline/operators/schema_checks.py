@@ -11,10 +11,11 @@ from tenorline.spec import DEFAULT_SPEC, CurveSpec
 _HEADER = "transform(col_names, name -> coalesce(name, ''))"
 
 
-def _is_daily_file(spec: CurveSpec) -> Column:
+def _is_daily_file(files: DataFrame, spec: CurveSpec) -> Column:
     """Earlier histories lie in the same folders and must never be read as input."""
     name = F.col("file_name")
-    return name.contains(spec.published_extension) & ~name.rlike("(?i)combined")
+    extension = F.col("extension") if "extension" in files.columns else spec.published_extension
+    return name.contains(extension) & ~name.rlike("(?i)combined")
 
 
 def _as_array(template: Sequence[str]) -> Column:
@@ -27,7 +28,7 @@ def check_schemas(
     """Add each file's ``status`` (skipped, unreadable, valid or rejected) and how it differs."""
     header, expected = F.expr(_HEADER), _as_array(template)
     status = (
-        F.when(~_is_daily_file(spec), "skipped")
+        F.when(~_is_daily_file(files, spec), "skipped")
         .when(F.isnull("col_names"), "unreadable")
         .when(header == expected, "valid")
         .otherwise("rejected")
@@ -68,7 +69,7 @@ def assess_recovery(checked: DataFrame, template: Sequence[str]) -> DataFrame:
 
 def check_against_majority(files: DataFrame, spec: CurveSpec = DEFAULT_SPEC) -> DataFrame:
     """Compare each readable daily file with its feed's most common header; needs no template."""
-    headers = files.where(_is_daily_file(spec) & F.isnotnull("col_names")).select(
+    headers = files.where(_is_daily_file(files, spec) & F.isnotnull("col_names")).select(
         "curve_file_id", "feed_id", schema_fingerprint("col_names").alias("fingerprint")
     )
     layouts = headers.groupBy("feed_id", "fingerprint").agg(F.count("*").alias("n_alike"))

@@ -2,42 +2,66 @@
 
 import datetime
 import logging
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.keys import FEED_DATE, SNAPSHOT
-from tenorline.operators.manifest import listed_snapshots, parse_listing, snapshot_dates
+from tenorline.operators import manifest
 from tenorline.operators.schema_checks import check_schemas, valid_files
+from tenorline.operators.snapshot_files import inspect_deliveries
+from tenorline.operators.versions import best_per_date
 from tenorline.paths import SharedPath
-from tenorline.plans.daily import publish_curves
-from tenorline.session import materialize
+from tenorline.plans.daily import publish_curves, publish_files
+from tenorline.plans.history import run_history_on_folder
+from tenorline.session import Scratch, materialize
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
+from tenorline.sources.folders import list_folders, read_listed
 
 _log = logging.getLogger(__name__)
 
 _DONE = "_DONE"
-_FINISHED_SCHEMA = "feed_id bigint, snapshot_date date, rows_built bigint"
+_FINISHED_SCHEMA = "feed_id bigint, snapshot_date date, version_no int, rows_built bigint"
 
 
-def run_backfill(
-    lines: DataFrame, listing: DataFrame, publisher: Publisher, store: Store
-) -> DataFrame:
+def run_backfill(lines: DataFrame, listing: DataFrame, publisher: Publisher, store: Store) -> DataFrame:
     """Publish the curve of the highest listed version of every feed and date."""
-    return publish_curves(lines, materialize(listed_snapshots(listing)), publisher, store)
+    with Scratch() as scratch:
+        return publish_curves(lines, scratch.table(manifest.listed_snapshots(listing)), publisher, store)
 
 
-def publication_status(listing: DataFrame, valid: DataFrame) -> DataFrame:
-    """Whether each listed date's published curve is missing, stale or current."""
-    published = valid.groupBy(*FEED_DATE).agg(F.max("modified_at").alias("published_at"))
+def run_backfill_on_folders(root: str, publisher: Publisher, store: Store) -> DataFrame:
+    """``run_backfill`` from the snapshot files under ``root``. Only each date's highest version is opened.
+
+    If that file is not accepted, it goes to the quarantine and its date is left without a curve.
+    """
+    listed = manifest.snapshot_files(manifest.parse_listing(list_folders(store.spark, root, manifest.SNAPSHOT_FOLDER)))
+    chosen = best_per_date(listed, ["version_no", "file_name", "folder", "modified_at", "entry_id"])
+    with Scratch() as scratch:
+        files = scratch.table(inspect_deliveries(read_listed(chosen, root)))
+        return publish_files(files, files.select("file_id", *SNAPSHOT), publisher, store)
+
+
+def rebuild_folders(root: str, publisher: Publisher, store: Store) -> DataFrame:
+    """Publish all daily curves, then the history from those files; ``in_history`` marks the rows that it keeps."""
+    curves = run_backfill_on_folders(root, publisher, store)
+    history = run_history_on_folder(publisher.destinations[0], publisher, store)
+    kept = history.groupBy(*FEED_DATE).agg(F.max("row_pos").alias("last_kept"))
+    in_history = F.coalesce(F.col("tenor") <= F.col("last_kept"), F.lit(False))
+    return curves.join(kept, list(FEED_DATE), "left").withColumn("in_history", in_history).drop("last_kept")
+
+
+def publication_status(listing: DataFrame, published: DataFrame) -> DataFrame:
+    """Whether each listed date's curve is missing, stale or current, given when it was ``published_at``."""
     status = """
         CASE WHEN published_at IS NULL THEN 'missing'
              WHEN published_at < modified_at THEN 'stale'
              ELSE 'current' END AS status"""
     return (
-        snapshot_dates(parse_listing(listing))
+        manifest.snapshot_dates(manifest.parse_listing(listing))
         .join(published, list(FEED_DATE), "left")
         .selectExpr(*SNAPSHOT, "published_at", status)
     )
@@ -49,39 +73,43 @@ def resume_backfill(
     curve_files: DataFrame,
     publisher: Publisher,
     store: Store,
-    name: str,
     curves_per_step: int = 1_000_000,
 ) -> DataFrame:
     """Publish the missing and stale dates, and return each date's status with the rows built.
 
-    The first call under a ``name`` saves what there is to do, so that files left by an interrupted
-    call cannot make a date look current. The dates are then published in steps, and a step is
-    recorded only after all its files are in place. Later calls skip the recorded steps.
+    A run first saves when each date was published, so that files left by an interrupted call cannot
+    make a date look current. Dates are then published in steps, and a step's snapshots are recorded
+    once all its files are in place. A call resumes the store's last run if that is unfinished, and
+    begins a new one otherwise. Either way it takes in the dates and versions listed by then.
     """
-    spark = store.spark
-    progress = SharedPath(spark, store.path(f"backfills/{name}"))
+    spark, run = store.spark, _open_run(SharedPath(store.spark, store.path("backfills")))
     valid = valid_files(check_schemas(curve_files, publisher.template, publisher.spec))
-    status = publication_status(listing, valid)
-    if not (progress / "status" / _DONE).exists():
-        _record(status, progress / "status")
-    status = spark.read.schema(status.schema).parquet(str(progress / "status"))
+    published = valid.groupBy(*FEED_DATE).agg(F.max("modified_at").alias("published_at"))
+    if not (run / "published" / _DONE).exists():
+        _record(published, run / "published")
+    published = spark.read.schema(published.schema).parquet(str(run / "published"))
+    status = materialize(publication_status(listing, published))
 
     def finished() -> DataFrame:
-        steps = [progress / "steps" / step for step in (progress / "steps").children()]
+        steps = [run / "steps" / step for step in (run / "steps").children()]
         folders = [str(step) for step in steps if (step / _DONE).exists()]
         return spark.read.schema(_FINISHED_SCHEMA).parquet(*folders)
 
-    due = status.where("status != 'current'").join(finished(), list(FEED_DATE), "left_anti")
+    due = status.where("status != 'current'").join(finished(), list(SNAPSHOT), "left_anti")
     for days in _steps(due, curves_per_step):
-        in_step = F.col("snapshot_date").between(days[0], days[-1])
-        snapshots = due.where(in_step)
-        curves = publish_curves(lines.where(in_step), snapshots, publisher, store)
-        sizes = curves.groupBy(*FEED_DATE).agg(F.count("*").alias("rows_built"))
-        built = snapshots.select(*FEED_DATE).join(sizes, list(FEED_DATE), "left")
-        _record(built, progress / "steps" / str(days[0]))
-        _log.info("Backfill %s has published %s to %s", name, days[0], days[-1])
-
-    return status.join(finished(), list(FEED_DATE), "left").fillna({"rows_built": 0})
+        with Scratch() as scratch:
+            snapshots = due.where(F.col("snapshot_date").between(days[0], days[-1])).select(*SNAPSHOT)
+            curves = publish_curves(lines, snapshots, publisher, store, keep=scratch.table)
+            sizes = curves.groupBy(*SNAPSHOT).agg(F.count("*").alias("rows_built"))
+            _record(snapshots.join(sizes, list(SNAPSHOT), "left"), run / "steps" / uuid.uuid4().hex)
+        _log.info("The backfill has published %s to %s", days[0], days[-1])
+    (run / _DONE).create()
+    return status.join(finished(), list(SNAPSHOT), "left").fillna({"rows_built": 0})
+
+
+def _open_run(runs: SharedPath) -> SharedPath:
+    last = max((int(name) for name in runs.children() if name.isdigit()), default=1)
+    return runs / str(last + 1 if (runs / str(last) / _DONE).exists() else last)
 
 
 def _steps(due: DataFrame, curves_per_step: int) -> Iterator[list[datetime.date]]:

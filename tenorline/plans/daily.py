@@ -1,49 +1,70 @@
 """Building and publishing daily curves."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tenorline.keys import FEED_DATE, SNAPSHOT
-from tenorline.operators.curves import curves_of_snapshots
-from tenorline.operators.faults import lines_left_out
-from tenorline.operators.quotes import of_snapshots
+from tenorline.operators.curves import CELL_FIELDS, curves_of_blocks
+from tenorline.operators.faults import cell_blocks, lines_left_out
+from tenorline.operators.quotes import of_snapshots, on_dates_of
 from tenorline.operators.snapshot_files import accepted_files, inspect_deliveries, snapshot_lines
 from tenorline.operators.versions import best_per_date
 from tenorline.plans.loading import quarantine_files
-from tenorline.session import materialize, run_together
+from tenorline.quality.templates import unsupplied_names
+from tenorline.session import Scratch, materialize, run_together
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
 
 
 def publish_curves(
-    lines: DataFrame, snapshots: DataFrame, publisher: Publisher, store: Store
+    lines: DataFrame,
+    snapshots: DataFrame,
+    publisher: Publisher,
+    store: Store,
+    clear_empty: bool = True,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Publish and return the curves of ``snapshots``, which has one version per feed and date.
+    """Publish the curves of ``snapshots``, which has one version per feed and date; ``keep`` stores them.
 
-    Their lines that reach no curve replace those of the same feed and date in the quarantine.
+    A snapshot without a curve empties what was published for its date, unless ``clear_empty`` is off.
+    Lines that reach no curve replace those of the same feed and date in the quarantine. Curves and
+    quarantine come from one pass over the lines.
     """
+    spec, dates = publisher.spec, snapshots.select(*FEED_DATE)
+    with Scratch() as scratch:
+        blocks = scratch.table(of_snapshots(cell_blocks(on_dates_of(lines, snapshots), CELL_FIELDS), snapshots))
 
-    def build() -> DataFrame:
-        curves = materialize(curves_of_snapshots(lines, snapshots, publisher.spec))
-        publisher.publish_daily(curves)
-        return curves
+        def build() -> DataFrame:
+            curves = keep(curves_of_blocks(blocks, spec))
+            publisher.publish_daily(curves, replacing=dates if clear_empty else None)
+            return curves
 
-    def set_aside() -> None:
-        left_out = of_snapshots(lines_left_out(lines), snapshots)
-        store.table("lines_left_out").replace(left_out, snapshots.select(*FEED_DATE))
+        def report() -> None:
+            store.table("lines_left_out").replace(lines_left_out(blocks), dates)
+            if spec.matches_display_names:
+                store.write_report("unsupplied_names", unsupplied_names(blocks, publisher.template, spec))
 
-    return run_together(store.spark, build, set_aside)[0]
+        return run_together(store.spark, build, report)[0]
+
+
+def publish_files(files: DataFrame, snapshots: DataFrame, publisher: Publisher, store: Store) -> DataFrame:
+    """``publish_curves`` from the accepted files among ``inspect_deliveries`` that ``snapshots`` name by id.
+
+    All files that are not accepted go to the quarantine.
+    """
+    chosen = accepted_files(files).join(snapshots, "file_id", "left_semi")
+    return run_together(
+        store.spark,
+        partial(publish_curves, snapshot_lines(chosen, SNAPSHOT), snapshots, publisher, store),
+        partial(quarantine_files, files, store),
+    )[0]
 
 
 def run_daily(deliveries: DataFrame, publisher: Publisher, store: Store) -> DataFrame:
     """Publish the curve of the most recently modified acceptable file of each feed and date."""
     inspected = inspect_deliveries(deliveries)
-    accepted = accepted_files(inspected)
-    newest = materialize(best_per_date(accepted, ["modified_at", "file_id", "version_no"]))
-    lines, _ = run_together(
-        store.spark,
-        partial(materialize, snapshot_lines(accepted.join(newest, "file_id", "left_semi"), SNAPSHOT)),
-        partial(quarantine_files, inspected, store),
-    )
-    return publish_curves(lines, newest, publisher, store)
+    with Scratch() as scratch:
+        newest = scratch.table(best_per_date(accepted_files(inspected), ["modified_at", "file_id", "version_no"]))
+        return publish_files(inspected, newest, publisher, store)

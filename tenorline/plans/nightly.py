@@ -1,20 +1,25 @@
 """The nightly job: stored pages to snapshots, daily curves and the history of every feed."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tenorline.keys import FEED_DATE
 from tenorline.operators.history import MERGED_KEYS, refresh_history
+from tenorline.operators.manifest import SNAPSHOT_FOLDER
+from tenorline.operators.runs import RunRules, with_snapshot_date
 from tenorline.operators.schema_checks import valid_files
 from tenorline.plans.collection import SNAPSHOTS, latest_snapshots, read_snapshots, write_snapshots
 from tenorline.plans.daily import publish_curves
 from tenorline.plans.history import gate_files
-from tenorline.session import materialize, run_together
+from tenorline.session import Scratch, materialize, run_together
 from tenorline.sinks.publisher import Publisher
 from tenorline.sinks.store import Store
 from tenorline.sources.csv_files import read_published_curves
-from tenorline.sources.folders import list_folders
+from tenorline.sources.folders import list_folders, list_saved_pages, with_file_text
+
+_PAGE_SET = [*FEED_DATE, "page_set"]
 
 
 def run_nightly(
@@ -36,10 +41,11 @@ def run_nightly(
         partial(write_snapshots, captures, listing, store),
         partial(gate_files, curve_files, publisher.template, store, publisher.spec),
     )
-    snapshots = materialize(latest_snapshots(written.runs, store))
-    lines = materialize(read_snapshots(snapshots, store))
-    curves = publish_curves(lines, snapshots, publisher, store)
-    history = materialize(refresh_history(valid_files(checked), curve_rows, curves, publisher.spec))
+    with Scratch() as scratch:
+        snapshots = scratch.table(latest_snapshots(written.runs, store))
+        lines = read_snapshots(snapshots, store)
+        curves = publish_curves(lines, snapshots, publisher, store, clear_empty=False, keep=scratch.table)
+        history = materialize(refresh_history(valid_files(checked), curve_rows, curves, publisher.spec))
     publisher.publish_history(history, MERGED_KEYS)
     return history
 
@@ -50,7 +56,41 @@ def run_nightly_on_folders(captures: DataFrame, publisher: Publisher, store: Sto
     Versions continue from the store's snapshot folders, and the history is stacked from the daily
     files at the first destination.
     """
-    spark, spec = store.spark, replace(publisher.spec, published_extension=".csv")
-    listing = materialize(list_folders(spark, store.path(SNAPSHOTS)))
-    files, rows = read_published_curves(spark, publisher.destinations[0], spec)
-    return run_nightly(captures, listing, files, rows, replace(publisher, spec=spec), store)
+    with Scratch() as scratch:
+        listing = scratch.table(list_folders(store.spark, store.path(SNAPSHOTS), SNAPSHOT_FOLDER))
+        files, rows = read_published_curves(store.spark, publisher.destinations[0], publisher.spec)
+        return run_nightly(captures, listing, files, rows, publisher, store)
+
+
+def run_nightly_on_saved_pages(
+    root: str, publisher: Publisher, store: Store, rules: RunRules = RunRules()
+) -> DataFrame:
+    """``run_nightly_on_folders`` from the page files under ``root``, which do not name their runs.
+
+    Runs are recovered from capture times, and all that end on one date make one snapshot, with each
+    product's latest page. A retry, or a full run after a crashed one, thus completes the date. Files of
+    a date that was finished with the same pages are not opened again.
+    """
+    finished = store.table("finished_dates")
+    with Scratch() as scratch:
+        listed = scratch.table(_with_plausible_time(list_saved_pages(store.spark, root), rules))
+        pages = with_snapshot_date(listed, rules)
+        due = pages.groupBy(*FEED_DATE).agg(F.bit_xor("capture_id").alias("page_set"))
+        if finished.exists():
+            finished.recover()
+            due = due.join(finished.read_around(listed), _PAGE_SET, "left_anti")
+        due = scratch.table(due)
+        unread = pages.join(due, list(FEED_DATE), "left_semi").selectExpr(
+            "capture_id", "feed_id", "bigint(unix_date(snapshot_date)) AS run_id", "metric_id", "collected_at", "path"
+        )
+        captures = scratch.table(with_file_text(unread, root, "html").drop("path"))
+        history = run_nightly_on_folders(captures, publisher, store)
+        finished.replace(due, due.select(*FEED_DATE))
+    return history
+
+
+def _with_plausible_time(pages: DataFrame, rules: RunRules) -> DataFrame:
+    """A file that was copied or touched long after the date in its name counts as captured when that day began."""
+    midnight, time = F.col("named_date").cast("timestamp_ntz"), F.col("collected_at")
+    is_plausible = time.between(midnight - rules.longest, midnight + F.expr("INTERVAL 1 DAY") + rules.longest)
+    return pages.withColumn("collected_at", F.when(is_plausible, time).otherwise(midnight))

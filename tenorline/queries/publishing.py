@@ -1,8 +1,13 @@
 """Daily curves, the history, and the context and checks that go with them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorline.keys import SNAPSHOT
 from tenorline.operators import context, curves, history, schema_checks
+from tenorline.operators.columns import template_sources
+from tenorline.operators.runs import RunRules
 from tenorline.plans.backfill import resume_backfill, run_backfill
 from tenorline.plans.daily import run_daily
 from tenorline.plans.history import (
@@ -13,14 +18,22 @@ from tenorline.plans.history import (
     start_history,
 )
 from tenorline.plans.nightly import run_nightly
+from tenorline.plans.replay import replay_pages
 from tenorline.queries.wiring import (
+    destinations_in,
     listed_curves,
     open_store,
     published_history,
     publisher_for,
     valid_curve_files,
 )
+from tenorline.sinks.publisher import Publisher
+from tenorline.sources.csv_files import read_template
 from tenorline.sources.tables import Tables
+from tenorline.spec import DEFAULT_SPEC, CurveSpec
+
+DROPPED_NAMES = ("Gasoline-RBOB",)
+ADDED_NAMES = ("BUTANE, LAKESIDE", "GASÓLEO COSTA NORTE")
 
 
 def nightly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,19 +61,38 @@ def backfill_curves(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return run_backfill(tables.quote_rows, tables.folder_listing, publisher_for(tables, store), store)
 
 
-def backfill_resume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "backfill"
+def backfill_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish only missing and stale dates, going on where a stopped run ended; gives each date's status."""
+    tables, store = Tables(spark, data_dir), open_store(spark, out_dir)
+    publisher = publisher_for(tables, store)
+    return resume_backfill(tables.quote_rows, tables.folder_listing, tables.curve_files, publisher, store)
+
+
+def template_driven_curves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, template_file: str | None = None
 ) -> DataFrame:
-    """Publish only missing and stale dates; gives each date's status. A new name starts afresh."""
+    """Publish every date again with the products that an edited template names; gives the curves.
+
+    Without a file, the edit is ``DROPPED_NAMES`` and ``ADDED_NAMES`` on the template of the tables.
+    """
     tables, store = Tables(spark, data_dir), open_store(spark, out_dir)
-    return resume_backfill(
-        tables.quote_rows,
-        tables.folder_listing,
-        tables.curve_files,
-        publisher_for(tables, store),
-        store,
-        name,
-    )
+    if template_file:
+        template = read_template(spark, template_file)
+    else:
+        template = [name for name in tables.template if name not in (*DROPPED_NAMES, *ADDED_NAMES)] + [*ADDED_NAMES]
+    spec = DEFAULT_SPEC.for_template(template)
+    publisher = Publisher(destinations_in(store), template, tables.catalog_entries, spec)
+    built = run_backfill(tables.quote_rows, tables.folder_listing, publisher, store)
+    return built.select(*SNAPSHOT, "tenor", *template_sources(template, built.columns, spec))
+
+
+def replay_page_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_minutes: int = 15, longest_run_hours: int = 4
+) -> DataFrame:
+    """Publish every date again from its pages alone, with runs recovered from their times; gives the curves."""
+    tables, store = Tables(spark, data_dir), open_store(spark, out_dir)
+    rules = RunRules(timedelta(minutes=gap_minutes), timedelta(hours=longest_run_hours))
+    return replay_pages(tables.page_captures, publisher_for(tables, store), store, rules)
 
 
 def curves_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +150,13 @@ def curve_trim_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.trim_report(valid_curve_files(tables), tables.curve_rows)
 
 
-def daily_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_context(spark: SparkSession, data_dir: str, source_label: str = DEFAULT_SPEC.source_label) -> DataFrame:
     """The source, date and product list that accompany each rebuilt curve."""
-    tables = Tables(spark, data_dir)
-    return context.daily_context(listed_curves(tables), tables.catalog_entries)
+    tables, spec = Tables(spark, data_dir), CurveSpec(source_label=source_label)
+    return context.daily_context(listed_curves(tables), tables.catalog_entries, spec)
 
 
-def history_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_context(spark: SparkSession, data_dir: str, source_label: str = DEFAULT_SPEC.source_label) -> DataFrame:
     """The source, date range and product list that accompany each feed's history."""
-    tables = Tables(spark, data_dir)
-    return context.history_context(published_history(tables), tables.catalog_entries)
+    tables, spec = Tables(spark, data_dir), CurveSpec(source_label=source_label)
+    return context.history_context(published_history(tables), tables.catalog_entries, spec)

@@ -19,10 +19,13 @@ def open_store(spark: SparkSession, out_dir: str | None) -> Store:
     return Store(spark, str(out_dir) if out_dir else new_shared_folder(spark, "output"))
 
 
+def destinations_in(store: Store) -> list[str]:
+    return [store.path(name) for name in DESTINATIONS]
+
+
 def publisher_for(tables: Tables, store: Store) -> Publisher:
     """A publisher to two destinations inside the store."""
-    destinations = [store.path(name) for name in DESTINATIONS]
-    return Publisher(destinations, tables.template, tables.catalog_entries)
+    return Publisher(destinations_in(store), tables.template, tables.catalog_entries)
 
 
 def read_settlements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
     <destination>/daily/feed_id=7/Data_Vertical/Forward Settles 2024-01-05.csv
     <destination>/daily/feed_id=7/Context/Forward Settles 2024-01-05.csv
-    <destination>/history/Combined_Vertical/part-*.csv
-    <destination>/history/Context/part-*.csv
+    <destination>/<history name>/Combined_Vertical/part-*.csv
+    <destination>/<history name>/Context/part-*.csv
 
 Data files have the template's columns, and context files have no header. The histories of all feeds
 form one sorted dataset whose last column is ``feed_id``. With ``history_per_feed`` each feed gets a
 ``feed_id=<n>`` folder instead, which suits up to a few thousand feeds.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,11 +23,12 @@ from tenorline.functions.names import plain_name
 from tenorline.keys import FEED_DATE
 from tenorline.operators.columns import conform_to_template, named, template_sources
 from tenorline.operators.context import daily_context, history_context
-from tenorline.session import run_together
+from tenorline.session import Scratch, run_together
+from tenorline.sinks.part_files import install_parts
 from tenorline.sinks.text_files import csv_lines, write_text_files
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
-DAILY_FOLDER, HISTORY_FOLDER = "daily", "history"
+DAILY_FOLDER = "daily"
 # The names under which readers know the parts of a report.
 DAILY_DATA, HISTORY_DATA, CONTEXT = "Data_Vertical", "Combined_Vertical", "Context"
 
@@ -41,37 +44,57 @@ class Publisher:
     catalog: DataFrame
     spec: CurveSpec = DEFAULT_SPEC
     label: str = "Forward Settles"
+    history_name: str = "history"
     history_per_feed: bool = False
 
     def __post_init__(self):
         """Fail before anything is written."""
         if isinstance(self.destinations, str) or not self.destinations:
             raise ValueError("destinations must be a list of one or more folders")
+        if "/" in self.history_name or not self.history_name.strip(". "):
+            raise ValueError("history_name must be the name of one folder")
         template_sources(self.template, self.spec.columns, self.spec)
 
-    def publish_daily(self, curves: DataFrame) -> None:
-        """Replace the curve and context of each feed and date in ``curves``, and of no other."""
+    def publish_daily(self, curves: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Replace the curve and context of each feed and date in ``curves``.
+
+        A feed and date of ``replacing`` that has no curve is emptied wherever it was published before.
+        """
         data = conform_to_template(curves, self.template, [*FEED_DATE, "tenor"], self.spec)
         context = daily_context(curves, self.catalog, self.spec)
         pieces = csv_lines(self._with_path(data, DAILY_DATA), "tenor", self.template).union(
             csv_lines(self._with_path(context, CONTEXT), "pos", ["entry_name", "href"], header=False)
         )
-        write_text_files(pieces, [f"{root}/{DAILY_FOLDER}" for root in self.destinations])
+        blanks = None if replacing is None else self._blank_files(replacing.select(*FEED_DATE).distinct())
+        write_text_files(pieces, [f"{root}/{DAILY_FOLDER}" for root in self.destinations], blanks=blanks)
 
     def publish_history(self, history: DataFrame, keys: Sequence[str]) -> None:
-        """Replace all histories and their context. ``keys`` start with the feed and give the order."""
-        data = conform_to_template(history, self.template, keys, self.spec)
-        context = history_context(history, self.catalog, self.spec)
-        writers = {
-            HISTORY_DATA: self._history_writer(data, keys, header=True),
-            CONTEXT: self._history_writer(context, ["feed_id", "pos"], header=False),
-        }
-
-        def replace(part: str) -> None:
-            for root in self.destinations:
-                writers[part].csv(f"{root}/{HISTORY_FOLDER}/{part}", mode="overwrite")
-
-        run_together(history.sparkSession, *(partial(replace, part) for part in writers))
+        """Replace all histories and their context. ``keys`` start with the feed and give the order.
+
+        The history is sorted and written once. The old one stays until every destination has a copy.
+        """
+        spark = history.sparkSession
+        data = self._history_writer(conform_to_template(history, self.template, keys, self.spec), keys, header=True)
+        lines = history_context(history, self.catalog, self.spec)
+        context = self._history_writer(lines, ["feed_id", "pos"], header=False)
+        with Scratch() as scratch:
+            staged = str(scratch.folder(spark))
+            writes = {HISTORY_DATA: data, CONTEXT: context}
+            run_together(spark, *(partial(writer.csv, f"{staged}/{part}") for part, writer in writes.items()))
+            targets = [f"{root}/{self.history_name}" for root in self.destinations]
+            install_parts(spark, staged, targets, {HISTORY_DATA: self._header().encode(), CONTEXT: b""})
+
+    def _header(self) -> str:
+        text = io.StringIO()
+        csv.writer(text, lineterminator="\n").writerow(self.template)
+        return text.getvalue()
+
+    def _blank_files(self, dates: DataFrame) -> DataFrame:
+        data, context = (
+            self._with_path(dates, part).select("path", F.lit(text).alias("text"))
+            for part, text in ((DAILY_DATA, self._header()), (CONTEXT, ""))
+        )
+        return data.union(context)
 
     def _with_path(self, rows: DataFrame, part: str) -> DataFrame:
         name = plain_name("snapshot_date", F.lit(self.label), F.lit("csv"))
@@ -81,5 +104,5 @@ class Publisher:
         """Ranges of the keys split a large feed over several files, which sort by their names."""
         shown = [named(column) for column in rows.columns if column not in keys]
         ordered = rows.orderBy(*keys).select(*shown, "feed_id")
-        writer = ordered.write.options(header=header, partitionOverwriteMode="static", **_VERBATIM_CSV)
+        writer = ordered.write.options(header=header, **_VERBATIM_CSV)
         return writer.partitionBy("feed_id") if self.history_per_feed else writer

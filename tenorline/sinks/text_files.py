@@ -27,12 +27,15 @@ def csv_lines(
     return lines.union(rows.select("path").distinct().select("path", F.lit(None), names))
 
 
-def write_text_files(pieces: DataFrame, folders: Sequence[str], replace: bool = True) -> None:
+def write_text_files(
+    pieces: DataFrame, folders: Sequence[str], replace: bool = True, blanks: DataFrame | None = None
+) -> None:
     """Write rows of ``(path, position, text)`` into each folder, as one UTF-8 file per ``path``.
 
     The pieces of a file follow their position, with null first. A file is streamed, never held
     whole, and appears under its name only when it is complete, so a task can be retried. Without
     ``replace`` an existing file is never touched: the job fails unless it has the right content.
+    ``blanks`` has rows of ``(path, text)``: what a file that exists must become if it has no pieces.
     """
     spark = pieces.sparkSession
     uris = [task_uri(spark, folder) for folder in folders]
@@ -41,13 +44,18 @@ def write_text_files(pieces: DataFrame, folders: Sequence[str], replace: bool =
         targets = [open_folder(uri) for uri in uris]
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for path, group in itertools.groupby(rows, itemgetter(0)):
-            _write_file(targets, path, map(itemgetter(1), group), replace)
+            is_blank, first_kind = next(itertools.groupby(group, itemgetter(1)))
+            wanted = [target for target in targets if not is_blank or target.get_file_info(path).is_file]
+            _write_file(wanted, path, map(itemgetter(2), first_kind), replace)
         yield from ()
 
+    pieces = pieces.withColumn("is_blank", F.lit(False))
+    if blanks is not None:
+        pieces = pieces.unionByName(blanks.withColumn("is_blank", F.lit(True)), allowMissingColumns=True)
     (
         pieces.repartition("path")
-        .sortWithinPartitions("path", "position")
-        .select("path", F.col("text").cast("binary"))
+        .sortWithinPartitions("path", "is_blank", "position")
+        .select("path", "is_blank", F.col("text").cast("binary"))
         .mapInArrow(write, "path string")
         .write.save(format="noop", mode="append")
     )

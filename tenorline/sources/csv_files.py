@@ -47,7 +47,7 @@ def read_catalog(spark: SparkSession, path: str, feed_id: int) -> DataFrame:
 
 def read_catalogs(spark: SparkSession, root: str) -> DataFrame:
     """``read_catalog`` for every ``<root>/feed_id=<n>/catalog/products.csv``."""
-    files = read_files(spark, root, "catalog").where("file_name = 'products.csv'")
+    files = read_files(spark, root, "catalog", r"products\.csv")
     return _records(files, "feed_id", "csv_text", _CATALOG_COLUMNS)
 
 
@@ -62,12 +62,12 @@ def read_published_curves(
 ) -> tuple[DataFrame, DataFrame]:
     """The daily curves at a destination as ``curve_files`` and ``curve_rows``.
 
-    A file's date is the last one in its name; files without a date are not curves. To build a
-    history from the result, use a spec whose ``published_extension`` is ``.csv``.
+    A file's date is the last one in its name; files without a date are not curves, and are not opened.
+    The files carry the ``extension`` that marks a daily curve here, so any spec accepts them.
     """
     date = parse_date(F.regexp_extract("file_name", r".*(\d{4}-\d\d-\d\d)", 1))
     files = materialize(
-        read_files(spark, f"{destination}/{DAILY_FOLDER}", DAILY_DATA)
+        read_files(spark, f"{destination}/{DAILY_FOLDER}", DAILY_DATA, r"(?!\.).*\d{4}-\d\d-\d\d.*")
         .withColumnRenamed("file_id", "curve_file_id")
         .withColumns({"snapshot_date": date, "col_names": _header("csv_text")})
         .where("snapshot_date IS NOT NULL")
@@ -79,4 +79,4 @@ def read_published_curves(
     }
     about = ["curve_file_id", "feed_id", "snapshot_date", "file_name", "modified_at", "col_names"]
     rows = _records(files, "curve_file_id", "csv_text", spec.display_names).withColumns(typed)
-    return files.select(*about), rows
+    return files.select(*about, F.lit(".csv").alias("extension")), rows

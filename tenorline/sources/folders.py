@@ -1,19 +1,24 @@
 """Real folders as input tables. A feed's files lie in ``<root>/feed_id=<n>/<folder>/``."""
 
+import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorline.functions.names import parse_file_name
-from tenorline.operators.manifest import PAGE_FOLDER
+from tenorline.operators.manifest import PAGE_FOLDER, parse_listing
 from tenorline.task_files import open_folder, task_uri
 
 _FEED_FOLDER = r"feed_id=(-?[0-9]{1,18})"
+_NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Where a listed entry lies under the root.
+ENTRY_PATH = "concat('feed_id=', feed_id, '/', folder, '/', file_name) AS path"
 
 
 def _reader_tasks(spark: SparkSession) -> int:
@@ -21,52 +26,43 @@ def _reader_tasks(spark: SparkSession) -> int:
     return 2 * spark.sparkContext.defaultParallelism
 
 
-def list_folders(spark: SparkSession, root: str) -> DataFrame:
-    """A ``folder_listing`` of ``root``. Feeds are listed in parallel; times are in the session zone.
+def list_folders(spark: SparkSession, root: str, folder: str | None = None, names: str = ".*") -> DataFrame:
+    """A ``folder_listing`` of ``root``, with times in the session zone.
+
+    With ``folder``, no other folder of a feed is touched. ``names`` is a regular expression for whole
+    entry names. Each folder of each feed is listed on its own, all in parallel.
 
     ``entry_id`` is a hash of an entry's path and modification time: the same for an unchanged file
     in every listing, and new when a file is delivered again.
     """
     uri = task_uri(spark, root)
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    feeds = _children(top, uri, _FEED_FOLDER).where("is_dir")
+    if folder:
+        folders = feeds.select(F.concat("path", F.lit(f"/{folder}")).alias("path"))
+    else:
+        folders = _children(feeds.repartition(_reader_tasks(spark), "path"), uri, ".*").where("is_dir")
+    return _children(folders.repartition(_reader_tasks(spark), "path"), uri, names).selectExpr(
+        "xxhash64(path, nanos) AS entry_id",
+        f"bigint(regexp_extract(path, '{_FEED_FOLDER}')) AS feed_id",
+        "split_part(path, '/', 2) AS folder",
+        "split_part(path, '/', 3) AS file_name",
+        "is_dir",
+        "CAST(timestamp_micros(nanos DIV 1000) AS timestamp_ntz) AS modified_at",
+    )
 
-    def find_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            entries = open_folder(uri).get_file_info(fs.FileSelector("", allow_not_found=True))
-            names = [entry.base_name for entry in entries if not entry.is_file]
-            yield pa.record_batch({"feed": pa.array(names, pa.string())})
 
-    def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _children(parents: DataFrame, uri: str, names: str) -> DataFrame:
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = open_folder(uri)
-        for feed in (name for batch in batches for name in batch["feed"].to_pylist()):
-            if re.fullmatch(_FEED_FOLDER, feed):
-                for folder in files.get_file_info(fs.FileSelector(feed)):
-                    if not folder.is_file:
-                        yield _entries(files.get_file_info(fs.FileSelector(folder.path)))
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(find_feeds, "feed string")
-        .repartition(_reader_tasks(spark), "feed")
-        .mapInArrow(list_feeds, "path string, is_dir boolean, nanos bigint")
-        .selectExpr(
-            "xxhash64(path, nanos) AS entry_id",
-            f"bigint(regexp_extract(path, '{_FEED_FOLDER}')) AS feed_id",
-            "split_part(path, '/', 2) AS folder",
-            "split_part(path, '/', 3) AS file_name",
-            "is_dir",
-            "CAST(timestamp_micros(nanos DIV 1000) AS timestamp_ntz) AS modified_at",
-        )
-    )
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        entries = (entry for path in paths for entry in files.get_file_info(fs.FileSelector(path, True)))
+        wanted = (entry for entry in entries if re.fullmatch(names, entry.base_name, re.DOTALL))
+        for some in itertools.batched(wanted, _NAMES_PER_BATCH):
+            rows = [{"path": entry.path, "is_dir": not entry.is_file, "nanos": entry.mtime_ns or 0} for entry in some]
+            yield pa.RecordBatch.from_pylist(rows)
 
-
-def _entries(entries: list[fs.FileInfo]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "path": pa.array([entry.path for entry in entries], pa.string()),
-            "is_dir": pa.array([not entry.is_file for entry in entries], pa.bool_()),
-            "nanos": pa.array([entry.mtime_ns or 0 for entry in entries], pa.int64()),
-        }
-    )
+    return parents.mapInArrow(list_each, "path string, is_dir boolean, nanos bigint")
 
 
 def with_file_text(files: DataFrame, root: str, name: str) -> DataFrame:
@@ -91,49 +87,55 @@ def _read_text(folder: fs.FileSystem, path: str) -> str:
         return file.read().decode(errors="replace")
 
 
-def read_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The files in each feed's ``folder``, empty ones included, in the form of ``inbox_files``."""
-    files = (
-        list_folders(spark, root)
-        .where(F.col("folder") == folder)
-        .where("NOT is_dir AND NOT startswith(file_name, '.')")
-        .selectExpr(
-            "entry_id AS file_id",
-            "feed_id",
-            "file_name",
-            "modified_at",
-            "concat('feed_id=', feed_id, '/', folder, '/', file_name) AS path",
-        )
-    )
+def read_listed(entries: DataFrame, root: str) -> DataFrame:
+    """Listed files in the form of ``inbox_files``. Choose among the entries first: all of them are opened."""
+    files = entries.selectExpr("entry_id AS file_id", "feed_id", "file_name", "modified_at", ENTRY_PATH)
     return with_file_text(files, root, "csv_text").drop("path")
 
 
+def read_files(spark: SparkSession, root: str, folder: str, names: str = r"[^.].*") -> DataFrame:
+    """The files in each feed's ``folder`` that match ``names``, empty ones included, as ``inbox_files``."""
+    return read_listed(list_folders(spark, root, folder, names).where("NOT is_dir"), root)
+
+
+def read_named_files(spark: SparkSession, paths: Sequence[str], feed_id: int) -> DataFrame:
+    """Single files of one feed, wherever they lie, as ``inbox_files``. Spark passes over empty ones."""
+    return _as_deliveries(spark.read.load(list(paths), "binaryFile", _BINARY_FILES), str(feed_id))
+
+
 def stream_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """``read_files`` as a stream. Spark's file source sees each name once, and no empty files."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(f"{root}/feed_id=*/{folder}", "binaryFile", schema)
+    files = spark.readStream.load(f"{root}/feed_id=*/{folder}", "binaryFile", _BINARY_FILES)
+    return _as_deliveries(files, f"regexp_extract(split_part(path, '/', -3), '{_FEED_FOLDER}')")
+
+
+def _as_deliveries(files: DataFrame, feed_id: str) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
-        f"bigint(regexp_extract(split_part(path, '/', -3), '{_FEED_FOLDER}')) AS feed_id",
+        f"bigint({feed_id}) AS feed_id",
         "split_part(path, '/', -1) AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS modified_at",
         "make_valid_utf8(string(content)) AS csv_text",
     )
 
 
-def read_saved_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Pages saved as ``outputs_txt/<date> ~ <product> ~ v<n>.txt``, as ``page_captures``.
+def list_saved_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages saved as ``outputs_txt/<date> ~ <product> ~ v<n>.txt``, with a ``path`` in place of their text.
 
-    The pages of one date and version form a run. A page's capture time is its file's modification
-    time, or the start of its date if the file was copied or touched on another day.
+    A page's capture time is its file's modification time. Versions count per product and say nothing
+    about runs, so they are not returned.
     """
-    files = read_files(spark, root, PAGE_FOLDER).withColumn("name", parse_file_name("file_name"))
-    midnight = "CAST(name.snapshot_date AS timestamp_ntz)"
-    return files.where("name.snapshot_date IS NOT NULL").selectExpr(
-        "file_id AS capture_id",
+    pages = parse_listing(list_folders(spark, root, PAGE_FOLDER)).where("is_valid")
+    return pages.selectExpr(
+        "entry_id AS capture_id",
         "feed_id",
-        "unix_date(name.snapshot_date) * 1000000000L + name.version_no AS run_id",
-        "name.label AS metric_id",
-        f"IF(to_date(modified_at) = name.snapshot_date, modified_at, {midnight}) AS collected_at",
-        "csv_text AS html",
+        "label AS metric_id",
+        "modified_at AS collected_at",
+        "snapshot_date AS named_date",
+        ENTRY_PATH,
     )
+
+
+def read_saved_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All of ``list_saved_pages`` with their ``html``."""
+    return with_file_text(list_saved_pages(spark, root), root, "html")

@@ -1,15 +1,24 @@
 """What a published forward curve holds: its products, units, column names and completeness rule."""
 
-from dataclasses import dataclass
+import re
+import unicodedata
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 GALLONS_PER_BARREL = 42
 
+# The columns that travel beside a curve's own, and that no product may therefore be named for.
+_RESERVED_COLUMNS = frozenset(
+    "feed_id snapshot_date version_no tenor row_pos origin path updated updated_time_24 file_id curve_file_id"
+    " file_name modified_at col_names extension status fingerprint missing_names extra_names".split()
+)
+
 
 @dataclass(frozen=True)
 class Product:
-    """A quoted product that gets a price column of its own."""
+    """A quoted product that gets a price column of its own. One that a template adds has no ``metric_id``."""
 
-    metric_id: str
+    metric_id: str | None
     column: str
     display_name: str
 
@@ -43,8 +52,26 @@ class CurveSpec:
     # A curve row is complete when it has all of these prices.
     required_prices: tuple[str, ...] = ("wti", "usgc_ulsd", "usgc_hsfo")
     source_label: str = "Exchange (Prior Settle)"
-    # Only published files whose name contains this are read into the history.
+    # Only listed files whose name contains this are read into the history, unless their reader knows better.
     published_extension: str = ".xlsx"
+    # Whether a column takes any product that has its display name, and not only its exact ``metric_id``.
+    matches_display_names: bool = False
+
+    def for_template(self, template: Sequence[str]) -> "CurveSpec":
+        """The spec in which the template alone decides: each name that is new here is a product.
+
+        A required price that the template drops is no longer required.
+        """
+        added, taken = [], {*_RESERVED_COLUMNS, *self.columns}
+        for name in dict.fromkeys(template):
+            if name not in self.display_names.values():
+                column = _column_name(name)
+                while column in taken:
+                    column += "_"
+                taken.add(column)
+                added.append(Product(None, column, name))
+        required = tuple(price for price in self.required_prices if self.display_names[price] in template)
+        return replace(self, products=(*self.products, *added), required_prices=required, matches_display_names=True)
 
     @property
     def quoted_columns(self) -> list[str]:
@@ -74,4 +101,11 @@ class CurveSpec:
         return list(self.display_names)
 
 
+def _column_name(display_name: str) -> str:
+    """``GASÓLEO, NORTE`` becomes ``gasoleo_norte``."""
+    plain = unicodedata.normalize("NFKD", display_name).encode("ascii", "ignore").decode().lower()
+    name = "_".join(re.findall("[a-z0-9]+", plain))
+    return name if name[:1].isalpha() else f"product_{name}"
+
+
 DEFAULT_SPEC = CurveSpec()

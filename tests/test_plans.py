@@ -5,8 +5,11 @@ import re
 
 import pytest
 
+from tenorline.paths import SharedPath
 from tenorline.queries.registry import all_queries
-from tenorline.session import materialize, new_shared_folder
+from tenorline.session import PARSE_TASKS, Scratch, materialize, new_shared_folder
+from tenorline.sources.tables import Tables
+from tests.support import session_settings
 
 QUERIES = all_queries()
 REPORTS = [name for name, query in QUERIES.items() if "out_dir" not in inspect.signature(query).parameters]
@@ -62,3 +65,63 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert root == (spark.conf.get("spark.checkpoint.dir", None) or root).rstrip("/")
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(root.removeprefix("file:") in file for file in files)
+
+
+@pytest.fixture
+def write_plans(spark, odd_dir, as_on_a_cluster, monkeypatch):
+    """A function that runs a job and gives the plan of everything that it writes."""
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    def run(name: str) -> list[str]:
+        QUERIES[name](spark, odd_dir)
+        return plans
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield run
+
+
+@pytest.mark.parametrize("name", ["backfill_curves", "template_driven_curves"])
+def test_curves_and_quarantine_come_from_one_pass_over_the_lines(write_plans, name):
+    (scan,) = [line for plan in write_plans(name) for line in plan.splitlines() if "quote_rows.parquet" in line]
+    assert "In(snapshot_date" in scan
+
+
+def test_archived_pages_cross_one_exchange(write_plans):
+    (plan,) = write_plans("archive_pages")
+    steps = [(len(re.match(r"[ :+-]*", line)[0]), line) for line in plan.splitlines()]
+    depth, n_exchanges = None, 0
+    for indent, line in reversed(steps):
+        if depth is None and re.search(r"Project \[capture_id#\w+, html|FileScan parquet \[capture_id#\w+,html", line):
+            depth = indent
+        elif depth is not None and indent < depth:
+            depth, n_exchanges = indent, n_exchanges + ("Exchange" in line)
+    assert n_exchanges == 1
+
+
+@pytest.mark.parametrize("name", ["curve_history", "nightly_run"])
+def test_the_history_is_sorted_once_and_no_write_gathers_all_rows(write_plans, name):
+    plans = "".join(write_plans(name))
+    assert len(re.findall(r"rangepartitioning\(feed_id#\w+ ASC NULLS FIRST, snapshot_date", plans)) == 1
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition", plans)
+
+
+def test_pages_are_dealt_out_only_on_request(spark, odd_dir):
+    spark.conf.set(PARSE_TASKS, "5")
+    try:
+        assert Tables(spark, odd_dir).page_captures.rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(PARSE_TASKS)
+    assert Tables(spark, odd_dir).page_captures.rdd.getNumPartitions() == 1
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    with Scratch() as scratch:
+        (file,) = scratch.table(spark.range(3, numPartitions=1)).inputFiles()
+        assert SharedPath(spark, file).exists()
+    assert not SharedPath(spark, file).exists()

@@ -10,26 +10,32 @@ from tenorline.plans.backfill import resume_backfill
 from tenorline.plans.daily import publish_curves
 from tenorline.queries import publishing
 from tenorline.queries.wiring import DESTINATIONS, publisher_for
+from tenorline.sinks import part_files
 from tenorline.sinks.parquet_table import ParquetTable, SchemaMismatchError
 from tenorline.sinks.publisher import Publisher
 from tenorline.sources.tables import Tables
 from tests import brute_force
 from tests.support import (
     TEMPLATE,
+    add_file,
     assert_same_rows,
     at,
     complete_month,
     day,
     file_contents,
     frame,
+    listed,
+    page,
     quote,
     read_csv,
     read_table,
     records,
     run_plain_sql,
+    session_settings,
     snapshot,
     stopping_at,
     tuples,
+    write_tables,
 )
 
 
@@ -124,6 +130,42 @@ def test_publishing_again_replaces_only_its_own_dates(spark, store):
     ]
 
 
+def test_a_newer_version_without_a_curve_leaves_no_old_prices(spark, tmp_path, store):
+    lines = snapshot(1, 2, 1, complete_month("May-24", 70)) + snapshot(1, 2, 2, [quote("WTI", "no month", 1)])
+    folder = write_tables(tmp_path / "in", quote_rows=lines, folder_listing=[listed(1, 2, 1), listed(1, 3, 1)])
+    assert publishing.backfill_curves(spark, folder, store.root).count() == 1
+    add_file(folder, "folder_listing", [listed(1, 2, 2)])
+    assert publishing.backfill_curves(spark, folder, store.root).count() == 0
+    for name in DESTINATIONS:
+        assert file_contents(store.path(f"{name}/daily/feed_id=1")) == {
+            "Data_Vertical/Forward Settles 2024-01-02.csv": f"{','.join(TEMPLATE)}\n".encode(),
+            "Context/Forward Settles 2024-01-02.csv": b"",
+        }
+
+
+def test_a_nightly_run_without_rows_changes_no_published_curve(spark, tmp_path, store):
+    folder = write_tables(tmp_path / "in", page_captures=[(1, 7, 1, "WTI", at(9, 20), page("Month", "May-24"))])
+    add_file(folder, "page_captures", [(2, 7, 1, "Brent", at(9, 20), page("Month|Prior Settle|Updated", "May-24|7|-"))])
+    publishing.nightly_run(spark, folder, store.root)
+    published = file_contents(store.path("published/daily"))
+    add_file(folder, "page_captures", [(3, 7, 2, "WTI", at(9, 22), "closed for maintenance")])
+    publishing.nightly_run(spark, folder, store.root)
+    assert published and published == file_contents(store.path("published/daily"))
+
+
+def test_a_finished_backfill_goes_on_to_new_dates_and_versions(spark, tmp_path, store):
+    lines = [snapshot(1, n, v, [quote("WTI", "May-24", v)])[0] for n, v in [(2, 1), (2, 10), (3, 1)]]
+    folder = write_tables(tmp_path / "in", quote_rows=lines, folder_listing=[listed(1, 2, 1)])
+    assert tuples(publishing.backfill_resume(spark, folder, store.root)) == [(1, day(2), 1, None, "missing", 1)]
+    add_file(folder, "folder_listing", [listed(1, 2, 10), listed(1, 3, 1)])
+    assert tuples(publishing.backfill_resume(spark, folder, store.root)) == [
+        (1, day(2), 10, None, "missing", 1),
+        (1, day(3), 1, None, "missing", 1),
+    ]
+    files = sorted(Path(store.path("mirror/daily/feed_id=1/Data_Vertical")).iterdir())
+    assert [read_csv(file)[1][TEMPLATE.index("WTI")] for file in files] == ["10.0", "1.0"]
+
+
 def test_a_publisher_that_cannot_work_fails_before_any_write(spark):
     catalog = frame(spark, "catalog_entries", [])
     with pytest.raises(TemplateError, match="Jet"):
@@ -135,7 +177,7 @@ def test_a_publisher_that_cannot_work_fails_before_any_write(spark):
 def test_a_resumed_backfill_skips_finished_dates(spark, odd_dir, store):
     tables = Tables(spark, odd_dir)
     inputs = (tables.quote_rows, tables.folder_listing)
-    outputs = (publisher_for(tables, store), store, "january")
+    outputs = (publisher_for(tables, store), store)
     expected = run_plain_sql("backfill_resume", odd_dir)
 
     with stopping_at(Publisher, "publish_daily", call=2):
@@ -168,6 +210,29 @@ def test_the_history_replaces_its_earlier_self_at_every_destination(spark, odd_d
     assert_same_rows(store.read_report("failed_curve_files").select(*failed[0]), failed)
 
 
+def test_the_old_history_stays_until_every_destination_has_the_new_one(spark, odd_dir, store, monkeypatch):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publishing.curve_history_compat(spark, odd_dir, store.root)
+    before = [file_contents(store.path(name)) for name in DESTINATIONS]
+    drafted = part_files.drafted
+
+    def with_a_full_mirror(target, path):
+        if "mirror" in target.base_path:
+            raise OSError("no space left")
+        return drafted(target, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="no space left"):
+        patch.setattr(part_files, "drafted", with_a_full_mirror)
+        publishing.curve_history(spark, odd_dir, store.root)
+    for name, files in zip(DESTINATIONS, before):
+        assert {path: data for path, data in file_contents(store.path(name)).items() if "/." not in path} == files
+
+    # The new history has fewer parts than the old one.
+    n_rows = publishing.curve_history(spark, odd_dir, store.root).count()
+    for name in DESTINATIONS:
+        assert spark.read.csv(store.path(f"{name}/history/Combined_Vertical"), header=True).count() == n_rows
+
+
 def test_a_history_per_feed_has_exactly_the_template_columns(spark, odd_dir, store):
     tables = Tables(spark, odd_dir)
     publisher = Publisher([store.root], TEMPLATE, tables.catalog_entries, history_per_feed=True)

@@ -1,6 +1,5 @@
-import dataclasses
+import pytest
 
-from tenorline import DEFAULT_SPEC
 from tenorline.operators.curves import trim_curves
 from tenorline.operators.manifest import parse_listing
 from tenorline.plans.history import run_history
@@ -30,6 +29,16 @@ def test_catalog_files_keep_their_line_order(spark, tmp_path):
     assert tuples(read_catalog(spark, first, feed_id=9)) == [(9, *line) for line in lines]
 
 
+def test_reading_catalogs_lists_no_other_folder(spark, tmp_path):
+    put(tmp_path / "feed_id=1/catalog/products.csv", "Name,Href\nWTI,a\n")
+    # A link to an impossible name makes any listing of the page folder fail.
+    (tmp_path / "feed_id=1/outputs_txt").mkdir()
+    (tmp_path / "feed_id=1/outputs_txt" / "link").symlink_to("x" * 300)
+    assert tuples(read_catalogs(spark, str(tmp_path))) == [(1, 0, "WTI", "a")]
+    with pytest.raises(Exception, match="too long"):
+        list_folders(spark, str(tmp_path)).count()
+
+
 def test_the_template_is_a_header(spark, tmp_path):
     assert read_template(spark, put(tmp_path / "t.csv", ",".join(TEMPLATE) + "\n1,2")) == TEMPLATE
 
@@ -74,9 +83,8 @@ def test_a_folder_of_deliveries_is_loaded_once_by_each_header(spark, tmp_path, s
 
 def test_published_files_read_back_into_the_same_history(spark, odd_dir, store):
     curves = backfill_curves(spark, odd_dir, store.root)
-    spec = dataclasses.replace(DEFAULT_SPEC, published_extension=".csv")
     destination = store.path("published")
-    publisher = Publisher([destination], TEMPLATE, Tables(spark, odd_dir).catalog_entries, spec)
+    publisher = Publisher([destination], TEMPLATE, Tables(spark, odd_dir).catalog_entries)
     for _ in range(2):
         history = run_history(*read_published_curves(spark, destination), publisher, store)
     expected = trim_curves(curves).drop("version_no").withColumnRenamed("tenor", "row_pos")

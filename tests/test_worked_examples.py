@@ -112,7 +112,8 @@ def test_monthly_settle_bars_use_each_dates_highest_version(check):
 
 def test_rolling_volatility_needs_five_returns_between_positive_prices(check):
     up = math.log(2)
-    expected = [(*MAY, day(n), sign * up, count, None) for n, sign, count in [(2, 1, 1), (5, -1, 2), (6, 1, 3), (7, -1, 4)]]
+    returns = [(day(2), up, 1), (day(5), -up, 2), (day(6), up, 3), (day(7), -up, 4)]
+    expected = [(*MAY, *early, None) for early in returns]
     # Three moves up and two down have a sample variance of 1.2 squared moves.
     expected.append((*MAY, day(8), up, 5, up * math.sqrt(1.2 * 252)))
     check("rolling_volatility", expected, quote_rows=series({1: 1, 2: 2, 3: 0, 4: -5, 5: 1, 6: 2, 7: 1, 8: 2}))
@@ -168,7 +169,8 @@ def test_contradicted_prices_hear_both_witnesses(check):
 
 
 def test_catalog_coverage_compares_exact_names(check):
-    quotes = [quote("WTI", "Dec-24", 0), quote("WTI", "Jan-25", "-"), quote("wti", "May-24", 1), quote("Jet", "May-24", "-")]
+    quotes = [quote("WTI", "Dec-24", 0), quote("WTI", "Jan-25", "-")]
+    quotes += [quote("wti", "May-24", 1), quote("Jet", "May-24", "-")]
     catalog = [(1, position, name) for position, name in enumerate(["WTI", "Jet", None, "Brent", "WTI"])]
     products = [
         ("WTI", 2, 1, 202412, "ok"),
@@ -239,7 +241,8 @@ def test_crack_spreads_are_null_without_an_input(check):
 
 def test_constant_tenor_changes_use_each_dates_newest_file(check):
     files = [curve_file(1, -20), curve_file(2, 3, hour=5), curve_file(3, 3), curve_file(4, 10)]
-    rows = [curve_row(1, 0, wti=60.0, brent=1.0), curve_row(2, 0, wti=65.0), curve_row(3, 0), curve_row(4, 0, brent=3.0)]
+    rows = [curve_row(1, 0, wti=60.0, brent=1.0), curve_row(2, 0, wti=65.0)]
+    rows += [curve_row(3, 0), curve_row(4, 0, brent=3.0)]
     earlier = {-20: (None, None, None, None), 3: (day(-20), 0.0, None, None), 10: (day(3), 0.0, day(-20), 0.0)}
     steady = [("usgc_ulsd", 2.0), ("usgc_hsfo", 1.5)]
     expected = [
@@ -271,7 +274,8 @@ def test_lookup_key_collisions_take_missing_prices_as_equal(check):
 
 
 def test_majority_schema_check_breaks_a_tie_by_fingerprint(check):
-    files = [curve_file(1, 1, ["a", None]), curve_file(2, 1, ["a", ""]), curve_file(3, 1, ["A"]), curve_file(4, 1, ["A"])]
+    files = [curve_file(1, 1, ["a", None]), curve_file(2, 1, ["a", ""])]
+    files += [curve_file(3, 1, ["A"]), curve_file(4, 1, ["A"])]
     files += [curve_file(5, 1, None), curve_file(6, 1, ["A"], "COMBINED.xlsx"), curve_file(7, 1, ["A"], "a.XLSX")]
     prints = [hashlib.md5(header).hexdigest() for header in (b"a~", b"a~", b"A", b"A")]
     expected = [(file_id, 1, own, 2, min(prints), own == min(prints)) for file_id, own in enumerate(prints, 1)]
