@@ -11,7 +11,8 @@ from tenorline.sinks.parquet_table import FeedBuckets, ParquetTable
 # Rows that hold a whole page or file are about a thousand times larger than the others.
 _DOCUMENTS_PER_FILE = 20_000
 
-# Per table: the partition column below the feed bucket, the order inside a partition and, if unusual, the rows per file.
+# Per table: the partition column below the feed bucket, the order inside a partition and, if unusual,
+# the rows per file.
 _LAYOUTS = {
     "page_archive": ("capture_date", ["feed_id", "capture_id"], _DOCUMENTS_PER_FILE),
     "run_versions": ("snapshot_date", ["feed_id"]),
