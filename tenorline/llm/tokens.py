@@ -1,11 +1,15 @@
 """Token ids of whole texts, with each frequent word encoded only once per worker."""
 
+import functools
+import itertools
 import os
+import unicodedata
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -43,14 +47,13 @@ class WordCache:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words.tolist()), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        encoded = self._encode_words([word.decode(errors="replace") for word in words[new].tolist()])
-        ids[new] = binary_array(*encoded).to_numpy(zero_copy_only=False)
+        known = pa.array(map(self._known.get, words), pa.binary(), size=len(words))
+        new = words[known.is_null().to_numpy(zero_copy_only=False)]
+        encoded = binary_array(*self._encode_words([word.decode(errors="replace") for word in new]))
         # Frequent words turn up early, so a full cache simply stops growing.
         if len(self._known) < CACHED_WORDS:
-            self._known.update(pair for pair in zip(words[new], ids[new]) if len(pair[0]) <= 32)
-        return pa.array(ids, pa.binary())
+            self._known.update(pair for pair in zip(new, encoded.to_numpy(zero_copy_only=False)) if len(pair[0]) <= 32)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
 
 
 def flattened(lists: Iterable[list[int]]) -> Encoded:
@@ -79,19 +82,35 @@ def load_tokenizer(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
 
-    def encode(words: list[str]) -> Encoded:
-        batches = (words[start : start + 256] for start in range(0, len(words), 256))
-        return flattened(
-            one.ids for batch in batches for one in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        )
+    def encode_each(texts: list[str]) -> Encoded:
+        return flattened(tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = " and ".join(["It's one, two.  Three!\n\nFour;\n five: six?) www.x.org 12 345.\nEnd", *added])
-    by_words = WordCache(_word_cuts, encode)
-    if tokenizer.pre_tokenizer and np.array_equal(by_words.encode(pa.array([probe]))[0], encode([probe])[0]):
+    by_words = WordCache(_word_cuts, functools.partial(_encode_in_lines, tokenizer))
+    if tokenizer.pre_tokenizer and np.array_equal(by_words.encode(pa.array([probe]))[0], encode_each([probe])[0]):
         return by_words
-    return WordCache(lambda _: np.empty(0, int), encode)
+    return WordCache(lambda _: np.empty(0, int), encode_each)
+
+
+def _encode_in_lines(tokenizer: Tokenizer, words: list[str]) -> Encoded:
+    """A call costs as much as a word does, so plain words go in together and are told apart by offsets."""
+    ids, starts, done = [], [], 0
+    for is_plain, run in itertools.groupby(words, _is_plain):
+        for line in map("".join, itertools.batched(run, 128 if is_plain else 1)):
+            encoding = tokenizer.encode(line, add_special_tokens=False)
+            ids += encoding.ids
+            starts += [done + start for start, _ in encoding.offsets]
+            done += len(line)
+    return np.array(ids, TOKEN), np.searchsorted(starts, offsets_of(list(map(len, words))))
+
+
+def _is_plain(word: str) -> bool:
+    """One blank, then only visible characters that Unicode normalization does not move."""
+    rest = word[1:]
+    return word[0] in " \n" and rest.split() == [rest] and unicodedata.is_normalized("NFC", rest)
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
