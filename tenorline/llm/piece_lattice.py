@@ -8,7 +8,6 @@ position and relaxed in that order, which leaves the last piece of the best path
   their own characters (M. Berglund and B. van der Merwe, "Formalizing BPE tokenization", 2023).
 """
 
-import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -25,8 +24,8 @@ _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 _UNKNOWN_PENALTY = 10.0
 
-_BATCH_CHARS = 1 << 18
-_CACHED_PAIRS = 1 << 18
+_BATCH_CHARS = 1 << 19
+_CACHED_PAIRS = 1 << 20
 
 
 class PieceLattice:
@@ -46,7 +45,7 @@ class PieceLattice:
         lowest = min(self._score_of.values()) - _UNKNOWN_PENALTY
         self._scores = [self._score_of.get(text, lowest) for text in self._pieces]
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._may_follow = functools.lru_cache(_CACHED_PAIRS)(self._survive_merging)
+        self._may_follow: list[dict[int, bool]] = [{} for _ in kinds]
 
     def segment(self, words: list[str]) -> Iterator[list[int]]:
         """The ids of each word. A character without a piece becomes its bytes, or else the unknown id."""
@@ -68,7 +67,7 @@ class PieceLattice:
                     ids.append(piece)
                 elif self._byte_ids[0] != unknown:
                     ids += (self._byte_ids[byte] for byte in reversed(word[end - start].encode()))
-                elif ids[-1:] != [unknown]:
+                else:
                     ids.append(unknown)
             yield ids[::-1]
 
@@ -96,8 +95,16 @@ class PieceLattice:
         last = [self._unknown] * size
         sizes, may_follow, reached = self._sizes, self._may_follow, 0
         for end, piece in zip(ends, pieces):
-            if end != reached and may_follow(last[end - sizes[piece]], piece):
-                last[end], reached = piece, end
+            if end != reached:
+                before = last[end - sizes[piece]]
+                try:
+                    fits = may_follow[piece][before]
+                except KeyError:
+                    fits = may_follow[piece][before] = self._survive_merging(before, piece)
+                if fits:
+                    last[end], reached = piece, end
+        if sum(map(len, may_follow)) > _CACHED_PAIRS:
+            self._may_follow = [{} for _ in may_follow]
         return last
 
     def _survive_merging(self, first: int, second: int) -> bool:

@@ -10,7 +10,7 @@ from tenorline.llm.line_dedup import drop_boilerplate_lines
 from tenorline.llm.near_duplicates import near_duplicate_classes
 from tenorline.llm.packing import cut_documents, pack_pieces
 from tenorline.llm.quality_rules import calibrate, judge
-from tenorline.llm.sentence_pieces import decode_pieces, encode_pieces
+from tenorline.llm.sentence_pieces import encode_and_verify
 from tenorline.llm.text_measures import measure_texts
 from tenorline.llm.token_files import read_token_files, write_token_files
 from tenorline.llm.tokens import tokenizer_file
@@ -68,10 +68,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
-    is_same = F.col("decoded").eqNullSafe(F.col("text"))
-    return decoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), is_same.alias("round_trip"))
+    encoded = encode_and_verify(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,19 +47,49 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", text: str
     return rows.withColumn(text, decode(ids))
 
 
+def encode_and_verify(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """``encode_pieces``, with ``round_trip``: whether the ids decode to the text. Null does.
+
+    Both directions run in one Python worker, so the ids do not cross to the JVM and back in between.
+    """
+    model = Path(model_path).read_bytes()
+    coders = per_worker(docs.sparkSession, lambda data: (PieceEncoder(data), PieceDecoder(data)), model)
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = coders()
+        for texts in (batch[rows] for batch in batches for rows in slices(batch)):
+            ids = encoder.encode(texts)
+            is_same = pc.equal(decoder.decode(ids), texts).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
+    both = docs.withColumn("ids", there_and_back(text))
+    return both.withColumns({"round_trip": F.col("ids.round_trip"), "ids": F.col("ids.ids")})
+
+
 class PieceEncoder:
     def __init__(self, model: bytes):
         lattice = PieceLattice(model)
-        self._processor = processor = lattice.processor
-        spans_words = any(BLANK in piece.lstrip(BLANK) for piece in _pieces(processor))
-        find_cuts = (lambda _: np.empty(0, int)) if spans_words else _word_starts
-        self._words = WordCache(find_cuts, lambda words: flattened(lattice.segment(words)))
+        self._processor = lattice.processor
+        # A text falls apart before any character whose first byte follows its neighbour in no piece.
+        self._parts_at = np.ones((256, 256), bool)
+        self._parts_at[:, 0x80:0xC0] = False
+        for piece in map(str.encode, _pieces(self._processor)):
+            self._parts_at[list(piece[:-1]), list(piece[1:])] = False
+        self._words = WordCache(self._find_cuts, lambda words: flattened(lattice.segment(words)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         normalized = [self._processor.normalize(text) if text else "" for text in texts.to_pylist()]
         ids, offsets = self._words.encode(pa.array(normalized, pa.string()))
+        # A run of characters that the model cannot spell is a single unknown piece.
+        unknown = np.flatnonzero(ids == self._processor.unk_id())
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        ids, offsets = np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32), mask=texts.is_null())
 
+    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(self._parts_at.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
+
 
 class PieceDecoder:
     def __init__(self, model: bytes):
@@ -84,13 +114,6 @@ def _pieces(processor: SentencePieceProcessor) -> list[str]:
     return processor.id_to_piece(list(range(processor.vocab_size())))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where each run of blank marks begins in UTF-8."""
-    first, second, third = BLANK.encode()
-    marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-    return marks[np.diff(marks, prepend=-4) > 3]
-
-
 def _surface(processor: SentencePieceProcessor, piece: int) -> bytes:
     if processor.is_byte(piece):
         return bytes.fromhex(processor.id_to_piece(piece)[3:5])

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tenorline.llm import queries
-from tenorline.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from tenorline.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_and_verify, encode_pieces
 from tenorline.llm.suffix_array import occurrences, pattern_matrix, symbols_of
 from tenorline.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -85,6 +85,8 @@ def test_odd_rows_make_the_round_trip(spark, model_path):
     rows = decode_pieces(encode_pieces(docs, model_path), model_path).collect()
     assert [row.ids for row in rows] == [None if text is None else library.encode(text) for text in texts]
     assert [row.decoded for row in rows] == [text and text.replace("▁", " ") for text in texts]
+    verified = encode_and_verify(docs, model_path).select("ids", "round_trip").collect()
+    assert verified == [(row.ids, row.decoded == row.text) for row in rows]
     assert decode_pieces(encode_pieces(documents(spark, []), model_path), model_path).collect() == []
 
 
