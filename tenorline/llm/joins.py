@@ -24,7 +24,6 @@ def salted_join(
     frequent = (
         rows.groupBy(key)
         .count()
-        .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key")
         .limit(most)
         .select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most)).alias("_salts"))
