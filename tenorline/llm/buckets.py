@@ -9,8 +9,8 @@ TILE = ("bucket", "low_block", "high_block")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows ``(bucket, node)`` that are not alone, with their bucket's ``size`` and smallest node."""
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    """The rows ``(bucket, node)`` that are not alone, with their bucket's ``size``."""
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"))
     return salted_join(members, buckets.where("size > 1"), ["bucket"], "node")
 
 

@@ -40,11 +40,13 @@ def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int
 
     Two steps alternate until every component is a star. Blocks of about ``links_per_task`` links are
     contracted inside tasks, and every link then jumps to the smallest node that its root links to.
-    Links are dealt out by their larger end, so the centre of a huge star burdens no single task.
+    Links are dealt out by both ends at first and by their larger end after that, when a huge star's
+    centre has become its smallest node, so that no single task gets all of a star.
     """
     links = scratch.table(links.select("node", "root").where("node != root").distinct())
+    lot = F.xxhash64("node", "root")
     while not _is_settled(links):
-        block = F.pmod(F.xxhash64("node"), F.lit(math.ceil(links.count() / links_per_task)))
+        block, lot = F.pmod(lot, F.lit(math.ceil(links.count() / links_per_task))), F.xxhash64("node")
         links = scratch.table(map_groups(links, [block], _contract, ["node", "root"]))
         if _is_settled(links):
             break

@@ -121,7 +121,7 @@ def _compare_buckets(nodes: DataFrame, spec: CrossPolytopeSpec) -> DataFrame:
     loaded = members.join(nodes.drop("id", "fingerprint"), "node")
     tiles = with_tiles(loaded, spec.block_rows, n_settled=F.lit(0), is_settled=F.lit(False))
     keys = [*TILE, "scope", "code", F.size("vector")]
-    return map_groups(tiles.drop("size", "pivot"), keys, compare, ["node", "root", "n_links"])
+    return map_groups(tiles.drop("size"), keys, compare, ["node", "root", "n_links"])
 
 
 def _memberships(codes: np.ndarray, below: int) -> np.ndarray:

@@ -22,8 +22,9 @@ def salted_join(
     most = 4 * shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*keys).alias("_key")
     frequent = (
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .count()
+        .select(key, "count")
         .orderBy(F.desc("count"), "_key")
         .limit(most)
         .select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most)).alias("_salts"))

@@ -2,8 +2,9 @@
 
 1. Every text is sketched, and exact copies become one node.
 2. Nodes that agree in a whole band of the sketch share a bucket.
-3. Each node is verified against one likely partner, the bucket leader that it meets most often.
-   That joins most of a group of near copies in linear time, however large the group is.
+3. Each node is verified against one likely partner: the pivot that it meets most often, where a
+   bucket's pivot is its member with the most bucket mates overall. That joins most of a group of near
+   copies to its centre in linear time, however large the group is.
 4. Buckets that still span several classes are searched completely, in tiles that skip pairs of one
    class. Sketches go first, so only texts with a plausible partner travel.
 
@@ -89,7 +90,7 @@ def _classify(docs: DataFrame, spec: MinHashSpec) -> DataFrame:
         nodes = scratch.table(distinct_nodes(rows, "sketch"))
         members = scratch.table(shared_buckets(_bands(nodes, spec)))
         texts = scratch.table(_texts_of(nodes.join(members.select("node").distinct(), "node"), docs))
-        likely = connected_components(_likely_links(members, texts, spec), scratch)
+        likely = connected_components(_verified(scratch.table(_likely_pairs(members)), texts, spec), scratch)
         tiles = scratch.table(_plausible_members(with_root(members, likely), texts, spec))
         roots = connected_components(likely.union(_remaining_links(tiles, texts, spec)), scratch)
         leaders = with_leader(nodes.select("node", "id", "fingerprint"), roots).select("fingerprint", "leader")
@@ -124,17 +125,24 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return found.dropDuplicates(["key"]).drop("key")
 
 
-def _likely_links(members: DataFrame, texts: DataFrame, spec: MinHashSpec) -> DataFrame:
+def _likely_pairs(members: DataFrame) -> DataFrame:
+    mates = members.withColumn("n_mates", F.sum(F.col("size") - 1).over(Window.partitionBy("node")))
+    pivots = mates.groupBy("bucket").agg(F.max(F.struct("n_mates", "node"))["node"].alias("pivot"))
+    offered = salted_join(members, pivots, ["bucket"], "node").where("node != pivot")
+    return offered.groupBy("node").agg(F.mode("pivot", deterministic=True).alias("pivot"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, spec: MinHashSpec) -> DataFrame:
     @F.arrow_udf("boolean")
     def are_similar(own: pa.Array, partners: pa.Array) -> pa.Array:
         shingles = functools.lru_cache(16)(lambda text: weighted_shingles(text, spec.shingle_words))
         verdicts = [spec.are_similar(shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(own, partners)]
         return pa.array(verdicts, pa.bool_())
 
-    pairs = members.where("node != pivot").groupBy("node").agg(F.mode("pivot", deterministic=True).alias("root"))
-    partners = texts.select(F.col("node").alias("root"), F.col("text").alias("partner"))
-    both = salted_join(pairs.join(texts.drop("sketch"), "node"), partners, ["root"], "node")
-    return both.where(are_similar("text", "partner")).select("node", "root")
+    partners = texts.select(F.col("node").alias("pivot"), F.col("text").alias("partner"))
+    both = salted_join(pairs.join(texts.drop("sketch"), "node"), partners, ["pivot"], "node")
+    linked = both.where(are_similar("text", "partner"))
+    return linked.select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("root"))
 
 
 def _plausible_members(members: DataFrame, texts: DataFrame, spec: MinHashSpec) -> DataFrame:
