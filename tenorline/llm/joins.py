@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions import ColumnOrName
@@ -14,23 +14,38 @@ ROWS_PER_SALT = 128
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with a table of one row per key, dealing out frequent keys by ``spread_by``.
+    """Join ``rows`` with a table of one row per key, dealing out frequent keys by ``spread_by``."""
+    frequent = _frequent_keys(rows, keys)
+    left = _salted(rows, frequent, keys, F.pmod(F.xxhash64(spread_by), _n_salts()))
+    right = _salted(table, frequent, keys, F.explode(F.sequence(F.lit(0), _n_salts() - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_salt(rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName) -> DataFrame:
+    """Add ``_salt``, which splits the rows of frequent keys by ``spread_by`` and is 0 for all others."""
+    return _salted(rows, _frequent_keys(rows, keys), keys, F.pmod(F.xxhash64(spread_by), _n_salts()))
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the most frequent keys, four for each shuffle partition, and so few enough to broadcast.
 
-    Only the hashes of the most frequent keys are broadcast, four for each shuffle partition at most.
-    Any other key thus holds less than a quarter of an average partition, and needs no salt.
+    Any other key holds less than a quarter of an average partition, and needs no salt.
     """
     most = 4 * shuffle_partitions(rows.sparkSession)
-    key = F.xxhash64(*keys).alias("_key")
-    frequent = (
+    return (
         rows.groupBy(*keys)
         .count()
-        .select(key, "count")
+        .select(F.xxhash64(*keys).alias("_key"), "count")
         .orderBy(F.desc("count"), "_key")
         .limit(most)
         .select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most)).alias("_salts"))
     )
-    left, right = (side.select("*", key).join(F.broadcast(frequent), "_key", "left") for side in (rows, table))
-    salts = F.coalesce("_salts", F.lit(1))
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_key", "_salts")
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, frequent: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(frequent), "_key", "left")
+    return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+
+def _n_salts() -> Column:
+    return F.coalesce("_salts", F.lit(1))

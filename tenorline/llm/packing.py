@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenorline.llm.batches import binary_array, map_groups, ranges, slices
 from tenorline.llm.expressions import or_empty
+from tenorline.llm.joins import with_salt
 from tenorline.llm.tokens import document_encoder
 from tenorline.session import materialize
 
@@ -73,16 +74,13 @@ def pack_pieces(
     lengths = numbered.select(
         "number", row[id_column].alias("id"), "row.piece", F.coalesce("row.length", F.lit(0)).alias("length")
     )
-    placed = map_groups(_pooled(lengths, n_pools), ["pool"], pack, ["number", "sequence_id", "offset"])
+    pool = F.pmod(F.xxhash64("id", "piece", "_salt"), F.lit(n_pools))
+    pooled = with_salt(lengths, ["id", "piece"], "number").withColumn("pool", pool)
+    placed = map_groups(pooled, ["pool"], pack, ["number", "sequence_id", "offset"])
     place = row.withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return numbered.join(placed, "number").select(place.alias("row")).select("row.*")
 
 
-def _pooled(lengths: DataFrame, n_pools: int) -> DataFrame:
-    lot = F.when(F.isnull("id"), F.xxhash64("number")).otherwise(F.xxhash64("id", "piece", "length"))
-    return lengths.withColumn("pool", F.pmod(lot, F.lit(n_pools)))
-
-
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row per sequence: ``token_ids``, and the ``documents`` in it with their offsets and lengths."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", id_column, "piece", "token_ids")))

@@ -74,6 +74,12 @@ def test_odd_rows_survive_cutting_packing_and_assembly(spark, tokenizer_path, pl
     )
 
 
+def test_a_much_repeated_id_is_split_over_pools(spark):
+    pieces = spark.range(6000).selectExpr("IF(id % 2 = 0, 7, id) AS doc_id", "0 AS piece", "10L AS length")
+    pools = Counter(piece.sequence_id >> 32 for piece in pack_pieces(pieces, 100, pool_pieces=1000).collect())
+    assert len(pools) == 6 and max(pools.values()) < 2000
+
+
 def test_null_and_oversized_lengths(spark):
     pieces = spark.createDataFrame([(1, 0, 99), (2, 0, None), (3, None, 4)], "doc_id long, piece int, length long")
     assert sorted(pack_pieces(pieces, 10).collect()) == [(1, 0, 99, 0, 0), (2, 0, None, 1, 4), (3, None, 4, 1, 0)]
