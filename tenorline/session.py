@@ -22,6 +22,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the call site of every column expression would triple the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is dozens of short steps that share most of their generated code, also across stream batches.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -82,11 +82,12 @@ class Publisher:
             writes = {HISTORY_DATA: data, CONTEXT: context}
             run_together(spark, *(partial(writer.csv, f"{staged}/{part}") for part, writer in writes.items()))
             targets = [f"{root}/{self.history_name}" for root in self.destinations]
-            install_parts(spark, staged, targets, {HISTORY_DATA: self._header().encode(), CONTEXT: b""})
+            header = self._header() if self.history_per_feed else self._header("feed_id")
+            install_parts(spark, staged, targets, {HISTORY_DATA: header.encode(), CONTEXT: b""})
 
-    def _header(self) -> str:
+    def _header(self, *more: str) -> str:
         text = io.StringIO()
-        csv.writer(text, lineterminator="\n").writerow(self.template)
+        csv.writer(text, lineterminator="\n").writerow([*self.template, *more])
         return text.getvalue()
 
     def _blank_files(self, dates: DataFrame) -> DataFrame:

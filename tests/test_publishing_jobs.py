@@ -230,7 +230,9 @@ def test_the_old_history_stays_until_every_destination_has_the_new_one(spark, od
     # The new history has fewer parts than the old one.
     n_rows = publishing.curve_history(spark, odd_dir, store.root).count()
     for name in DESTINATIONS:
-        assert spark.read.csv(store.path(f"{name}/history/Combined_Vertical"), header=True).count() == n_rows
+        parts = [read_csv(path) for path in Path(store.path(f"{name}/history/Combined_Vertical")).glob("part-*")]
+        assert len(parts) > 1 and all(part[0] == [*TEMPLATE, "feed_id"] for part in parts)
+        assert sum(len(part) - 1 for part in parts) == n_rows
 
 
 def test_a_history_per_feed_has_exactly_the_template_columns(spark, odd_dir, store):
