@@ -15,12 +15,24 @@ from tenorline.llm.expressions import fingerprint
 SLICE_BYTES = 4 << 20
 OUTPUT_ROWS = 10_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def slices(values: pa.Array, max_size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Stretches of about ``max_size`` bytes or list items, so that memory does not follow Spark's batch size."""
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send texts to Python ``SLICE_BYTES`` at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, and Spark's default lets it reach 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Even stretches of about ``size`` bytes or list items, so that memory does not follow the batch size."""
     sizes = (values.value_lengths() if pa.types.is_nested(values.type) else pc.binary_length(values)).fill_null(0)
     if len(sizes):
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // max_size)) + 1
+        offsets = offsets_of(sizes.to_numpy())
+        cuts = np.flatnonzero(np.diff(offsets[:-1] * round(offsets[-1] / size) // (offsets[-1] + 1))) + 1
         yield from itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(sizes)]))
 
 

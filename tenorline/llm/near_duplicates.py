@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorline.llm.batches import binary_array, binary_parts, map_groups, slices
+from tenorline.llm.batches import binary_array, binary_parts, limit_batch_bytes, map_groups, slices
 from tenorline.llm.buckets import TILE, shared_buckets, with_tiles
 from tenorline.llm.components import connected_components, distinct_nodes, with_leader, with_root
 from tenorline.llm.expressions import fingerprint, or_empty
@@ -84,6 +84,7 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
 
 
 def _classify(docs: DataFrame, spec: MinHashSpec) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
     docs = docs.withColumn("fingerprint", fingerprint("text"))
     with Scratch() as scratch:
         rows = scratch.table(docs.select("id", "fingerprint", _sketch(F.col("text"), spec).alias("sketch")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tenorline.llm.batches import binary_parts, offsets_of, per_worker, slices
+from tenorline.llm.batches import binary_parts, limit_batch_bytes, offsets_of, per_worker, slices
 from tenorline.llm.piece_lattice import PieceLattice
 from tenorline.llm.tokens import WordCache, flattened
 
@@ -23,6 +23,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str
 
     The library only normalizes; ``PieceLattice`` segments, and sees each distinct word of a batch once.
     """
+    limit_batch_bytes(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, PieceEncoder, Path(model_path).read_bytes())
 
     @F.arrow_udf("array<int>")
@@ -38,6 +39,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", text: str
     Control ids give nothing, null and foreign ids read as the unknown piece, and bytes that are no
     UTF-8 as U+FFFD. As in SentencePiece itself, a U+2581 of the original text comes back as a blank.
     """
+    limit_batch_bytes(rows.sparkSession)
     decoder = per_worker(rows.sparkSession, PieceDecoder, Path(model_path).read_bytes())
 
     @F.arrow_udf("string")
@@ -52,6 +54,7 @@ def encode_and_verify(docs: DataFrame, model_path: str, text: str = "text") -> D
 
     Both directions run in one Python worker, so the ids do not cross to the JVM and back in between.
     """
+    limit_batch_bytes(docs.sparkSession)
     model = Path(model_path).read_bytes()
     coders = per_worker(docs.sparkSession, lambda data: (PieceEncoder(data), PieceDecoder(data)), model)
 

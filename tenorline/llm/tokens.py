@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tenorline.llm.batches import binary_array, binary_parts, offsets_of, per_worker
+from tenorline.llm.batches import binary_array, binary_parts, limit_batch_bytes, offsets_of, per_worker
 
 # Ids travel between operators as bytes in this form, which is also what training code maps into memory.
 TOKEN = np.dtype("<u4")
@@ -66,6 +66,7 @@ def flattened(lists: Iterable[list[int]]) -> Encoded:
 
 def document_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.Array], Encoded]:
     """A function for tasks that gives the ids of a ``tokenizers`` file, and ``end_id`` after each text."""
+    limit_batch_bytes(spark)
     cache = per_worker(spark, load_tokenizer, Path(path).read_text(encoding="utf-8"))
 
     def encode(texts: pa.Array) -> Encoded:

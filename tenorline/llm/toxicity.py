@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.llm.batches import limit_batch_bytes
 from tenorline.llm.expressions import or_empty
 from tenorline.session import Scratch
 
@@ -58,6 +59,7 @@ def train_toxicity(
     and labels without a document are ignored. An id counts once, with its greatest label and text.
     Unless both classes occur, every text gets the same score: under 0.5 if no example is toxic.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
     marks = marks.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -86,6 +88,7 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add or replace ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on). A null text scores as empty."""
+    limit_batch_bytes(docs.sparkSession)
     scored = docs.withColumn("score", toxicity_score(F.col(text), model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -160,7 +163,7 @@ def _features(text: Column, ratios: dict[int, float], sizes: tuple[int, ...]) ->
     @F.arrow_udf("array<float>")
     def scaled_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         find, scale = _gram_finder(tuple(ratios), sizes), np.float32(list(ratios.values()))
-        for texts in batches:
+        for texts in (batch.slice(start, 512) for batch in batches for start in range(0, len(batch), 512)):
             values = np.stack([find(one.as_py()) for one in texts]) * scale
             yield pa.FixedSizeListArray.from_arrays(values.ravel(), len(scale)).cast(pa.list_(pa.float32()))
 
