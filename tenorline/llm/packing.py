@@ -33,7 +33,7 @@ def cut_documents(
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], 1 << 20)):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], 2 << 20)):
             ids, offsets = encode(rows["text"])
             n_pieces = -(-np.diff(offsets) // capacity)
             row, piece = np.repeat(np.arange(len(rows)), n_pieces), ranges(0, n_pieces)

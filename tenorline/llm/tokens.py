@@ -5,6 +5,7 @@ import itertools
 import os
 import unicodedata
 from collections.abc import Callable, Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,9 @@ from tenorline.llm.batches import binary_array, binary_parts, limit_batch_bytes,
 # Ids travel between operators as bytes in this form, which is also what training code maps into memory.
 TOKEN = np.dtype("<u4")
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+
+_PUNCTUATION = '!"#$%&()*+,-./:;?'
 
 # All ids of some texts, and the offsets at which each text's ids begin and end.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -34,7 +37,7 @@ class WordCache:
     def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[list[str]], Encoded]):
         self._find_cuts = find_cuts
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, bounds = binary_parts(texts, np.uint8)
@@ -46,14 +49,19 @@ class WordCache:
         return ids, word_offsets[np.searchsorted(cuts, bounds)]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(map(self._known.get, words), pa.binary(), size=len(words))
-        new = words[known.is_null().to_numpy(zero_copy_only=False)]
-        encoded = binary_array(*self._encode_words([word.decode(errors="replace") for word in new]))
+        # The hash table is built on the batch's words, which are far fewer than those in the cache.
+        matches = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        encoded = binary_array(*self._encode_words(new.view(pa.string()).to_numpy(zero_copy_only=False).tolist()))
+        ids = pc.replace_with_mask(self._ids.take(pa.array(places, mask=places < 0)), places < 0, encoded)
         # Frequent words turn up early, so a full cache simply stops growing.
-        if len(self._known) < CACHED_WORDS:
-            self._known.update(pair for pair in zip(new, encoded.to_numpy(zero_copy_only=False)) if len(pair[0]) <= 32)
-        return pc.replace_with_mask(known, known.is_null(), encoded)
+        if len(self._words) < CACHED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new), 32)
+            self._words = pa.concat_arrays([self._words, new.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, encoded.filter(is_short)])
+        return ids
 
 
 def flattened(lists: Iterable[list[int]]) -> Encoded:
@@ -89,7 +97,8 @@ def load_tokenizer(definition: str) -> WordCache:
         return flattened(tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " and ".join(["It's one, two.  Three!\n\nFour;\n five: six?) www.x.org 12 345.\nEnd", *added])
+    marked = [f"the{mark}end café{mark * 2}" for mark in _PUNCTUATION]
+    probe = " and ".join(["It's one, two.  Three!\n\nFour;\n five: six?) 12 345.\nEnd", *marked, *added])
     by_words = WordCache(_word_cuts, functools.partial(_encode_in_lines, tokenizer))
     if tokenizer.pre_tokenizer and np.array_equal(by_words.encode(pa.array([probe]))[0], encode_each([probe])[0]):
         return by_words
@@ -98,29 +107,38 @@ def load_tokenizer(definition: str) -> WordCache:
 
 def _encode_in_lines(tokenizer: Tokenizer, words: list[str]) -> Encoded:
     """A call costs as much as a word does, so plain words go in together and are told apart by offsets."""
-    ids, starts, done = [], [], 0
+    ids, starts, line_sizes = [], [], []
     for is_plain, run in itertools.groupby(words, _is_plain):
         for line in map("".join, itertools.batched(run, 128 if is_plain else 1)):
             encoding = tokenizer.encode(line, add_special_tokens=False)
             ids += encoding.ids
-            starts += [done + start for start, _ in encoding.offsets]
-            done += len(line)
-    return np.array(ids, TOKEN), np.searchsorted(starts, offsets_of(list(map(len, words))))
+            starts += map(itemgetter(0), encoding.offsets)
+            line_sizes.append((len(line), len(encoding)))
+    n_chars, n_tokens = np.array(line_sizes, int).reshape(-1, 2).T
+    places = np.repeat(offsets_of(n_chars)[:-1], n_tokens) + np.array(starts, int)
+    return np.array(ids, TOKEN), np.searchsorted(places, offsets_of(list(map(len, words))))
 
 
 def _is_plain(word: str) -> bool:
     """One blank, then only visible characters that Unicode normalization does not move."""
-    rest = word[1:]
-    return word[0] in " \n" and rest.split() == [rest] and unicodedata.is_normalized("NFC", rest)
+    return word[0] in " \n" and word.split() == [word[1:]] and unicodedata.is_normalized("NFC", word)
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _letter_endings(characters: Iterable[str]) -> np.ndarray:
+    table = np.zeros((256, 256), bool)
+    for *first, last in (character.encode() for character in characters if character.isalpha()):
+        table[first or slice(None), last] = True
+    return table
+
+
 _IS_BLANK = _byte_set(b" \n")
-_IS_PUNCTUATION = _byte_set(b"!,.:;?")
-_IS_LETTER = _byte_set(byte for byte in range(128) if chr(byte).isalpha())
+_IS_PUNCTUATION = _byte_set(_PUNCTUATION.encode())
+# By its last two bytes in UTF-8, whether a text ends in an ASCII, Latin or Cyrillic letter.
+_ENDS_IN_LETTER = _letter_endings(chr(code) for code in [*range(0x250), *range(0x400, 0x500)])
 # Unicode's white space beyond ASCII starts with one of these four bytes in UTF-8.
 _STARTS_VISIBLE = _byte_set(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
 
@@ -129,4 +147,6 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Before the last blank ahead of a word, and between a letter and punctuation."""
     at = np.flatnonzero(data[1:-1] < ord("A")) + 1
     here = data[at]
-    return at[_IS_BLANK[here] & _STARTS_VISIBLE[data[at + 1]] | _IS_PUNCTUATION[here] & _IS_LETTER[data[at - 1]]]
+    blanks, marks = at[_IS_BLANK[here]], at[_IS_PUNCTUATION[here]]
+    after_letter = _ENDS_IN_LETTER[data[marks - 2], data[marks - 1]]
+    return np.append(blanks[_STARTS_VISIBLE[data[blanks + 1]]], marks[after_letter])
