@@ -83,10 +83,10 @@ def calibrate(
         return Calibration(spec, materialize(_certify(levels, n_strata, spec)), n_strata)
 
 
-def judge(measured: DataFrame, calibration: Calibration, stratum: str = "lang") -> DataFrame:
+def apply_cutoffs(measured: DataFrame, calibration: Calibration, stratum: str = "lang") -> DataFrame:
     """Add or replace ``kept``: the text passes the base rule and the cutoffs certified for its stratum.
 
-    A stratum with too few labels for any guarantee is judged by the base rule alone.
+    A stratum with too few labels for any guarantee is decided by the base rule alone.
     """
     rows = measured.select(F.xxhash64(stratum).alias("key"), _shares(calibration.spec), F.struct("*").alias("row"))
     cutoffs = calibration.certificates.select(F.xxhash64("stratum").alias("key"), "cutoffs")

@@ -9,7 +9,7 @@ from tenorline.llm.expressions import or_empty
 from tenorline.llm.line_dedup import drop_boilerplate_lines
 from tenorline.llm.near_duplicates import near_duplicate_classes
 from tenorline.llm.packing import cut_documents, pack_pieces
-from tenorline.llm.quality_rules import calibrate, judge
+from tenorline.llm.quality_rules import apply_cutoffs, calibrate
 from tenorline.llm.sentence_pieces import encode_and_verify
 from tenorline.llm.text_measures import measure_texts
 from tenorline.llm.token_files import read_token_files, write_token_files
@@ -72,13 +72,13 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), "round_trip")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rule and the cutoffs of its language."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     measured = materialize(measure_texts(docs).drop("text"))
-    judged = judge(measured, calibrate(measured, read_table(spark, data_dir, "labels")))
+    decided = apply_cutoffs(measured, calibrate(measured, read_table(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept")
+    return decided.select("doc_id", *counts, "base_failed", "kept")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

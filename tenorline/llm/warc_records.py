@@ -46,7 +46,7 @@ def page_record(page: dict, payload: bytes, repeat: int, origin: dict | None) ->
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     if not origin:
         return _record(fields, http.encode() + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": IDENTICAL_PAYLOAD,
         "WARC-Truncated": "length",
         "WARC-Refers-To": _record_id(origin, payload_digest, 0),
@@ -54,7 +54,7 @@ def page_record(page: dict, payload: bytes, repeat: int, origin: dict | None) ->
         "WARC-Refers-To-Date": origin["date"],
         "Refers-To-Page-ID": origin["id"],
     }
-    return _record(fields | reference, http.encode())
+    return _record(fields | pointer, http.encode())
 
 
 def read_pages(file: BinaryIO) -> Iterator[dict]:

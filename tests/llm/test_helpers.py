@@ -4,10 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tenorline.llm.batches import map_groups
+from tenorline.llm.batches import SLICE_BYTES, limit_batch_bytes, map_groups, slices
 from tenorline.llm.buckets import TILE, with_tiles
 from tenorline.llm.components import connected_components
 from tenorline.llm.expressions import count_at_most
@@ -33,6 +34,21 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
     assert max(Counter(row.task for row in joined).values()) < 7_500
 
 
+def test_slices_are_even_and_cover_every_row():
+    assert list(slices(pa.array(["abcd"] * 11), 20)) == [slice(0, 6), slice(6, 11)]
+    assert list(slices(pa.array([None, "", "a" * 100, "b"]), 20)) == [slice(0, 3), slice(3, 4)]
+    assert list(slices(pa.array([], pa.string()))) == []
+
+
+def test_a_sessions_own_batch_limit_stands(spark):
+    session, key = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit_batch_bytes(session)
+    assert session.conf.get(key) == str(SLICE_BYTES)
+    session.conf.set(key, "1000")
+    limit_batch_bytes(session)
+    assert session.conf.get(key) == "1000"
+
+
 def test_groups_stay_whole_across_batches(spark):
     rows = spark.range(1000).withColumn("key", F.col("id") % 7)
 

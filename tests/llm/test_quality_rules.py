@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline.llm import quality_rules, queries
-from tenorline.llm.quality_rules import binomial_cdf, calibrate, judge
+from tenorline.llm.quality_rules import apply_cutoffs, binomial_cdf, calibrate
 from tenorline.llm.text_measures import BASE_MEASURES_SQL, measure_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, runs_python, with_clashing_columns
 
@@ -71,7 +71,8 @@ def test_each_stratum_gets_the_strictest_cutoff_that_it_can_bear(spark, monkeypa
     fresh = measure_texts(documents(spark, corpus(10_000)))
     for most in (100, 0):
         monkeypatch.setattr(quality_rules, "MAX_BROADCAST_STRATA", most)
-        rates = judge(fresh, calibration).groupBy("lang", "source").agg(F.avg(F.col("kept").cast("int"))).collect()
+        decided = apply_cutoffs(fresh, calibration)
+        rates = decided.groupBy("lang", "source").agg(F.avg(F.col("kept").cast("int"))).collect()
         kept = {(lang, good): rate for lang, good, rate in rates}
         assert min(kept[lang, "1"] for lang in (None, "code", "rare")) >= 0.95
         assert kept[None, "0"] == 0 and kept["code", "0"] < 0.5 and kept["rare", "0"] == 1
@@ -82,22 +83,22 @@ def test_without_enough_labels_the_base_rule_decides(spark, marks):
     rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, None), (3, with_symbols(3, 90)), (None, prose(4, 9))]
     measured = measure_texts(with_clashing_columns(documents(spark, rows), "kept", "level", "quality"))
     labels = spark.createDataFrame(marks, LABELS)
-    judged = judge(measured, calibrate(measured, labels))
-    assert judged.columns == measured.columns
-    assert [row.kept for row in judged.collect()] == [True, True, False, True, False]
-    assert judge(measured.limit(0), calibrate(measured.limit(0), labels)).count() == 0
+    decided = apply_cutoffs(measured, calibrate(measured, labels))
+    assert decided.columns == measured.columns
+    assert [row.kept for row in decided.collect()] == [True, True, False, True, False]
+    assert apply_cutoffs(measured.limit(0), calibrate(measured.limit(0), labels)).count() == 0
     assert not runs_python(judged)
 
 
 def test_the_sample_matches_plain_sql(spark, sample_dir):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-    found = queries.quality_verdicts(spark, sample_dir).select("doc_id", *BASE).collect()
+    found = queries.quality_decisions(spark, sample_dir).select("doc_id", *BASE).collect()
     assert sorted(found) == sorted(database.execute(BASE_MEASURES_SQL).fetchall())
 
 
 def test_the_cutoffs_catch_what_the_base_rule_misses(spark, sample_root):
     folder = str(sample_root / "sf0.1")
-    judged = queries.quality_verdicts(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    decided = queries.quality_decisions(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    kept = dict(decided.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.2
