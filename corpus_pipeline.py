@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tenorline.llm import queries
 from tenorline.llm.near_duplicates import drop_near_duplicates
 from tenorline.llm.packing import pack_pieces
-from tenorline.llm.quality_rules import calibrate, judge
+from tenorline.llm.quality_rules import apply_cutoffs, calibrate
 from tenorline.llm.text_measures import measure_texts
 from tenorline.llm.toxicity import toxicity_score
 from tenorline.session import Scratch
@@ -27,8 +27,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that pass the base rule and their language's cutoffs. Null and empty texts go."""
     labels = queries.read_table(spark, sf_dir, "labels")
     calibration = calibrate(measure_texts(docs.join(labels.select("doc_id").distinct(), "doc_id")), labels)
-    judged = judge(measure_texts(docs.select("text", "lang", F.struct("*").alias("doc"))), calibration)
-    return judged.where("kept").select("doc.*")
+    decided = apply_cutoffs(measure_texts(docs.select("text", "lang", F.struct("*").alias("doc"))), calibration)
+    return decided.where("kept").select("doc.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
