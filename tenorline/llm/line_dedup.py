@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tenorline.functions import ColumnOrName
 from tenorline.llm.expressions import count_at_most, let
 from tenorline.llm.joins import salted_join
+from tenorline.session import materialize
+
+MAX_BROADCAST_LINES = 1_000_000
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -30,11 +33,12 @@ def drop_boilerplate_lines(
     page, repeated or not, but a line counts once per page. Rows without a host form one site.
 
     A host has at most ``mean lines per page / max_ratio`` such lines, however many pages it has. They
-    reach its pages as one sorted array, and a large host is split by ``id_column``.
+    reach its pages as one sorted array of hashes. Up to ``MAX_BROADCAST_LINES`` in all are broadcast, so
+    that no text moves; beyond that the pages are shuffled, with large hosts split by ``id_column``.
     """
     sited = pages.select(F.xxhash64(host).alias("site"), F.struct("*").alias("page"))
     page_text = F.col("page")[text]
-    boilerplate = _boilerplate(sited.select("site", page_text.alias("text")), max_ratio, min_pages)
+    boilerplate = materialize(_boilerplate(sited.select("site", page_text.alias("text")), max_ratio, min_pages))
     known = F.col("boilerplate")
 
     def stays(line: Column) -> Column:
@@ -49,7 +53,10 @@ def drop_boilerplate_lines(
             .withField("n_dropped_lines", F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0))),
         )
 
-    joined = salted_join(sited, boilerplate, ["site"], F.col("page")[id_column], "left")
+    if boilerplate.select(F.explode(known)).count() <= MAX_BROADCAST_LINES:
+        joined = sited.join(F.broadcast(boilerplate), "site", "left")
+    else:
+        joined = salted_join(sited, boilerplate, ["site"], F.col("page")[id_column], "left")
     return joined.select(F.inline(F.array(let(F.split(page_text, "\n"), rewritten))))
 
 

@@ -1,6 +1,8 @@
 from collections import Counter
 
-from tenorline.llm import queries
+import pytest
+
+from tenorline.llm import line_dedup, queries
 from tenorline.llm.line_dedup import drop_boilerplate_lines, host_of
 from tests.llm.support import ODD_TEXTS, documents, runs_python, with_clashing_columns
 
@@ -33,7 +35,9 @@ def test_a_line_is_judged_within_its_host(spark):
     assert outcome(cleaned) == Counter(expected + [(*row, 0) for row in large])
 
 
-def test_odd_rows_and_a_hot_host(spark, as_on_a_cluster):
+@pytest.mark.parametrize("most", [line_dedup.MAX_BROADCAST_LINES, 0], ids=["broadcast", "salted"])
+def test_odd_rows_and_a_hot_host(spark, as_on_a_cluster, monkeypatch, most):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_LINES", most)
     many_lines = "\n".join(map(str, range(40_000)))
     rows = [(n, f"head\nbody {n}\nfoot {n % 40}", "en", "hot") for n in range(900)]
     rows += [*((None, text, None, None) for text in ODD_TEXTS * 3), *[(7, many_lines, "en", "long")] * 3]
