@@ -42,7 +42,10 @@ class WordCache:
     def encode(self, texts: pa.Array) -> Encoded:
         data, bounds = binary_parts(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = is_cut[self._find_cuts(data)] = True
+        is_cut[self._find_cuts(data)] = True
+        # A cut before a text's last byte may have been decided by the first byte of the next text.
+        is_cut[bounds - 1] = False
+        is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids, word_offsets = binary_parts(self._look_up(words.dictionary).take(words.indices), TOKEN)
@@ -129,8 +132,9 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
 
 
 def _letter_endings(characters: Iterable[str]) -> np.ndarray:
+    """A letter must still be one in lower case: a dotted capital I then ends in a combining mark."""
     table = np.zeros((256, 256), bool)
-    for *first, last in (character.encode() for character in characters if character.isalpha()):
+    for *first, last in (character.encode() for character in characters if character.lower().isalpha()):
         table[first or slice(None), last] = True
     return table
 

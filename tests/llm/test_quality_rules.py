@@ -87,7 +87,7 @@ def test_without_enough_labels_the_base_rule_decides(spark, marks):
     assert decided.columns == measured.columns
     assert [row.kept for row in decided.collect()] == [True, True, False, True, False]
     assert apply_cutoffs(measured.limit(0), calibrate(measured.limit(0), labels)).count() == 0
-    assert not runs_python(judged)
+    assert not runs_python(decided)
 
 
 def test_the_sample_matches_plain_sql(spark, sample_dir):
