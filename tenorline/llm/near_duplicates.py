@@ -5,7 +5,9 @@
 3. Each node is verified against one likely partner: the pivot that it meets most often, where a
    bucket's pivot is its member with the most bucket mates overall. That joins most of a group of near
    copies to its centre in linear time, however large the group is.
-4. Buckets that still span several classes are searched completely, in tiles that skip pairs of one
+4. A passage that many texts share crowds them into a few buckets. One count of their shingles shows
+   which have too much of their own to be similar to any other, and those leave the crowd.
+5. Buckets that still span several classes are searched completely, in tiles that skip pairs of one
    class. Sketches go first, so only texts with a plausible partner travel.
 
 The classes are thus those of verifying every candidate pair, although no list of pairs is made.
@@ -13,6 +15,7 @@ The classes are thus those of verifying every candidate pair, although no list o
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,7 +95,8 @@ def _classify(docs: DataFrame, spec: MinHashSpec) -> DataFrame:
         members = scratch.table(shared_buckets(_bands(nodes, spec)))
         texts = scratch.table(_texts_of(nodes.join(members.select("node").distinct(), "node"), docs))
         likely = connected_components(_verified(scratch.table(_likely_pairs(members)), texts, spec), scratch)
-        tiles = scratch.table(_plausible_members(with_root(members, likely), texts, spec))
+        unsettled = scratch.table(_unsettled(with_root(members, likely)))
+        tiles = scratch.table(_plausible_members(_thinned(unsettled, texts, spec, scratch), texts, spec))
         roots = connected_components(likely.union(_remaining_links(tiles, texts, spec)), scratch)
         leaders = with_leader(nodes.select("node", "id", "fingerprint"), roots).select("fingerprint", "leader")
         led = salted_join(rows.drop("sketch"), leaders, ["fingerprint"], "id")
@@ -146,12 +150,59 @@ def _verified(pairs: DataFrame, texts: DataFrame, spec: MinHashSpec) -> DataFram
     return linked.select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("root"))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several classes, with the bucket's ``size`` and its ``largest`` class."""
+    classes = members.groupBy("bucket", "root").count()
+    largest = F.max(F.struct("count", "root")).alias("largest")
+    buckets = classes.groupBy("bucket").agg(F.sum("count").alias("size"), largest).where("size > largest.count")
+    return salted_join(members.select("bucket", "band", "node", "root"), buckets, ["bucket"], "node")
+
+
+def _thinned(members: DataFrame, texts: DataFrame, spec: MinHashSpec, scratch: Scratch) -> DataFrame:
+    """Take ``isolated_classes`` out of the buckets whose tiles would grow with the square of their size."""
+    is_crowded = F.col("size") - F.col("largest.count") > spec.block_rows
+    crowds = members.where(is_crowded)
+    if crowds.isEmpty():
+        return members
+    isolated = scratch.table(isolated_classes(crowds.select("node", "root").distinct().join(texts, "node"), spec))
+    remaining = salted_join(crowds, isolated, ["root"], "node", "left_anti")
+    return members.where(~is_crowded).unionByName(_unsettled(scratch.table(remaining)))
+
+
+def isolated_classes(texts: DataFrame, spec: MinHashSpec = MinHashSpec()) -> DataFrame:
+    """Of rows ``(root, text)`` without nulls, the roots that provably have no similar text under another root.
+
+    A similarity is at most the share of either text's weight that lies in shingles of both. So the
+    shingles that all texts of a class have, and no others, bound it for the whole class at once.
+    """
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], 1 << 19)):
+            hashes, weights = zip(*(weighted_shingles(text, spec.shingle_words) for text in rows["text"].to_pylist()))
+            each = {
+                "root": np.repeat(rows["root"].to_numpy(), list(map(len, hashes))),
+                "shingle": np.concatenate(hashes).view(np.int64),
+                "share": np.concatenate([counts / counts.sum() for counts in weights]),
+            }
+            yield pa.record_batch(each)
+
+    own = (
+        texts.select("root", "text")
+        .mapInArrow(shares, "root long, shingle long, share double")
+        .groupBy("shingle")
+        .agg(F.min("root"), F.max("root"), F.count("*"), F.min("share"))
+        .toDF("shingle", "root", "last_root", "count", "share")
+        .where("root = last_root")
+    )
+    apart = own.groupBy("root", "count").agg((1 - F.sum("share")).alias("bound"))
+    sizes = texts.groupBy("root").count()
+    return apart.where(F.col("bound") < spec.threshold - 1e-9).join(sizes, ["root", "count"]).select("root")
+
+
 def _plausible_members(members: DataFrame, texts: DataFrame, spec: MinHashSpec) -> DataFrame:
     """Per tile, the nodes whose sketch is close to that of a node of another class."""
-    classes = members.groupBy("bucket", "root").count()
-    mixed = classes.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("count", "root")).alias("largest"))
-    unsettled = salted_join(members, mixed.where("n > 1"), ["bucket"], "node").join(texts.drop("text"), "node")
-    tiles = with_tiles(unsettled, spec.block_rows, F.col("largest.count"), F.col("root") == F.col("largest.root"))
+    sketched = members.join(texts.drop("text"), "node")
+    tiles = with_tiles(sketched, spec.block_rows, F.col("largest.count"), F.col("root") == F.col("largest.root"))
     columns = [*TILE, "band", "node", "root", "in_low", "in_high"]
 
     def plausible(tile: pa.RecordBatch) -> list[np.ndarray]:

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tenorline.llm.near_duplicates import MinHashSpec, drop_near_duplicates, near_duplicate_classes
+from tenorline.llm import near_duplicates
+from tenorline.llm.buckets import with_tiles
+from tenorline.llm.near_duplicates import MinHashSpec, drop_near_duplicates, isolated_classes, near_duplicate_classes
 from tenorline.llm.probminhash import probability_jaccard, sketch, weighted_shingles
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns
 
@@ -66,6 +68,38 @@ def test_classes_are_those_of_comparing_all_pairs(spark, as_on_a_cluster):
     assert sorted(found.collect()) == [(doc, leader, doc == leader) for doc, leader in expected.items()]
 
 
+def test_a_class_is_isolated_only_by_what_all_its_texts_have_alone(spark):
+    classes = {
+        "over a fifth of its own": ["a b c own1"],
+        "exactly a fifth": ["a b c d own2"],
+        "over a fifth by weight": ["a b c d own3 own3"],
+        "own words in both texts": ["a b own4", "c d own4"],
+        "own words in one text": ["a own5 own6", "a b c d"],
+        "shared with one class": ["a b rare"],
+        "that other class": ["c d rare"],
+    }
+    rows = [(root, text) for root, texts in enumerate(classes.values()) for text in texts]
+    found = isolated_classes(spark.createDataFrame(rows, "root long, text string"), MinHashSpec(shingle_words=1))
+    assert sorted(row.root for row in found.collect()) == [0, 2, 3]
+
+
+def test_a_shared_passage_fills_no_tiles_and_hides_no_link(spark, monkeypatch):
+    blocks = []
+
+    def counted(*arguments):
+        tiles = with_tiles(*arguments)
+        blocks.append(tiles.groupBy().max("high_block").first()[0] or 0)
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "with_tiles", counted)
+    passage = prose(0, 100)
+    texts = [f"{passage} {prose(seed, 40)}" for seed in range(1, 601)]
+    texts += [f"{texts[0]} more", passage, f"{passage} {prose(700, 20)}"]
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))), MinHashSpec(block_rows=8))
+    assert sorted(found.where("NOT kept").collect()) == [(600, 0, False), (602, 601, False)]
+    assert max(blocks) <= 1
+
+
 def test_odd_rows(spark):
     long = prose(1, 150_000)
     rows = [*enumerate(ODD_TEXTS), (20, long), (21, edited(long, 100, 1)), (22, long[:200_000]), (23, " ONE\n")]
