@@ -38,6 +38,9 @@ def feed_bias(settles: DataFrame, sweeps: int = 5) -> DataFrame:
 
     A sweep sets every cell's level to the median over its feeds, then every feed's bias to the
     median over its cells. Feeds that cover different dates and months are thus compared fairly.
+
+    A cell grows with the number of feeds, so its median is narrowed down first. A feed's product has
+    one row per date and month however large the table is, and its medians are plain aggregates.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
@@ -47,9 +50,8 @@ def feed_bias(settles: DataFrame, sweeps: int = 5) -> DataFrame:
         offsets = shared.withColumn("bias", F.lit(0.0))
         for _ in range(sweeps):
             residuals = shared.join(scratch.table(group_medians(offsets, "level", _CELL, F.expr("y - bias"))), _CELL)
-            biases = scratch.table(group_medians(residuals, "bias", FEED_PRODUCT, F.expr("y - level")))
+            biases = scratch.table(residuals.groupBy(*FEED_PRODUCT).agg(F.expr("median(y - level) AS bias")))
             offsets = shared.join(biases, list(FEED_PRODUCT))
-        errors = residuals.join(biases, list(FEED_PRODUCT))
-        noise = group_medians(errors, "noise", [*FEED_PRODUCT, "bias"], F.expr("abs(y - level - bias)"))
-        counts = shared.groupBy(*FEED_PRODUCT).agg(F.count("*").alias("n_obs"))
-        return materialize(counts.join(noise, list(FEED_PRODUCT)))
+        errors = residuals.join(biases, list(FEED_PRODUCT)).groupBy(*FEED_PRODUCT, "bias")
+        summary = errors.agg(F.count("*").alias("n_obs"), F.expr("median(abs(y - level - bias)) AS noise"))
+        return materialize(summary.select(*FEED_PRODUCT, "n_obs", "bias", "noise"))
