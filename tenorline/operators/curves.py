@@ -16,6 +16,7 @@ from tenorline.operators.quotes import (
     of_snapshots,
     split_stamp,
 )
+from tenorline.session import materialize
 from tenorline.spec import DEFAULT_SPEC, CurveSpec, Product
 
 CELL_FIELDS = ("month_label", "price", "collected_date", "updated")
@@ -35,7 +36,12 @@ def build_curves(
 def curves_of_snapshots(
     lines: DataFrame, snapshots: DataFrame, spec: CurveSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """``build_curves`` for only the given feeds, dates and versions."""
+    """``build_curves`` for only the given feeds, dates and versions.
+
+    These are stored first, so that their size is known. On a mere estimate Spark may move the join before
+    the aggregation and then not broadcast it, which shuffles raw lines and piles all steps into one task.
+    """
+    snapshots = materialize(snapshots.select(*SNAPSHOT))
     cells = last_per_contract(contract_lines(lines), SNAPSHOT, CELL_FIELDS)
     return pivot_cells(of_snapshots(cells, snapshots), SNAPSHOT, spec)
 

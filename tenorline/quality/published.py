@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenorline.functions.numbers import decimal_width
 from tenorline.keys import FEED_DATE
 from tenorline.operators.history import HISTORY_KEYS, rows_of_files, stack_history
+from tenorline.session import materialize
 from tenorline.spec import DEFAULT_SPEC, CurveSpec
 
 # How a missing value is printed.
@@ -41,18 +42,23 @@ def restatements(
     spec: CurveSpec = DEFAULT_SPEC,
     tolerance: float = 1e-6,
 ) -> DataFrame:
-    """The prices in ``files`` that publishing ``curves`` would add, remove or change."""
+    """The prices in ``files`` that publishing ``curves`` would add, remove or change.
+
+    Both sides of the comparison depend on the curves, which are costly to build. Those of dates that
+    have a file are therefore stored first.
+    """
     file = ["curve_file_id", *FEED_DATE]
     prices = spec.quoted_columns
-    affected = files.select(*file).join(curves.where("tenor = 0"), list(FEED_DATE), "left_semi")
+    files = materialize(files.select(*file))
+    with_file = curves.join(files, list(FEED_DATE), "left_semi")
+    curves = materialize(with_file.select(*FEED_DATE, "tenor", "month_rank", *prices))
+    affected = files.join(curves.where("tenor = 0"), list(FEED_DATE), "left_semi")
     published = (
         rows_of_files(affected, rows.where("month_rank IS NOT NULL"), spec)
         .groupBy(*file, "month_rank")
         .agg(F.max_by(F.struct(*prices), "row_pos").alias("old"))
     )
-    rebuilt = curves.join(files.select(*file), list(FEED_DATE)).select(
-        *file, "month_rank", F.struct(*prices).alias("new")
-    )
+    rebuilt = curves.join(files, list(FEED_DATE)).select(*file, "month_rank", F.struct(*prices).alias("new"))
     pairs = ", ".join(f"'{price}', old.{price}, new.{price}" for price in prices)
     unpivoted = f"stack({len(prices)}, {pairs}) AS (price_column, published, rebuilt)"
     return (
