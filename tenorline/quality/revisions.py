@@ -2,11 +2,11 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenorline.keys import CONTRACT, FEED_DATE, SERIES, SNAPSHOT
-from tenorline.operators.ordering import lane, with_previous, with_stretch
+from tenorline.operators.ordering import lane, with_previous
 from tenorline.operators.quotes import contract_lines, last_per_contract, of_snapshots, priced
 
 # A feed that runs all day can have any number of versions; this many are ordered in one task.
@@ -65,34 +65,25 @@ def validity_intervals(lines: DataFrame) -> DataFrame:
     """
     prices = priced(last_per_contract(contract_lines(lines), SNAPSHOT, ["price"]))
     in_day = Window.partitionBy(*SERIES, "snapshot_date").orderBy("version_no")
-    pieces = (
-        with_stretch(prices, "piece", in_day, F.col("price") == F.lag("price").over(in_day))
-        .groupBy(*SERIES, "snapshot_date", "piece")
-        .agg(
-            F.min("version_no").alias("version_no"),
-            F.min("price").alias("price"),
-            F.count("*").alias("n_snapshots"),
-        )
-        .withColumn("start", F.struct("snapshot_date", "version_no"))
-        .withColumn("end", F.lead("start").over(in_day))
-        .withColumn("lane", lane(in_day, F.col("snapshot_date")))
+    repeats = F.col("price") == F.lag("price").over(in_day)
+    pieces = _stretch_starts(prices.withColumn("n_snapshots", F.lit(1)), in_day, repeats).withColumns(
+        {
+            "opens_day": F.row_number().over(in_day) == 1,
+            "next_version": F.lead("version_no").over(in_day),
+            "lane": lane(in_day, F.col("snapshot_date")),
+        }
     )
-    in_lane = Window.partitionBy(*SERIES, "lane").orderBy("start")
-    continues = (F.col("piece") == 1) & (F.col("price") == F.lag("price").over(in_lane))
+    in_lane = Window.partitionBy(*SERIES, "lane").orderBy("snapshot_date", "version_no")
+    continues = F.col("opens_day") & (F.col("price") == F.lag("price").over(in_lane))
+    end_in_day = F.expr("IF(next_version IS NULL, NULL, struct(snapshot_date, next_version AS version_no))")
+    previous_end = F.coalesce(F.lag(end_in_day).over(in_lane), F.struct("snapshot_date", "version_no"))
     return (
-        with_stretch(pieces, "stretch", in_lane, continues)
-        .groupBy(*SERIES, "lane", "stretch")
-        .agg(
-            F.min("start").alias("start"),
-            F.max_by("end", "start").alias("end"),
-            F.min("price").alias("price"),
-            F.sum("n_snapshots").alias("n_snapshots"),
-        )
-        .withColumn("end", F.coalesce("end", F.lead("start").over(in_lane)))
+        _stretch_starts(pieces.withColumn("previous_end", previous_end), in_lane, continues)
+        .withColumn("end", F.coalesce(end_in_day, F.lead("previous_end").over(in_lane)))
         .selectExpr(
             *SERIES,
-            "start.snapshot_date AS from_date",
-            "start.version_no AS from_version",
+            "snapshot_date AS from_date",
+            "version_no AS from_version",
             "end.snapshot_date AS to_date",
             "end.version_no AS to_version",
             "price",
@@ -102,6 +93,23 @@ def validity_intervals(lines: DataFrame) -> DataFrame:
     )
 
 
+def _stretch_starts(rows: DataFrame, ordered: WindowSpec, continues: Column) -> DataFrame:
+    """The rows where ``continues`` is not true, each with the ``n_snapshots`` of its whole stretch.
+
+    All steps share one sort. Most stretches are a single row, so grouping them would hold every row again.
+    """
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.col("n_snapshots")
+    remaining = F.sum(size).over(whole) - F.sum(size).over(so_far) + size
+    return (
+        rows.withColumns({"_continues": continues, "_remaining": remaining})
+        .where("_continues IS NOT TRUE")
+        .withColumn("n_snapshots", F.col("_remaining") - F.lead("_remaining", default=0).over(ordered))
+        .drop("_continues", "_remaining")
+    )
+
+
 def prices_as_known(
     lines: DataFrame, cutoff: datetime.timedelta = datetime.timedelta(days=1, hours=6)
 ) -> DataFrame:
