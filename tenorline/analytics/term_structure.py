@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenorline.functions.dates import month_at, month_index
-from tenorline.keys import FEED_PRODUCT, PRODUCT_CURVE
+from tenorline.keys import FEED_PRODUCT, PRODUCT_CURVE, SNAPSHOT
 from tenorline.operators.ordering import with_stretch
 from tenorline.operators.quotes import SETTLED_CURVE, priced
 
@@ -63,19 +63,30 @@ def calendar_spreads(settles: DataFrame, months_apart: Sequence[int] = (1, 3, 6,
 
 
 def strip_averages(settles: DataFrame) -> DataFrame:
-    """The mean price of each curve per delivery quarter (``2024-Q1``) and year (``2024``)."""
-    strips = "explode(array((month_rank % 100 + 2) DIV 3, NULL)) AS quarter"
+    """The mean price of each curve per delivery quarter (``2024-Q1``) and year (``2024``).
+
+    A curve's months are brought together first, and a year's five strips share one group. Aggregating
+    months that lie scattered over the tasks would hold a group in memory for nearly every price.
+    """
+    quarter = F.expr("(month_rank % 100 + 2) DIV 3")
+    prices = {"": F.col("price"), **{f"-Q{n}": F.when(quarter == n, F.col("price")) for n in range(1, 5)}}
+    strips = [
+        F.struct(F.lit(suffix).alias("suffix"), F.count(price).alias("n_months"), F.avg(price).alias("avg_price"))
+        for suffix, price in prices.items()
+    ]
     return (
         priced(settles)
-        .selectExpr("*", "month_rank DIV 100 AS year", strips)
-        .groupBy(*SETTLED_CURVE, "year", "quarter")
-        .agg(F.count("*").alias("n_months"), F.avg("price").alias("avg_price"))
+        .repartition(*SNAPSHOT)
+        .groupBy(*SETTLED_CURVE, F.expr("month_rank DIV 100 AS year"))
+        .agg(F.array(*strips).alias("strips"))
+        .selectExpr(*PRODUCT_CURVE, "year", "inline(strips)")
+        .where("n_months > 0")
         .selectExpr(
             *PRODUCT_CURVE,
-            "concat_ws('-Q', string(year), string(quarter)) AS strip",
+            "concat_ws('', string(year), suffix) AS strip",
             "n_months",
             "avg_price",
-            "n_months = IF(quarter IS NULL, 12, 3) AS is_complete",
+            "n_months = IF(suffix = '', 12, 3) AS is_complete",
         )
     )
 
