@@ -27,6 +27,7 @@ BUCKET = "feed_bucket"
 _DEFINITION = "_table.json"
 _PENDING = "_pending"
 _READY, _INSTALLED = "_READY", "_INSTALLED"
+_FEWEST_BUCKETS, _MOST_BUCKETS = 16, 1024
 
 # A bucket and, if the table has a partition column, its value; both as text.
 Partition = tuple[str, ...]
@@ -40,14 +41,19 @@ class SchemaMismatchError(ValueError):
 class FeedBuckets:
     """Runs of ``width`` feed ids share a bucket, and wrap around after ``most`` buckets.
 
-    A small installation thus has few folders, and a large one as many as allowed.
+    Every bucket costs a folder and a file for each date. Unless ``most`` is given, a table therefore gets
+    more than 16 only if its first write has the rows to fill their files.
     """
 
     width: int = 64
-    most: int = 1024
+    most: int | None = None
+
+    def fitted(self, n_files: int) -> "FeedBuckets":
+        """The buckets for a table whose busiest date fills ``n_files``."""
+        return FeedBuckets(self.width, min(max(n_files, _FEWEST_BUCKETS), _MOST_BUCKETS))
 
     def of_feed(self) -> Column:
-        return F.expr(f"int(pmod(feed_id DIV {self.width}, {self.most}))")
+        return F.expr(f"int(pmod(feed_id DIV {self.width}, {self.most or _FEWEST_BUCKETS}))")
 
 
 class ParquetTable:
@@ -108,16 +114,17 @@ class ParquetTable:
 
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` their partition does not hold yet."""
-        self._prepare(rows)
         with persisted(rows):
+            self._prepare(rows)
             if _values_in(self.path, BUCKET):
                 rows = rows.join(self.read_around(rows).select(*key), list(key), "left_anti")
             self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._prepare(rows)
-        self._write(rows, "overwrite", self._stored())
+        with persisted(rows):
+            self._prepare(rows)
+            self._write(rows, "overwrite", self._stored())
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match one of ``keys``, and put ``rows`` in their place.
@@ -126,6 +133,9 @@ class ParquetTable:
         rows ends up empty. Rewritten partitions also carry the rows of other keys, which a failed commit
         must not lose: they are staged first, and the next write finishes an interrupted installation.
         """
+        if not self.exists():
+            self.overwrite(rows)
+            return
         self._prepare(rows)
         touched = self._stored_among(self.partitions_of(keys)) if _values_in(self.path, BUCKET) else set()
         if not touched:
@@ -156,13 +166,19 @@ class ParquetTable:
         if not self.exists():
             if any(not name.startswith(("_", ".")) for name in self.path.children()):
                 raise FileExistsError(f"{self.path} holds data that is not a table of this layout")
-            definition = {"schema": rows.schema.toNullable().jsonValue(), "buckets": asdict(self._first_buckets)}
+            definition = {"schema": rows.schema.toNullable().jsonValue(), "buckets": asdict(self._buckets_for(rows))}
             (self.path / _DEFINITION).create(json.dumps(definition))
         expected, offered = self.schema.simpleString(), rows.schema.simpleString()
         if offered != expected:
             raise SchemaMismatchError(f"{self.path} has {expected}, but the batch has {offered}")
         self.recover()
 
+    def _buckets_for(self, rows: DataFrame) -> FeedBuckets:
+        if self._first_buckets.most:
+            return self._first_buckets
+        (busiest,) = rows.groupBy(*self._levels[1:]).count().agg(F.max("count")).first()
+        return self._first_buckets.fitted(math.ceil((busiest or 0) / self._rows_per_file))
+
     def _install(self, staged: SharedPath) -> None:
         rows = self.spark.read.schema(self.schema).parquet(str(staged))
         self._write(rows, "overwrite", set(map(tuple, json.loads((staged / _READY).read_text()))))
