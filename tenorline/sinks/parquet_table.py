@@ -118,7 +118,8 @@ class ParquetTable:
             self._prepare(rows)
             if _values_in(self.path, BUCKET):
                 rows = rows.join(self.read_around(rows).select(*key), list(key), "left_anti")
-            self._write(rows, "append")
+            with persisted(rows):
+                self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -139,7 +140,8 @@ class ParquetTable:
         self._prepare(rows)
         touched = self._stored_among(self.partitions_of(keys)) if _values_in(self.path, BUCKET) else set()
         if not touched:
-            self._write(rows, "overwrite")
+            with persisted(rows):
+                self._write(rows, "overwrite")
             return
         others = self._read(touched).join(keys, keys.columns, "left_anti")
         staged = self.path / _PENDING / uuid.uuid4().hex
@@ -184,19 +186,19 @@ class ParquetTable:
         self._write(rows, "overwrite", set(map(tuple, json.loads((staged / _READY).read_text()))))
 
     def _write(self, rows: DataFrame, mode: str, must_replace: Collection[Partition] = ()) -> None:
-        with persisted(rows):
-            if sizes := self._sizes(rows):
-                writers = max(
-                    math.ceil(sum(sizes.values()) / self._rows_per_file),
-                    min(len(sizes), self.spark.sparkContext.defaultParallelism),
-                )
-                (
-                    self._bucketed(rows.to(self.schema))
-                    .repartitionByRange(writers, *self._order)
-                    .sortWithinPartitions(*self._order)
-                    .write.option("partitionOverwriteMode", "dynamic")
-                    .parquet(str(self.path), mode, self._levels)
-                )
+        """``rows`` are counted, sampled and written, so they should be cached or stored."""
+        if sizes := self._sizes(rows):
+            writers = max(
+                math.ceil(sum(sizes.values()) / self._rows_per_file),
+                min(len(sizes), self.spark.sparkContext.defaultParallelism),
+            )
+            (
+                self._bucketed(rows.to(self.schema))
+                .repartitionByRange(writers, *self._order)
+                .sortWithinPartitions(*self._order)
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(str(self.path), mode, self._levels)
+            )
         # Dynamic overwrite skips a partition without rows, so one that empties gets a file without rows.
         if emptied := set(must_replace) - set(sizes):
             nothing = self._read([]).drop(*self._levels)
