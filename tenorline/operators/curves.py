@@ -41,7 +41,7 @@ def curves_of_snapshots(
     These are stored first, so that their size is known. On a mere estimate Spark may move the join before
     the aggregation and then not broadcast it, which shuffles raw lines and piles all steps into one task.
     """
-    snapshots = materialize(snapshots.select(*SNAPSHOT))
+    snapshots = materialize(snapshots.select("version_no", *FEED_DATE))
     cells = last_per_contract(contract_lines(lines), SNAPSHOT, CELL_FIELDS)
     return pivot_cells(of_snapshots(cells, snapshots), SNAPSHOT, spec)
 

@@ -51,7 +51,7 @@ def restatements(
     prices = spec.quoted_columns
     files = materialize(files.select(*file))
     with_file = curves.join(files, list(FEED_DATE), "left_semi")
-    curves = materialize(with_file.select(*FEED_DATE, "tenor", "month_rank", *prices))
+    curves = materialize(with_file.select("tenor", "month_rank", *FEED_DATE, *prices))
     affected = files.join(curves.where("tenor = 0"), list(FEED_DATE), "left_semi")
     published = (
         rows_of_files(affected, rows.where("month_rank IS NOT NULL"), spec)
